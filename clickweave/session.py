@@ -22,9 +22,28 @@ def configure(spark: SparkSession) -> SparkSession:
     conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     if conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB_PROVIDER:
         conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    ship_package(spark)
     return spark
 
 
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let Python workers run this package's functions without having it installed.
+
+    Functions and classes of the package are pickled by value, so UDFs and
+    stateful processors reach the workers with their code. Done once per process.
+    """
+    if _SHIPPED:
+        return
+    import clickweave
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(clickweave)
+    _SHIPPED.add(1)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints, stream state and intermediate tables.
 
