@@ -29,25 +29,25 @@ BUCKET = "_bkt"
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
 
 
-def add_order_buckets(
+def order_buckets(
     df: DataFrame,
     range_col: str,
     *,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-) -> DataFrame:
-    """Add ``_bkt``: a non-decreasing function of ``range_col`` giving ranges of ~rows_per_bucket rows.
+) -> tuple[DataFrame, int]:
+    """Add ``_bkt``, a non-decreasing function of ``range_col``; return the frame and the bucket count.
 
-    The span between the 0.5% and 99.5% quantiles is cut into equal-width ranges,
-    so a few far outliers cannot squeeze the bulk into one bucket; values outside
-    that span fall into two edge buckets.
+    The span between the 0.5% and 99.5% quantiles is cut into equal-width ranges
+    of about ``rows_per_bucket`` rows, so a few far outliers cannot squeeze the
+    bulk into one bucket; values outside that span fall into two edge buckets.
+    Inputs of at most ``rows_per_bucket`` rows get a single bucket.
     """
-    stats = df.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(range_col, [0.005, 0.995], 10000).alias("q"),
-    ).first()
-    n = stats["n"]
-    if n <= rows_per_bucket or stats["q"] is None:
-        return df.withColumn(BUCKET, F.lit(0))
+    n = df.agg(F.count(F.lit(1)).alias("n")).first()["n"]
+    if n <= rows_per_bucket:
+        return df.withColumn(BUCKET, F.lit(0).cast("long")), 1
+    stats = df.agg(F.percentile_approx(range_col, [0.005, 0.995], 10000).alias("q")).first()
+    if stats["q"] is None:
+        return df.withColumn(BUCKET, F.lit(0).cast("long")), 1
     lo, hi = int(stats["q"][0]), int(stats["q"][1])
     buckets = max(1, math.ceil(n / rows_per_bucket))
     width = max(1, math.ceil((hi - lo + 1) / buckets))
@@ -57,20 +57,25 @@ def add_order_buckets(
         .when(c > F.lit(hi), F.lit(buckets + 1))
         .otherwise(F.expr(f"(`{range_col}` - {lo}) div {width}") + F.lit(1))
     )
-    return df.withColumn(BUCKET, bucket.cast("long"))
+    return df.withColumn(BUCKET, bucket.cast("long")), buckets + 2
+
+
+def add_order_buckets(df: DataFrame, range_col: str, *, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """:func:`order_buckets` without the count."""
+    return order_buckets(df, range_col, rows_per_bucket=rows_per_bucket)[0]
 
 
-def _join_carry(df: DataFrame, carry: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Attach per-(key, bucket) carry columns to the rows, matching null keys too."""
-    on = list(keys) + [BUCKET]
-    renamed = carry
-    for c in on:
-        renamed = renamed.withColumnRenamed(c, f"_r{c}")
-    cond = F.lit(True)
-    for c in on:
-        cond = cond & df[c].eqNullSafe(renamed[f"_r{c}"])
-    joined = df.join(renamed, cond, "left")
-    return joined.drop(*[f"_r{c}" for c in on])
+KEY = "_key"
+
+
+def _with_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pack the key columns into one never-null struct column.
+
+    Struct equality treats null fields as equal, so null keys group and join like
+    any other key, and a plain equi-join on the packed column keeps the hash
+    partitioning that the following window needs (no second shuffle).
+    """
+    return df.withColumn(KEY, F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0))
 
 
 def keyed_row_number(
@@ -90,18 +95,17 @@ def keyed_row_number(
     """
     order_cols = list(order_cols or [range_col])
     keys = list(keys)
-    b = add_order_buckets(df, range_col, rows_per_bucket=rows_per_bucket)
-    local = F.row_number().over(Window.partitionBy(*keys, BUCKET).orderBy(*order_cols))
-    b = b.withColumn("_local", local)
-    totals = b.groupBy(*keys, BUCKET).agg(F.count(F.lit(1)).alias("_cnt"))
-    before = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select(
-        *keys, BUCKET, F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset")
-    )
-    res = _join_carry(b, carry, keys)
-    return res.withColumn(out, (F.col("_offset") + F.col("_local")).cast("long")).drop(
-        "_local", "_offset", BUCKET
-    )
+    b, buckets = order_buckets(df, range_col, rows_per_bucket=rows_per_bucket)
+    if buckets == 1:
+        w = Window.partitionBy(*keys).orderBy(*order_cols)
+        return b.withColumn(out, F.row_number().over(w).cast("long")).drop(BUCKET)
+    b = _with_key(b, keys)
+    totals = b.groupBy(KEY, BUCKET).agg(F.count(F.lit(1)).alias("_cnt"))
+    before = Window.partitionBy(KEY).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select(KEY, BUCKET, F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset"))
+    joined = b.join(carry, [KEY, BUCKET], "inner")
+    local = F.row_number().over(Window.partitionBy(KEY, BUCKET).orderBy(*order_cols))
+    return joined.withColumn(out, (F.col("_offset") + local).cast("long")).drop("_offset", KEY, BUCKET)
 
 
 def prefix_max(
@@ -118,18 +122,21 @@ def prefix_max(
     ``order_col`` must be integral. Peers with an equal order value get equal results.
     Null when no row qualifies.
     """
-    b = add_order_buckets(df, order_col, rows_per_bucket=rows_per_bucket)
+    b, buckets = order_buckets(df, order_col, rows_per_bucket=rows_per_bucket)
     end = 0 if inclusive else -1
-    local = F.max(value_col).over(
-        Window.partitionBy(BUCKET).orderBy(order_col).rangeBetween(Window.unboundedPreceding, end)
-    )
-    b = b.withColumn("_lmax", local)
+    if buckets == 1:
+        # One range: the whole input fits a single task by construction.
+        w = Window.orderBy(order_col).rangeBetween(Window.unboundedPreceding, end)
+        return b.withColumn(out, F.max(value_col).over(w)).drop(BUCKET)
     per_bucket = b.groupBy(BUCKET).agg(F.max(value_col).alias("_bmax"))
-    # One row per bucket: a handful of rows, so a single-partition scan is fine.
+    # One row per bucket: a bounded handful of rows, so a single-partition scan is fine.
     earlier = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select(BUCKET, F.max("_bmax").over(earlier).alias("_pmax"))
-    res = b.join(F.broadcast(carry), BUCKET, "left")
-    return res.withColumn(out, F.greatest("_pmax", "_lmax")).drop("_lmax", "_pmax", BUCKET)
+    joined = b.join(F.broadcast(carry), BUCKET, "left")
+    local = F.max(value_col).over(
+        Window.partitionBy(BUCKET).orderBy(order_col).rangeBetween(Window.unboundedPreceding, end)
+    )
+    return joined.withColumn(out, F.greatest(F.col("_pmax"), local)).drop("_pmax", BUCKET)
 
 
 def keyed_previous(
@@ -148,19 +155,20 @@ def keyed_previous(
     keys = list(keys)
     value_cols = list(value_cols)
     packed = F.struct(*[F.col(c) for c in value_cols])
-    b = add_order_buckets(df, range_col, rows_per_bucket=rows_per_bucket)
+    b, buckets = order_buckets(df, range_col, rows_per_bucket=rows_per_bucket)
     b = b.withColumn("_row", packed)
-    w = Window.partitionBy(*keys, BUCKET).orderBy(range_col)
-    b = b.withColumn("_lprev", F.lag("_row").over(w))
-    last = b.groupBy(*keys, BUCKET).agg(F.max_by("_row", range_col).alias("_last"))
-    earlier = Window.partitionBy(*keys).orderBy(BUCKET)
-    carry = last.select(*keys, BUCKET, F.lag("_last").over(earlier).alias("_carry"))
-    res = _join_carry(b, carry, keys)
-    prev = F.coalesce(F.col("_lprev"), F.col("_carry"))
-    res = res.withColumn("_prev", prev)
+    if buckets == 1:
+        res = b.withColumn("_prev", F.lag("_row").over(Window.partitionBy(*keys).orderBy(range_col)))
+    else:
+        b = _with_key(b, keys)
+        last = b.groupBy(KEY, BUCKET).agg(F.max_by("_row", range_col).alias("_last"))
+        carry = last.select(KEY, BUCKET, F.lag("_last").over(Window.partitionBy(KEY).orderBy(BUCKET)).alias("_carry"))
+        joined = b.join(carry, [KEY, BUCKET], "inner")
+        local = F.lag("_row").over(Window.partitionBy(KEY, BUCKET).orderBy(range_col))
+        res = joined.withColumn("_prev", F.coalesce(local, F.col("_carry"))).drop("_carry", KEY)
     for c in value_cols:
         res = res.withColumn(prefix + c, F.col("_prev")[c])
-    return res.drop("_row", "_lprev", "_carry", "_prev", BUCKET)
+    return res.drop("_row", "_prev", BUCKET)
 
 
 def carry_forward_last(
@@ -176,28 +184,18 @@ def carry_forward_last(
 
     A global as-of fill (no key); ``range_col`` is the first order column.
     """
-    b = add_order_buckets(df, range_col, rows_per_bucket=rows_per_bucket)
-    w = (
-        Window.partitionBy(BUCKET)
-        .orderBy(*order_cols)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    b = b.withColumn("_llast", F.last(value_col, ignorenulls=True).over(w))
+    b, buckets = order_buckets(df, range_col, rows_per_bucket=rows_per_bucket)
+    upto = Window.unboundedPreceding, Window.currentRow
+    if buckets == 1:
+        w = Window.orderBy(*order_cols).rowsBetween(*upto)
+        return b.withColumn(out, F.last(value_col, ignorenulls=True).over(w)).drop(BUCKET)
     ordering = F.struct(*[F.col(c) for c in order_cols])
-    per_bucket = (
-        b.where(F.col(value_col).isNotNull())
-        .groupBy(BUCKET)
-        .agg(F.max_by(value_col, ordering).alias("_blast"))
+    per_bucket = b.groupBy(BUCKET).agg(
+        F.max_by(value_col, F.when(F.col(value_col).isNotNull(), ordering)).alias("_blast")
     )
+    # Buckets without a non-null value still need the carry of the buckets before them.
     earlier = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    # Buckets without a non-null value have no summary row but still need the carry
-    # of the buckets before them, so scan over every bucket present.
-    buckets = b.select(BUCKET).distinct()
-    carry_all = buckets.join(F.broadcast(per_bucket.select(BUCKET, "_blast")), BUCKET, "left")
-    carry_all = carry_all.select(
-        BUCKET, F.last("_blast", ignorenulls=True).over(earlier).alias("_carry")
-    )
-    res = b.join(F.broadcast(carry_all), BUCKET, "left")
-    return res.withColumn(out, F.coalesce(F.col("_llast"), F.col("_carry"))).drop(
-        "_llast", "_carry", BUCKET
-    )
+    carry = per_bucket.select(BUCKET, F.last("_blast", ignorenulls=True).over(earlier).alias("_carry"))
+    joined = b.join(F.broadcast(carry), BUCKET, "left")
+    local = F.last(value_col, ignorenulls=True).over(Window.partitionBy(BUCKET).orderBy(*order_cols).rowsBetween(*upto))
+    return joined.withColumn(out, F.coalesce(local, F.col("_carry"))).drop("_carry", BUCKET)
