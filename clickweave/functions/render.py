@@ -51,6 +51,9 @@ def java_double(x: float | None) -> str:
         return "Infinity" if x > 0 else "-Infinity"
     if x == 0.0:
         return "-0.0" if math.copysign(1.0, x) < 0 else "0.0"
+    if 1e-3 <= abs(x) < 1e7:
+        # Shortest round-trip digits; in this range repr is already plain with a fraction digit.
+        return repr(x)
     sign = "-" if x < 0 else ""
     digits_tuple = Decimal(repr(abs(x))).as_tuple()
     digits = "".join(str(d) for d in digits_tuple.digits).rstrip("0") or "0"

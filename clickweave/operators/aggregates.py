@@ -41,19 +41,22 @@ def url_unique_visitors(clicks: DataFrame, size_ms: int = HOUR_MS) -> DataFrame:
 
 
 def url_unique_visitors_approx(
-    clicks: DataFrame, size_ms: int = HOUR_MS, rsd: float = 0.01
+    clicks: DataFrame, size_ms: int = HOUR_MS, lg_k: int = 14
 ) -> DataFrame:
-    """As :func:`url_unique_visitors` with ``uv_est`` from a HyperLogLog++ sketch.
+    """As :func:`url_unique_visitors` with ``uv_est`` from an HLL sketch of ``2^lg_k`` buckets.
 
-    The sketch keeps memory per group fixed however many users a window has; the
-    estimate is clamped to ``[1, pv]``, bounds that always hold for the true value.
+    The sketch grows with a group's distinct users only up to its fixed size, and
+    small groups stay in the sketch's sparse (exact) modes, so memory per group is
+    bounded however large a window gets; partial sketches merge across tasks.
+    ``lg_k = 14`` gives about 0.8% relative standard error. The estimate is
+    clamped to ``[1, pv]``, bounds that always hold for the true value.
     """
     start = window_start("ts", size_ms)
     agg = (
         clicks.where(F.col("url").isNotNull())
         .groupBy(start.alias("window_start"), "url")
         .agg(
-            F.approx_count_distinct("user", rsd).alias("uv_raw"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("user", lg_k)).alias("uv_raw"),
             F.count(F.lit(1)).alias("pv"),
         )
     )

@@ -12,10 +12,13 @@ from clickweave.session import shared_dir
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point the RDD checkpoint folder at ``spark.checkpoint.dir`` and return it."""
-    root = shared_dir(spark)
-    spark.sparkContext.setCheckpointDir(f"{root}/rdd")
-    return root
+    """The reliable checkpoint folder, set under ``spark.checkpoint.dir`` when not set yet."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    sc.setCheckpointDir(f"{shared_dir(spark)}/rdd")
+    return sc.getCheckpointDir()
 
 
 def cut(df: DataFrame) -> DataFrame:
