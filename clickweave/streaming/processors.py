@@ -52,7 +52,8 @@ class RunningCount(StatefulProcessor):
         pdf = _batch(rows, self.order)
         if pdf.empty:
             return
-        before = self.count.get()[0] if self.count.exists() else 0
+        saved = self.count.get()
+        before = saved[0] if saved is not None else 0
         n = before + np.arange(1, len(pdf) + 1, dtype="int64")
         self.count.update((int(n[-1]),))
         out = pdf[self.order].copy()
@@ -79,7 +80,8 @@ class CountChangelog(StatefulProcessor):
         pdf = pdf[pdf["url"].notna()]
         if pdf.empty:
             return
-        before = self.count.get()[0] if self.count.exists() else 0
+        saved = self.count.get()
+        before = saved[0] if saved is not None else 0
         n = before + np.arange(1, len(pdf) + 1, dtype="int64")
         self.count.update((int(n[-1]),))
         seq = pdf["seq"].to_numpy()
@@ -113,7 +115,7 @@ class PreviousRow(StatefulProcessor):
         pdf = _batch(rows, ["seq"])
         if pdf.empty:
             return
-        prev_state = self.last.get() if self.last.exists() else None
+        prev_state = self.last.get()
         out = pdf.copy()
         out[self.key_col] = key[0]
         for i, c in enumerate(self.carried):
@@ -152,8 +154,9 @@ class CountWindows(StatefulProcessor):
         pdf = _batch(rows, ["seq"])
         if pdf.empty:
             return
-        if self.acc.exists():
-            filled, win, first, last, total, scored = self.acc.get()
+        saved = self.acc.get()
+        if saved is not None:
+            filled, win, first, last, total, scored = saved
         else:
             filled, win, first, last, total, scored = 0, 0, None, None, 0, False
         out = []
@@ -210,7 +213,7 @@ class History(StatefulProcessor):
             self.entries.appendList(new)
             entries = list(self.entries.get())
         else:
-            kept = list(self.entries.get()) if self.entries.exists() else []
+            kept = list(self.entries.get())
             entries = (kept + new)[-self.cap :]
             self.entries.put(entries)
         history = [{"seq": e[0], "url": e[1], "ts": e[2]} for e in entries]
@@ -240,7 +243,8 @@ class ArrivalTimers(StatefulProcessor):
         pdf = _batch(rows, ["seq"])
         if pdf.empty:
             return
-        last = self.armed.get()[0] if self.armed.exists() else None
+        saved = self.armed.get()
+        last = saved[0] if saved is not None else None
         for due in sorted(set((pdf[self.clock] + self.delay_ms).astype("int64").tolist())):
             if last is None or due > last:
                 self.handle.registerTimer(int(due))
@@ -274,8 +278,9 @@ class GroupBuffer(StatefulProcessor):
         pdf = _batch(rows, ["seq"])
         if pdf.empty:
             return
-        held = list(self.pending.get()) if self.pending.exists() else []
-        done = self.groups.get()[0] if self.groups.exists() else 0
+        held = list(self.pending.get())
+        saved = self.groups.get()
+        done = saved[0] if saved is not None else 0
         incoming = [(int(s), u, _opt(r), int(t)) for s, u, r, t in zip(pdf["seq"], pdf["user"], pdf["url"], pdf["ts"])]
         rows_all = held + incoming
         full = len(rows_all) // self.size
