@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickweave.plans.broadcast import DEFAULT_MAX_BROADCAST_ROWS, broadcast_if_small
+from clickweave.plans.broadcast import small_enough
 from clickweave.plans.scans import DEFAULT_ROWS_PER_BUCKET, carry_forward_last
 
 
@@ -51,24 +51,19 @@ def inner_join_time_bounded(left: DataFrame, right: DataFrame, bound_ms: int = 6
     return joined.where(close).select("key", "left_seq", "left_ts", "right_seq", "right_ts")
 
 
-def rule_ranges(rules: DataFrame) -> DataFrame:
-    """``valid_from, valid_to, rule_id, action1, action2``: the one rule in force per range.
+def rule_versions(rules: DataFrame) -> DataFrame:
+    """``valid_from, rule_id, action1, action2``: the one rule that wins at each start value.
 
-    Among rules starting at the same value the larger ``rule_id`` wins; a rule is
-    in force until the next start value (``valid_to`` exclusive, null when open).
+    Among rules starting at the same value the larger ``rule_id`` wins; a rule is in
+    force from its start until the next start value.
     """
     winners = rules.groupBy("valid_from").agg(
         F.max_by(F.struct("rule_id", "action1", "action2"), "rule_id").alias("r")
     )
-    # The rule table is a short list of versions; numbering it needs one small partition.
-    nxt = F.lead("valid_from").over(Window.orderBy("valid_from"))
-    return winners.select(
-        "valid_from",
-        nxt.alias("valid_to"),
-        F.col("r.rule_id").alias("rule_id"),
-        F.col("r.action1").alias("action1"),
-        F.col("r.action2").alias("action2"),
-    )
+    return winners.select("valid_from", "r.rule_id", "r.action1", "r.action2")
+
+
+MAX_INLINE_RULES = 64
 
 
 def active_rule_join(
@@ -76,23 +71,34 @@ def active_rule_join(
     rules: DataFrame,
     *,
     order: str = "seq",
-    max_broadcast_rules: int = DEFAULT_MAX_BROADCAST_ROWS,
+    max_broadcast_rules: int = MAX_INLINE_RULES,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Attach ``rule_id, action1, action2`` of the rule in force at each event's ``order`` value.
 
-    When the rule table is provably small it is broadcast and matched by range;
-    otherwise rule starts are merged into the event order and carried forward with
-    a split scan, so neither side is ever shipped whole.
+    With at most ``max_broadcast_rules`` rule versions (checked with a bounded
+    count), their start values become a generated range lookup giving each event
+    a rule index, and the rules are joined by a broadcast hash join on that index.
+    With more versions, rule starts are merged into the event order and carried
+    forward with a split scan, so neither side is ever shipped whole.
     """
-    ranges = rule_ranges(rules)
-    side, small = broadcast_if_small(ranges, max_broadcast_rules)
-    if small:
-        cond = (F.col(order) >= F.col("valid_from")) & (
-            F.col("valid_to").isNull() | (F.col(order) < F.col("valid_to"))
+    ranges = rule_versions(rules)
+    if small_enough(ranges, max_broadcast_rules):
+        starts = sorted(r["valid_from"] for r in ranges.select("valid_from").collect())
+        pos = F.col(order)
+        index = F.lit(None).cast("int")
+        for i, start in enumerate(starts):
+            # Later starts are tested first: the outermost branch holds the latest start.
+            index = F.when(pos >= F.lit(start), F.lit(i)).otherwise(index)
+        # At most max_broadcast_rules rows: numbering them in one partition is fine.
+        indexed = ranges.select(
+            (F.dense_rank().over(Window.orderBy("valid_from")) - 1).cast("int").alias("_rule_ix"),
+            "rule_id",
+            "action1",
+            "action2",
         )
-        joined = events.join(side, cond, "left")
-        return joined.drop("valid_from", "valid_to")
+        tagged = events.withColumn("_rule_ix", index)
+        return tagged.join(F.broadcast(indexed), "_rule_ix", "left").drop("_rule_ix")
     # As-of merge: rule starts sort before events at the same position.
     rule_type = "struct<rule_id:bigint,action1:string,action2:string>"
     event_rows = events.select(
