@@ -471,7 +471,8 @@ def _ticks(spark: SparkSession, loc: StreamLocation) -> DataFrame:
     """A control stream of clock ticks; a far-future tick marks the end of bounded input."""
     folder = loc.side("ticks")
     spark.createDataFrame([], "ts bigint").write.mode("append").parquet(folder)
-    return spark.readStream.schema("ts bigint").parquet(folder)
+    # One tick file per batch: a tick's batch moves the clock, the next runs under it.
+    return spark.readStream.schema("ts bigint").option("maxFilesPerTrigger", "1").parquet(folder)
 
 
 def _end_input(spark: SparkSession, loc: StreamLocation, step: int) -> None:
@@ -503,12 +504,11 @@ def _closing_run(spark, loc, start: Callable[[], object], trigger, close_at_end:
     if trigger:
         return q
     if close_at_end:
-        # The batch that reads a tick moves the watermark; the batch after it runs
-        # under the moved watermark, firing what was pending. A run without new
-        # input executes no batch, hence a second tick.
+        # The batch that reads the first tick moves the watermark; the batch that
+        # reads the second runs under it, closing windows and firing timers.
         for step in (0, 1):
             _end_input(spark, loc, step)
-            start()
+        start()
     return None
 
 

@@ -224,11 +224,14 @@ class History(StatefulProcessor):
 
 
 class ArrivalTimers(StatefulProcessor):
-    """Per user: an ``arrival`` row per click and a processing-time timer ``delay`` later.
-
-    Timers are registered once per due time and fire once; they are never
-    cancelled. The last registered due time is kept so that a copy arriving in a
-    later batch does not re-arm a timer that already fired.
+    """Per user: an ``arrival`` row per click and a timer due ``delay`` after it.
+
+    Due times are kept in list state and fire once each; none is cancelled. Only
+    the earliest pending due time is registered as a timer: when it fires, every
+    pending due time the clock has passed is emitted and the next one is
+    registered, so a user costs one callback per batch rather than one per timer.
+    The last armed due time is kept so that a copy arriving in a later batch does
+    not re-arm a timer that already fired.
     """
 
     def __init__(self, delay_ms: int, clock: str = "arrival_ms"):
@@ -238,6 +241,7 @@ class ArrivalTimers(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
         self.armed = handle.getValueState("armed", "due bigint")
+        self.pending = handle.getListState("pending", "due bigint")
 
     def handleInputRows(self, key, rows, timerValues):
         pdf = _batch(rows, ["seq"])
@@ -245,17 +249,31 @@ class ArrivalTimers(StatefulProcessor):
             return
         saved = self.armed.get()
         last = saved[0] if saved is not None else None
+        fresh = []
         for due in sorted(set((pdf[self.clock] + self.delay_ms).astype("int64").tolist())):
             if last is None or due > last:
-                self.handle.registerTimer(int(due))
+                fresh.append(int(due))
                 last = due
-        self.armed.update((int(last),))
+        if fresh:
+            waiting = [d[0] for d in self.pending.get()]
+            if not waiting or fresh[0] < min(waiting):
+                self.handle.registerTimer(fresh[0])
+            self.pending.appendList([(d,) for d in fresh])
+            self.armed.update((int(last),))
         yield pd.DataFrame({"user": key[0], "kind": "arrival", "at_ms": pdf[self.clock].astype("int64")})
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
-        yield pd.DataFrame(
-            {"user": [key[0]], "kind": ["timer"], "at_ms": [int(expiredTimerInfo.getExpiryTimeInMs())]}
-        )
+        clock = max(timerValues.getCurrentWatermarkInMs(), expiredTimerInfo.getExpiryTimeInMs())
+        waiting = sorted(d[0] for d in self.pending.get())
+        due = [d for d in waiting if d <= clock]
+        rest = [d for d in waiting if d > clock]
+        if rest:
+            self.pending.put([(d,) for d in rest])
+            self.handle.registerTimer(rest[0])
+        else:
+            self.pending.clear()
+        if due:
+            yield pd.DataFrame({"user": key[0], "kind": "timer", "at_ms": pd.Series(due, dtype="int64")})
 
     def close(self) -> None:
         pass
