@@ -22,6 +22,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from clickweave.functions.render import click_line
 from clickweave.functions.time import event_time
@@ -68,6 +69,23 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
 
+def previous_batch(spark: SparkSession, table: str, batch_id: int, schema: str) -> DataFrame:
+    """Rows that the latest batch before ``batch_id`` wrote to ``table``.
+
+    Batch ids are consecutive, so this reads only ``batch_id - 1``; when that
+    partition is missing it falls back to the highest earlier id present.
+    """
+    if batch_id > 0:
+        try:
+            return spark.read.schema(schema).parquet(f"{table}/batch_id={batch_id - 1}")
+        except AnalysisException:
+            pass
+    stored = read_parquet_or_empty(spark, table, f"{schema}, batch_id int")
+    earlier = stored.where(F.col("batch_id") < batch_id)
+    last_id = earlier.agg(F.max("batch_id")).first()[0]
+    return earlier.where(F.col("batch_id") == F.lit(last_id)).drop("batch_id")
+
+
 def latest_per_key(table: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     """Resolve an upsert log written per batch: each key's values from its highest ``batch_id``."""
     last = table.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
@@ -377,10 +395,7 @@ def _ranking_handler(spark: SparkSession, loc: StreamLocation, n: int):
     ranks, changes = loc.side("ranking"), loc.side("changes")
 
     def handle(updates: DataFrame, batch_id: int) -> None:
-        stored = read_parquet_or_empty(spark, ranks, "user string, cnt bigint, row_num int, batch_id int")
-        earlier = stored.where(F.col("batch_id") < batch_id)
-        last_id = earlier.agg(F.max("batch_id")).first()[0]
-        prev = earlier.where(F.col("batch_id") == F.lit(last_id)).select("user", "cnt", "row_num")
+        prev = previous_batch(spark, ranks, batch_id, "user string, cnt bigint, row_num int")
         # Counts only grow: the new top n comes from the old top n and this batch's changed users.
         carried = prev.select("user", "cnt").join(updates.select("user"), "user", "left_anti")
         candidates = carried.unionByName(updates.select("user", "cnt"))
@@ -610,8 +625,7 @@ def watermark_audit_stream(spark: SparkSession, data_dir: str, delay_ms: int = 5
     maxima = loc.side("maxima")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        seen = read_parquet_or_empty(spark, maxima, "max_ts bigint, batch_id int")
-        carry = seen.where(F.col("batch_id") < batch_id).agg(F.max("max_ts")).first()[0]
+        carry = previous_batch(spark, maxima, batch_id, "max_ts bigint").agg(F.max("max_ts")).first()[0]
         rows = batch.select("seq", "user", "url", "ts")
         scanned = prefix_max(rows, "seq", "ts", out="_prior", inclusive=False)
         prior = F.greatest(F.col("_prior"), F.lit(carry).cast("long")) if carry is not None else F.col("_prior")
