@@ -9,7 +9,6 @@ from clickweave.functions.records import first_value, reading_hash_fields
 from clickweave.functions.render import double_text, reading_line
 from clickweave.jobs.clicks import HOUR_MS
 from clickweave.operators import changelog, count_windows, joins, patterns, ranking, words
-from clickweave.operators.aggregates import user_click_count
 from clickweave.plans.scans import DEFAULT_ROWS_PER_BUCKET
 from clickweave.session import configure
 from clickweave.sources.csv_clicks import parse_click_lines, quarantined, valid_clicks
@@ -146,7 +145,11 @@ def stream_join_time_bounded(spark: SparkSession, data_dir: str, bound_ms: int =
 
 
 def active_rule_lookup(
-    spark: SparkSession, data_dir: str, *, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, max_broadcast_rules: int = 100_000
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    max_broadcast_rules: int = joins.MAX_INLINE_RULES,
 ) -> DataFrame:
     return patterns.active_rule_lookup(
         _table(spark, data_dir, "user_actions"),
@@ -165,5 +168,3 @@ def behavior_pattern(
         rows_per_bucket=rows_per_bucket,
     )
 
-
-__all__ = [name for name in dir() if not name.startswith("_")] + ["user_click_count"]
