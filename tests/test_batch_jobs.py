@@ -75,9 +75,10 @@ def test_split_scans_match_reference_sql(spark, sf001, job, statement, split):
     _check(spark, sf001, job, statement, {"rows_per_bucket": 700})
 
 
-@pytest.mark.parametrize("job,statement,split", SPLIT, ids=[c[0].__name__ for c in SPLIT])
+@pytest.mark.parametrize("job,statement,split", CASES, ids=[c[0].__name__ for c in CASES])
 def test_odd_tables_match_reference_sql(spark, odd, job, statement, split):
-    _check(spark, odd, job, statement, {"rows_per_bucket": 500})
+    # Nulls, repeated rows and repeated keys; split scans run with small ranges.
+    _check(spark, odd, job, statement, {"rows_per_bucket": 500} if split else {})
 
 
 def test_rule_lookup_without_broadcast(spark, sf001):
