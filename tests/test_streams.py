@@ -159,3 +159,8 @@ def test_fan_out_consumers_get_the_same_rows(spark, sf0001, scratch_dir):
     table = S.click_fan_out(spark, sf0001, location=location)
     log = spark.read.text(os.path.join(location, "log"))
     assert table.count() == log.count() == read_table(spark, sf0001, "click_events").count()
+
+
+def test_time_bounded_join_stream_restart(spark, sf0001, scratch_dir):
+    out = _run_twice(spark, sf0001, "stream_marks", S.stream_join_time_bounded_stream, scratch_dir)
+    _same(out, O.stream_join_time_bounded(spark, sf0001))
