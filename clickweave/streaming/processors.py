@@ -22,6 +22,11 @@ def _batch(rows: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
     if not frames:
         return pd.DataFrame()
     pdf = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
+    if len(order) == 1:
+        keys = pdf[order[0]].to_numpy()
+        if len(keys) > 1 and not (keys[1:] >= keys[:-1]).all():
+            pdf = pdf.take(np.argsort(keys, kind="stable"))
+        return pdf.reset_index(drop=True)
     return pdf.sort_values(order, kind="stable").reset_index(drop=True)
 
 
@@ -56,12 +61,12 @@ class RunningCount(StatefulProcessor):
         before = saved[0] if saved is not None else 0
         n = before + np.arange(1, len(pdf) + 1, dtype="int64")
         self.count.update((int(n[-1]),))
-        out = pdf[self.order].copy()
-        out[self.key_col] = key[0]
-        out["n"] = n
+        columns = {c: pdf[c].to_numpy() for c in self.order}
+        columns[self.key_col] = np.full(len(pdf), key[0], dtype=object)
+        columns["n"] = n
         if self.label is not None:
-            out["label"] = [f"{self.label}{v}" for v in n]
-        yield out
+            columns["label"] = np.char.add(self.label, n.astype(str)).astype(object)
+        yield pd.DataFrame(columns)
 
     def close(self) -> None:
         pass
