@@ -5,10 +5,10 @@ import pytest
 from clickweave.jobs import clicks as J
 from clickweave.jobs import extensions as X
 from clickweave.jobs import other as O
-from clickweave.jobs import sql as reference_sql
+from clickweave.jobs import sql as result_sql
 from tests.compare import diff, duck_rows, spark_rows
 
-# (job, reference statement, takes rows_per_bucket)
+# (job, statement stating its result, takes rows_per_bucket)
 CASES = [
     (J.dedup_clicks, "distinct_clicks", False),
     (J.user_filter_view, "clicks_of_user", False),
@@ -57,12 +57,12 @@ CASES = [
 
 def _check(spark, data_dir, job, statement, kwargs):
     got = spark_rows(job(spark, data_dir, **kwargs))
-    want = duck_rows(data_dir, reference_sql.load(statement))
+    want = duck_rows(data_dir, result_sql.load(statement))
     assert got == want, diff(got, want)
 
 
 @pytest.mark.parametrize("job,statement,split", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, job, statement, split):
+def test_matches_result_sql(spark, sf001, job, statement, split):
     _check(spark, sf001, job, statement, {})
 
 
@@ -70,18 +70,18 @@ SPLIT = [c for c in CASES if c[2]]
 
 
 @pytest.mark.parametrize("job,statement,split", SPLIT, ids=[c[0].__name__ for c in SPLIT])
-def test_split_scans_match_reference_sql(spark, sf001, job, statement, split):
+def test_split_scans_match_result_sql(spark, sf001, job, statement, split):
     # Small ranges force many buckets, so the carry between ranges is exercised.
     _check(spark, sf001, job, statement, {"rows_per_bucket": 700})
 
 
 @pytest.mark.parametrize("job,statement,split", CASES, ids=[c[0].__name__ for c in CASES])
-def test_odd_tables_match_reference_sql(spark, odd, job, statement, split):
+def test_odd_tables_match_result_sql(spark, odd, job, statement, split):
     # Nulls, repeated rows and repeated keys; split scans run with small ranges.
     _check(spark, odd, job, statement, {"rows_per_bucket": 500} if split else {})
 
 
 def test_rule_lookup_without_broadcast(spark, sf001):
     got = spark_rows(O.active_rule_lookup(spark, sf001, max_broadcast_rules=1, rows_per_bucket=900))
-    want = duck_rows(sf001, reference_sql.load("actions_with_rule"))
+    want = duck_rows(sf001, result_sql.load("actions_with_rule"))
     assert got == want, diff(got, want)

@@ -171,11 +171,11 @@ def test_pattern_ignores_null_and_case(spark):
 
 def test_word_counts_fixture(spark):
     lines = spark.createDataFrame(
-        [(1, "hello flink\r"), (2, "hello world\r"), (3, "hello java"), (4, ""), (5, "   "), (6, " a  b  "), (7, "a\tb")],
+        [(1, "hello stream\r"), (2, "hello world\r"), (3, "hello java"), (4, ""), (5, "   "), (6, " a  b  "), (7, "a\tb")],
         "line_id bigint, line string",
     )
     counts = {r.word: r.cnt for r in word_count(lines).collect()}
-    assert counts == {"hello": 3, "flink": 1, "world": 1, "java": 1, "": 3, "a": 1, "b": 1, "a\tb": 1}
+    assert counts == {"hello": 3, "stream": 1, "world": 1, "java": 1, "": 3, "a": 1, "b": 1, "a\tb": 1}
     running = sorted((r.line_id, r.pos, r.word, r.cnt) for r in running_word_count(lines, rows_per_bucket=2).collect())
     assert [r[3] for r in running if r[2] == "hello"] == [1, 2, 3]
     assert not [r for r in running if r[0] == 5]
