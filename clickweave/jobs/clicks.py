@@ -155,10 +155,13 @@ def url_views_sliding(spark: SparkSession, data_dir: str, size_ms: int = 10_000,
 def _open_sliding_counts(
     spark: SparkSession, data_dir: str, size_ms: int, slide_ms: int, delay_ms: int, rows_per_bucket: int
 ) -> DataFrame:
-    """Per (sliding window, url) counts of rows whose window was still open when they arrived."""
-    c = clicks(spark, data_dir)
+    """Per (sliding window, url) counts of rows whose window was still open when they arrived.
+
+    The input is the clicks that have a url; the watermark is replayed over them.
+    """
+    c = clicks(spark, data_dir).where(F.col("url").isNotNull())
     with_wm = watermarks.with_met_watermark(c, delay_ms, out="_wm", rows_per_bucket=rows_per_bucket)
-    rows = with_wm.where(F.col("url").isNotNull()).select(
+    rows = with_wm.select(
         "url", "_wm", F.explode(windows.sliding_starts(F.col("ts"), size_ms, slide_ms)).alias("window_start")
     )
     end = F.col("window_start") + F.lit(size_ms)
