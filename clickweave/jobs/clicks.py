@@ -13,7 +13,11 @@ from clickweave.functions.records import single_field_document
 from clickweave.functions.render import click_line
 from clickweave.operators import aggregates, changelog, keyed_state, ranking, timers, watermarks, windows
 from clickweave.operators.relational import drop_redeliveries, filter_user_sql, with_event_time
+from clickweave.plans.lineage import cut
 from clickweave.plans.scans import DEFAULT_ROWS_PER_BUCKET, keyed_row_number
+from clickweave.sinks.buffered import deliver_groups
+from clickweave.sinks.jdbc import append_jdbc
+from clickweave.sinks.search import index_documents
 from clickweave.session import configure
 from clickweave.sources.tables import read_table
 
@@ -218,15 +222,22 @@ def top_urls_approx(spark: SparkSession, data_dir: str, n: int = 20) -> DataFram
 
 
 def buffered_groups(
-    spark: SparkSession, data_dir: str, size: int = 10, *, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+    spark: SparkSession,
+    data_dir: str,
+    size: int = 10,
+    *,
+    make_writer=None,
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
     """``grp, pos, seq, user, url, ts``: clicks numbered in ``seq`` order and cut into groups of ``size``.
 
-    The last group may be short; bounded input flushes it.
+    The last group may be short; bounded input flushes it. With ``make_writer``
+    (a factory of objects with ``deliver(group_id, rows)``), every group is also
+    delivered once through :func:`clickweave.sinks.buffered.deliver_groups`.
     """
     c = clicks(spark, data_dir).select("seq", "user", "url", "ts")
     numbered = keyed_row_number(c, [], "seq", out="_n", rows_per_bucket=rows_per_bucket)
-    return numbered.select(
+    groups = numbered.select(
         F.expr(f"(_n - 1) div {size} + 1").alias("grp"),
         F.expr(f"cast((_n - 1) % {size} + 1 as int)").alias("pos"),
         "seq",
@@ -234,21 +245,52 @@ def buffered_groups(
         "url",
         "ts",
     )
+    if make_writer is not None:
+        groups = cut(groups)
+        deliver_groups(groups, make_writer)
+    return groups
 
 
-def jdbc_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``user, url``: the rows appended to the relational table, one per click, copies included."""
-    return clicks(spark, data_dir).select("user", "url")
+def jdbc_rows(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    url: str | None = None,
+    table: str | None = None,
+    properties: dict[str, str] | None = None,
+    batch_size: int = 1000,
+) -> DataFrame:
+    """``user, url``: the rows appended to the relational table, one per click, copies included.
+
+    With a JDBC ``url`` and ``table`` (and caller ``properties`` such as
+    credentials) the rows are also appended there in batches of ``batch_size``.
+    """
+    rows = clicks(spark, data_dir).select("user", "url")
+    if url and table:
+        append_jdbc(rows, url, table, properties=properties, batch_size=batch_size)
+    return rows
 
 
-def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_documents(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    index: str | None = None,
+    make_sender=None,
+    batch_docs: int = 500,
+) -> DataFrame:
     """``doc_id, source``: one search document per distinct click ``seq``.
 
     ``doc_id`` is the ``seq`` as text, so a redelivered click overwrites its
-    original and a retried bulk request cannot duplicate documents.
+    original and a retried bulk request cannot duplicate documents. With an
+    ``index`` and ``make_sender`` (see :mod:`clickweave.sinks.search`) the
+    documents are also sent in bulk requests of ``batch_docs``.
     """
     c = drop_redeliveries(clicks(spark, data_dir))
-    return c.select(
+    docs = c.select(
         F.col("seq").cast("string").alias("doc_id"),
         single_field_document(F.col("user"), F.col("url")).alias("source"),
     )
+    if index and make_sender is not None:
+        index_documents(docs, index, make_sender, batch_docs=batch_docs)
+    return docs

@@ -11,6 +11,7 @@ from clickweave.jobs.clicks import HOUR_MS
 from clickweave.operators import changelog, count_windows, joins, patterns, ranking, words
 from clickweave.plans.scans import DEFAULT_ROWS_PER_BUCKET
 from clickweave.session import configure
+from clickweave.sinks.kv import write_hashes
 from clickweave.sources.csv_clicks import parse_click_lines, quarantined, valid_clicks
 from clickweave.sources.tables import read_table
 
@@ -70,14 +71,29 @@ def reading_hash_fields_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def reading_kv_final(spark: SparkSession, data_dir: str) -> DataFrame:
+def reading_kv_final(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    make_client=None,
+    text_out: str | None = None,
+    ttl_s: int = 120,
+) -> DataFrame:
     """``hash_key, timestamp, num, value_list``: the hash each key holds after all writes.
 
     Each field comes from the highest-``seq`` reading that wrote it (a null field is
     not written). Reduced per key with order-aware aggregates before any text is
     rendered, so doubles are formatted once per key, not once per reading.
+
+    With ``make_client`` (see :mod:`clickweave.sinks.kv`) every reading is also
+    written to the store as a hash with a ``ttl_s`` expiry, in ``seq`` order per
+    key; with ``text_out`` every reading is also written there as its text line.
     """
     r = _table(spark, data_dir, "readings")
+    if make_client is not None:
+        write_hashes(reading_hash_fields_job(spark, data_dir), make_client, ttl_s=ttl_s)
+    if text_out:
+        reading_text_render(spark, data_dir).select(F.col("line").alias("value")).write.mode("append").text(text_out)
     first = first_value(F.col("value_list"))
     per_key = r.groupBy("ts").agg(
         F.max_by("num", F.when(F.col("num").isNotNull(), F.col("seq"))).alias("num"),

@@ -127,3 +127,26 @@ def test_groups_delivered_once_with_short_tail(spark, sf0001, scratch_dir):
     sizes = sorted(len(r) for r in delivered.values())
     assert all(s == 10 for s in sizes[1:]) and 1 <= sizes[0] <= 10
     assert groups.agg(F.countDistinct("seq")).first()[0] <= n
+
+
+def test_jobs_deliver_through_caller_clients(spark, sf0001, scratch_dir):
+    docs_dir, kv_dir, groups_dir = (os.path.join(scratch_dir, d) for d in ("docs", "kv", "groups"))
+    for d in (docs_dir, kv_dir, groups_dir):
+        os.makedirs(d)
+    docs = J.search_documents(spark, sf0001, index="clicks", make_sender=lambda: FlakyRecordingSender(docs_dir))
+    sent = set()
+    for path in glob.glob(os.path.join(docs_dir, "*.ndjson")):
+        text = open(path).read().strip()
+        sent |= {json.loads(a)["index"]["_id"] for a in text.split("\n")[0::2]} if text else set()
+    assert sent == {r.doc_id for r in docs.collect()}
+
+    text_out = os.path.join(scratch_dir, "readings-text")
+    O.reading_kv_final(spark, sf0001, make_client=lambda: RecordingClient(kv_dir), text_out=text_out)
+    written = sum(len(json.load(open(p))) for p in glob.glob(os.path.join(kv_dir, "*.json")))
+    readings = O.reading_hash_fields_job(spark, sf0001).count()
+    assert written == 2 * readings - O.reading_hash_fields_job(spark, sf0001).where(F.size("fields") == 0).count()
+    assert spark.read.text(text_out).count() == readings
+
+    groups = J.buffered_groups(spark, sf0001, make_writer=lambda: RecordingWriter(groups_dir))
+    delivered = sum(len(rows) for p in glob.glob(os.path.join(groups_dir, "*.json")) for rows in json.load(open(p)).values())
+    assert delivered == groups.count()
