@@ -92,6 +92,17 @@ def latest_per_key(table: DataFrame, keys: list[str], values: list[str]) -> Data
     return last.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
+def compact_upserts(spark: SparkSession, table: str, keys: list[str], values: list[str], out: str) -> DataFrame:
+    """Write the latest row per key of a per-batch upsert table to ``out`` and return it.
+
+    Readers can then use the compact snapshot instead of resolving every batch's
+    partition; the upsert table itself is left as it is.
+    """
+    latest = latest_per_key(spark.read.parquet(table), keys, values)
+    latest.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
 def _tws(df: DataFrame, keys: list[str], processor, schema: str, time_mode: str = "None") -> DataFrame:
     return df.groupBy(*keys).transformWithStateInPandas(
         statefulProcessor=processor, outputStructType=schema, outputMode="Append", timeMode=time_mode

@@ -164,3 +164,11 @@ def test_fan_out_consumers_get_the_same_rows(spark, sf0001, scratch_dir):
 def test_time_bounded_join_stream_restart(spark, sf0001, scratch_dir):
     out = _run_twice(spark, sf0001, "stream_marks", S.stream_join_time_bounded_stream, scratch_dir)
     _same(out, O.stream_join_time_bounded(spark, sf0001))
+
+
+def test_compacted_upserts_equal_the_live_result(spark, sf0001, scratch_dir):
+    location = os.path.join(scratch_dir, "job")
+    live = S.user_click_count_stream(spark, sf0001, location=location)
+    compact = S.compact_upserts(spark, os.path.join(location, "output"), ["user"], ["cnt"], os.path.join(scratch_dir, "compact"))
+    _same(compact, live)
+    _same(compact, J.user_click_count(spark, sf0001))
