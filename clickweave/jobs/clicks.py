@@ -26,6 +26,7 @@ DAY_MS = 86_400_000
 
 
 def clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered click row of ``data_dir`` under the declared click schema."""
     configure(spark)
     return read_table(spark, data_dir, "click_events")
 
@@ -46,12 +47,14 @@ def user_filter_view(spark: SparkSession, data_dir: str, user: str = "velmaro")
 
 
 def user_click_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``user, cnt``: each user's clicks that have a url (0 when all urls are null)."""
     return aggregates.user_click_count(clicks(spark, data_dir))
 
 
 def user_click_count_changelog(
     spark: SparkSession, data_dir: str, *, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
 ) -> DataFrame:
+    """``seq, ord, op, user, cnt``: per-user url counts as a change log, one insert or update pair per counted click."""
     return changelog.count_changelog(clicks(spark, data_dir), rows_per_bucket=rows_per_bucket)
 
 
@@ -81,6 +84,7 @@ def top_users_hourly(spark: SparkSession, data_dir: str, n: int = 2) -> DataFram
 def event_time_assign(
     spark: SparkSession, data_dir: str, delay_ms: int = 2_000, *, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
 ) -> DataFrame:
+    """``seq, user, url, ts, et, wm``: each click with its event time and the watermark after it (``delay_ms`` of disorder)."""
     return watermarks.event_time_assign(clicks(spark, data_dir), delay_ms, rows_per_bucket=rows_per_bucket)
 
 
@@ -93,6 +97,7 @@ def click_text_render(spark: SparkSession, data_dir: str) -> DataFrame:
 def watermark_audit(
     spark: SparkSession, data_dir: str, delay_ms: int = 5_000, *, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
 ) -> DataFrame:
+    """``seq, user, url, ts, watermark, lag_ms, late``: the watermark each click met on arrival and whether it was late."""
     return watermarks.watermark_audit(clicks(spark, data_dir), delay_ms, rows_per_bucket=rows_per_bucket)
 
 
@@ -111,30 +116,36 @@ def late_row_filter(
 
 
 def keyed_timers(spark: SparkSession, data_dir: str, delay_ms: int = 10_000) -> DataFrame:
+    """``user, kind, at_ms``: an arrival row per click and one timer row per distinct due time ``delay_ms`` later."""
     return timers.keyed_timers(clicks(spark, data_dir), delay_ms)
 
 
 def previous_event(spark: SparkSession, data_dir: str, *, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """``seq, user, url, ts, prev_seq, prev_url, prev_ts``: each click with the same user's previous click."""
     return keyed_state.previous_event(clicks(spark, data_dir), rows_per_bucket=rows_per_bucket)
 
 
 def first_url_latest_ts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``user, first_url, last_ts``: the url of each user's first click and the event time of the last arrived one."""
     return keyed_state.first_url_latest_ts(clicks(spark, data_dir))
 
 
 def running_event_count(
     spark: SparkSession, data_dir: str, *, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
 ) -> DataFrame:
+    """``seq, user, n, label``: each user's click count after every click, also as ``count:<n>``."""
     return keyed_state.running_event_count(clicks(spark, data_dir), rows_per_bucket=rows_per_bucket)
 
 
 def event_history(
     spark: SparkSession, data_dir: str, cap: int | None = None, *, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
 ) -> DataFrame:
+    """``user, history``: each user's ``(seq, url, ts)`` history in arrival order, optionally the last ``cap`` entries."""
     return keyed_state.event_history(clicks(spark, data_dir), cap, rows_per_bucket=rows_per_bucket)
 
 
 def user_url_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``user, url, cnt``: visits per (user, url) over clicks with a url."""
     return aggregates.user_url_counts(clicks(spark, data_dir))
 
 
@@ -152,6 +163,7 @@ def url_views_tumbling(
 
 
 def url_views_sliding(spark: SparkSession, data_dir: str, size_ms: int = 10_000, slide_ms: int = 5_000) -> DataFrame:
+    """``url, cnt, window_start, window_end``: views per url in ``size_ms`` windows sliding by ``slide_ms``; no row dropped."""
     with_url = clicks(spark, data_dir).where(F.col("url").isNotNull())
     return windows.count_sliding(with_url, "ts", "url", size_ms, slide_ms)
 
@@ -196,14 +208,17 @@ def top_urls_report(spark: SparkSession, data_dir: str, n: int = 2, **kw) -> Dat
 
 
 def user_clicks_processing_time(spark: SparkSession, data_dir: str, size_ms: int = 10_000) -> DataFrame:
+    """``window_start, user, cnt, window_end``: clicks per user in tumbling windows of the arrival clock."""
     return windows.user_clicks_processing_time(clicks(spark, data_dir), size_ms)
 
 
 def url_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``url, uv, pv, window_start, window_end``: distinct users and views per url and event-time hour."""
     return aggregates.url_unique_visitors(clicks(spark, data_dir), HOUR_MS)
 
 
 def url_unique_visitors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``url, uv_est, pv, window_start, window_end``: as :func:`url_unique_visitors` with sketched distinct users."""
     return aggregates.url_unique_visitors_approx(clicks(spark, data_dir), HOUR_MS)
 
 

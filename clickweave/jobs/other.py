@@ -25,12 +25,14 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def batch_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``word, cnt``: occurrences of every distinct token over all landed text lines."""
     return words.word_count(_table(spark, data_dir, "word_lines"))
 
 
 def running_word_count(
     spark: SparkSession, data_dir: str, *, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
 ) -> DataFrame:
+    """``line_id, pos, word, cnt``: the running count of each token occurrence in line and position order."""
     return words.running_word_count(_table(spark, data_dir, "word_lines"), rows_per_bucket=rows_per_bucket)
 
 
@@ -48,12 +50,14 @@ def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_top_users(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
+    """``user, cnt, row_num``: the ``n`` users with most valid CSV clicks."""
     rows = csv_clicks(spark, data_dir)
     counts = rows.groupBy("user").agg(F.count(F.lit(1)).alias("cnt"))
     return ranking.top_n_global(counts, n, tie="user").select("user", "cnt", F.col("row_num").cast("int"))
 
 
 def csv_top_users_changelog(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
+    """``epoch_end, op, row_num, ord, user, cnt``: changes to the CSV top-``n`` ranking per event-time hour."""
     rows = csv_clicks(spark, data_dir).withColumn("_et_ms", F.unix_millis("et"))
     return changelog.top_n_changelog(rows, epoch_ms=HOUR_MS, clock="_et_ms", key="user", counted=None, n=n)
 
@@ -108,6 +112,7 @@ def reading_kv_final(
 
 
 def reading_text_render(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``seq, line``: each reading as its ``MyData{...}`` text line."""
     r = _table(spark, data_dir, "readings")
     return r.select("seq", reading_line(F.col("key_id"), F.col("ts"), F.col("num"), F.col("value_list")).alias("line"))
 
@@ -118,6 +123,7 @@ def reading_text_render(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_window_reduce(
     spark: SparkSession, data_dir: str, size: int = 2, *, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
 ) -> DataFrame:
+    """``class_id, win, name, score``: per full window of ``size`` scores, the first name and the score sum."""
     return count_windows.count_window_first_sum(
         _table(spark, data_dir, "class_scores"), size, rows_per_bucket=rows_per_bucket
     )
@@ -131,6 +137,7 @@ def count_window_aggregate(
     *,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
+    """``class_id, win, total``: per full window of ``size`` scores, ``seed`` plus the score sum."""
     return count_windows.count_window_seeded_sum(
         _table(spark, data_dir, "class_scores"), size, seed, rows_per_bucket=rows_per_bucket
     )
@@ -139,6 +146,7 @@ def count_window_aggregate(
 def count_window_process(
     spark: SparkSession, data_dir: str, size: int = 1, *, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
 ) -> DataFrame:
+    """``class_id, win, name, score``: per full window of ``size`` scores, the last name and the score sum."""
     return count_windows.count_window_last_sum(
         _table(spark, data_dir, "class_scores"), size, rows_per_bucket=rows_per_bucket
     )
@@ -148,11 +156,13 @@ def count_window_process(
 
 
 def stream_inner_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``key, left_seq, left_ts, right_seq, right_ts``: every left/right mark pair with an equal key."""
     left, right = joins.split_sides(_table(spark, data_dir, "stream_marks"))
     return joins.inner_join_history(left, right)
 
 
 def stream_join_time_bounded(spark: SparkSession, data_dir: str, bound_ms: int = 60_000) -> DataFrame:
+    """As :func:`stream_inner_join`, keeping pairs whose event times are at most ``bound_ms`` apart."""
     left, right = joins.split_sides(_table(spark, data_dir, "stream_marks"))
     return joins.inner_join_time_bounded(left, right, bound_ms)
 
@@ -167,6 +177,7 @@ def active_rule_lookup(
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     max_broadcast_rules: int = joins.MAX_INLINE_RULES,
 ) -> DataFrame:
+    """``seq, user_id, action, rule_id, action1, action2``: each action with the rule version in force."""
     return patterns.active_rule_lookup(
         _table(spark, data_dir, "user_actions"),
         _table(spark, data_dir, "pattern_rules"),
@@ -178,6 +189,7 @@ def active_rule_lookup(
 def behavior_pattern(
     spark: SparkSession, data_dir: str, *, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
 ) -> DataFrame:
+    """``seq, user_id, rule_id, action1, action2``: actions completing the two-step pattern in force."""
     return patterns.behavior_pattern(
         _table(spark, data_dir, "user_actions"),
         _table(spark, data_dir, "pattern_rules"),

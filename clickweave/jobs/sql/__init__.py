@@ -14,4 +14,5 @@ def load(name: str) -> str:
 
 
 def names() -> list[str]:
+    """Names of the statements in this folder."""
     return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))

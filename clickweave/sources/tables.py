@@ -18,6 +18,7 @@ class SchemaMismatch(ValueError):
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of table ``name`` in a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -21,6 +21,7 @@ from clickweave.sources.tables import read_folder_stream, read_table_stream
 
 @dataclass(frozen=True)
 class StreamLocation:
+    """The folder of one streaming job: its output table, side tables and checkpoint."""
     root: str
 
     @property
