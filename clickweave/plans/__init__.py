@@ -6,6 +6,7 @@ from clickweave.plans.scans import (
     carry_forward_last,
     keyed_previous,
     keyed_row_number,
+    order_buckets,
     prefix_max,
 )
 
@@ -15,6 +16,7 @@ __all__ = [
     "carry_forward_last",
     "keyed_previous",
     "keyed_row_number",
+    "order_buckets",
     "prefix_max",
     "small_enough",
 ]
