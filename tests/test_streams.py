@@ -172,3 +172,22 @@ def test_compacted_upserts_equal_the_live_result(spark, sf0001, scratch_dir):
     compact = S.compact_upserts(spark, os.path.join(location, "output"), ["user"], ["cnt"], os.path.join(scratch_dir, "compact"))
     _same(compact, live)
     _same(compact, J.user_click_count(spark, sf0001))
+
+
+def test_late_rows_dropped_by_zero_disorder_stream(spark, sf0001, scratch_dir):
+    # Made-up clicks: the last file brings a row for a window the watermark already closed.
+    schema = "seq bigint, user string, url string, ts bigint, arrival_ms bigint"
+    landing = os.path.join(scratch_dir, "landing")
+    files = [
+        [(1, "u", "./a", 1_000, 1_000), (2, "u", "./a", 2_000, 2_000)],
+        [(3, "u", "./b", 50_000, 50_000)],
+        [(4, "u", "./b", 51_000, 51_000)],
+        [(5, "u", "./a", 3_000, 60_000), (6, "u", "./b", 52_000, 61_000)],
+    ]
+    for rows in files:
+        land(spark.createDataFrame(rows, schema), landing, 1)
+    out = S.url_views_tumbling_stream(
+        spark, sf0001, landing=landing, location=os.path.join(scratch_dir, "job"), max_files_per_trigger=1
+    )
+    got = {(r.url, r.window_start): r.cnt for r in out.collect()}
+    assert got == {("./a", 0): 2, ("./b", 50_000): 3}
