@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,12 +20,15 @@ def filter_equal(df: DataFrame, column: str, value) -> DataFrame:
     return df.where(F.col(column) == F.lit(value))
 
 
-def filter_user_sql(clicks: DataFrame, user: str, view: str = "clicks") -> DataFrame:
+def filter_user_sql(clicks: DataFrame, user: str, view: str | None = None) -> DataFrame:
     """Register ``clicks`` as a temporary view and select one user's clicks in SQL.
 
     Works the same on a batch table and on a stream. The user is bound as a named
-    parameter, so it is compared exactly and never spliced into the SQL text.
+    parameter, so it is compared exactly and never spliced into the SQL text. The
+    view gets a name of its own per call unless ``view`` is given, so concurrent
+    jobs in one session cannot replace each other's view.
     """
+    view = view or f"clicks_{uuid.uuid4().hex[:12]}"
     missing = {"seq", "user", "url"} - set(clicks.columns)
     if missing:
         # A missing `user` column would silently resolve to the SQL session user.
