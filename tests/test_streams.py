@@ -191,3 +191,21 @@ def test_late_rows_dropped_by_zero_disorder_stream(spark, sf0001, scratch_dir):
     )
     got = {(r.url, r.window_start): r.cnt for r in out.collect()}
     assert got == {("./a", 0): 2, ("./b", 50_000): 3}
+
+
+def test_sql_view_over_a_stream(spark, sf0001, scratch_dir):
+    from clickweave.operators.relational import filter_user_sql
+    from clickweave.sources.tables import read_table_stream
+
+    stream = filter_user_sql(read_table_stream(spark, sf0001, "click_events"), "velmaro")
+    assert stream.isStreaming
+    out = os.path.join(scratch_dir, "out")
+    q = (
+        stream.writeStream.format("parquet")
+        .option("path", out)
+        .option("checkpointLocation", os.path.join(scratch_dir, "ckpt"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    _same(spark.read.parquet(out), J.user_filter_view(spark, sf0001))
