@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 
 BUCKET = "_bkt"
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
+# Per-range carry tables have one row per range; below this many they are broadcast.
+MAX_BROADCAST_BUCKETS = 1_000_000
 
 
 def order_buckets(
@@ -68,6 +70,11 @@ def add_order_buckets(df: DataFrame, range_col: str, *, rows_per_bucket: int = D
 KEY = "_key"
 
 
+def _small(carry: DataFrame, buckets: int) -> DataFrame:
+    """Broadcast a one-row-per-range table when the range count bounds it; else let the planner join."""
+    return F.broadcast(carry) if buckets <= MAX_BROADCAST_BUCKETS else carry
+
+
 def _with_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Pack the key columns into one never-null struct column.
 
@@ -132,7 +139,7 @@ def prefix_max(
     # One row per bucket: a bounded handful of rows, so a single-partition scan is fine.
     earlier = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select(BUCKET, F.max("_bmax").over(earlier).alias("_pmax"))
-    joined = b.join(F.broadcast(carry), BUCKET, "left")
+    joined = b.join(_small(carry, buckets), BUCKET, "left")
     local = F.max(value_col).over(
         Window.partitionBy(BUCKET).orderBy(order_col).rangeBetween(Window.unboundedPreceding, end)
     )
@@ -196,6 +203,6 @@ def carry_forward_last(
     # Buckets without a non-null value still need the carry of the buckets before them.
     earlier = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select(BUCKET, F.last("_blast", ignorenulls=True).over(earlier).alias("_carry"))
-    joined = b.join(F.broadcast(carry), BUCKET, "left")
+    joined = b.join(_small(carry, buckets), BUCKET, "left")
     local = F.last(value_col, ignorenulls=True).over(Window.partitionBy(BUCKET).orderBy(*order_cols).rowsBetween(*upto))
     return joined.withColumn(out, F.coalesce(local, F.col("_carry"))).drop("_carry", BUCKET)
