@@ -27,6 +27,7 @@ from pyspark.sql.utils import AnalysisException
 from clickweave.functions.render import click_line
 from clickweave.functions.time import event_time
 from clickweave.operators.joins import active_rule_join, split_sides
+from clickweave.operators.keyed_state import event_history
 from clickweave.operators.ranking import top_n_global
 from clickweave.plans.scans import prefix_max
 from clickweave.sources.csv_clicks import parse_click_lines
@@ -304,13 +305,21 @@ def count_window_aggregate_stream(
 def event_history_stream(
     spark: SparkSession, data_dir: str, cap: int | None = None, *, location=None, landing=None, max_files_per_trigger=None, trigger=None
 ) -> DataFrame:
-    """``user, history``: each user's ordered history kept in list state, written after each batch.
+    """``user, history``: each user's ordered history kept in list state.
 
-    Each batch writes the histories it changed; the table resolves to the latest
-    history per user.
+    With ``cap``, each batch writes the capped histories it changed and the table
+    resolves to the latest history per user. Without one, each batch appends only
+    its new entries, and the histories are assembled from the entry table in
+    sorted pieces per arrival range, as the batch job does.
     """
     loc = location_for(spark, "event_history_stream", location)
     clicks = _src(spark, data_dir, "click_events", landing, max_files_per_trigger).select("seq", "user", "url", "ts")
+    if cap is None:
+        out = _tws(clicks, ["user"], P.History(None), "user string, seq bigint, url string, ts bigint")
+        q = _to_parquet(out, loc, trigger)
+        if trigger:
+            return q
+        return event_history(spark.read.parquet(loc.output))
     out = _tws(clicks, ["user"], P.History(cap), "user string, history array<struct<seq:bigint,url:string,ts:bigint>>")
     q = _per_batch(out, loc, lambda b, i: write_batch(b, loc.output, i), trigger)
     if trigger:

@@ -200,7 +200,10 @@ class CountWindows(StatefulProcessor):
 class History(StatefulProcessor):
     """Per user: the ordered ``(seq, url, ts)`` history in list state, optionally capped.
 
-    Emits the user's history after each batch that touched it.
+    With a cap, the user's capped history is emitted after each batch that touched
+    it. Without one, only the batch's new entries are appended to state and
+    emitted (``user, seq, url, ts``), so no batch re-reads or re-writes a whole
+    history.
     """
 
     def __init__(self, cap: int | None = None):
@@ -216,11 +219,12 @@ class History(StatefulProcessor):
         new = [(int(s), _opt(u), int(t)) for s, u, t in zip(pdf["seq"], pdf["url"], pdf["ts"])]
         if self.cap is None:
             self.entries.appendList(new)
-            entries = list(self.entries.get())
-        else:
-            kept = list(self.entries.get())
-            entries = (kept + new)[-self.cap :]
-            self.entries.put(entries)
+            yield pd.DataFrame(
+                {"user": key[0], "seq": pdf["seq"].to_numpy(), "url": pdf["url"].to_numpy(), "ts": pdf["ts"].to_numpy()}
+            )
+            return
+        entries = (list(self.entries.get()) + new)[-self.cap :]
+        self.entries.put(entries)
         history = [{"seq": e[0], "url": e[1], "ts": e[2]} for e in entries]
         yield pd.DataFrame({"user": [key[0]], "history": [history]})
 

@@ -209,3 +209,8 @@ def test_sql_view_over_a_stream(spark, sf0001, scratch_dir):
     )
     q.awaitTermination()
     _same(spark.read.parquet(out), J.user_filter_view(spark, sf0001))
+
+
+def test_uncapped_history_restart(spark, sf0001, scratch_dir):
+    out = _run_twice(spark, sf0001, "click_events", S.event_history_stream, scratch_dir)
+    _same(out, J.event_history(spark, sf0001))
