@@ -3,14 +3,27 @@
 from __future__ import annotations
 
 import os
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweave.llm import byte_bpe, contamination, near_duplicates, quality, secrets
+from clickweave.llm import (
+    byte_bpe,
+    contamination,
+    hidden_markov,
+    language_id,
+    licenses,
+    near_duplicates,
+    quality,
+    repeated_lines,
+    secrets,
+    warc,
+)
 from clickweave.llm.rows import document_key, text_key
 from clickweave.plans.lineage import cut
-from clickweave.session import configure
+from clickweave.llm.session import configure
+from clickweave.session import shared_dir
 from clickweave.sources.tables import table_path
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -26,6 +39,50 @@ def rank_file(folder: str | None = None) -> str:
     return f"{(folder or os.environ['TOKENIZER_DIR']).rstrip('/')}/{RANK_FILE}"
 
 
+def _remainder_is_two(parts: int) -> Column:
+    """True for the documents held out from learning, one in ``parts`` by a checksum of the id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == 2, F.lit(False))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them."""
+    docs = _read(spark, data_dir, "documents").withColumn("held_out", _remainder_is_two(4))
+    model = language_id.fit(docs.where(~F.col("held_out")))
+    found = docs.select("doc_id", "held_out", language_id.predict(F.col("text"), model).alias("p"))
+    return found.select("doc_id", "held_out", F.col("p.lang").alias("lang_pred"), "p.score", "p.accepted")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable every document is, under a model learned from six sevenths of them."""
+    docs = _read(spark, data_dir, "documents")
+    training = docs.where(~_remainder_is_two(7))
+    counts = hidden_markov.corpus_counts(training)
+    model = hidden_markov.fit(training, counts)
+    return hidden_markov.score(docs, counts, model).select(
+        "doc_id",
+        _remainder_is_two(7).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that occur earlier in the corpus."""
+    return repeated_lines.without_repeats(_read(spark, data_dir, "documents"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The known licence texts in every document; null and an empty list where there are none."""
+    docs = _read(spark, data_dir, "documents")
+    found = licenses.found_licenses(docs, licenses.known_licenses(spark))
+    keyed = docs.select("doc_id", document_key("doc_id", "text").alias("key"))
+    none = F.array().cast("array<string>")
+    return keyed.join(found, "key", "left").select("doc_id", "license", F.coalesce("in_lines", none).alias("in_lines"))
+
+
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document: ``doc_id, n_tokens, ids_sha256, decoded_sha256``.
 
@@ -46,7 +103,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials in every document: counts per certain kind, their digest, and all spans as text."""
     docs = _read(spark, data_dir, "documents")
     base = F.filter("spans", lambda s: s["kind"].isin(*secrets.BASE))
-    count = lambda kind: F.coalesce(F.size(F.filter("spans", lambda s: s["kind"] == kind)), F.lit(0)).cast("long")
+    count = lambda kind: F.coalesce(F.size(F.filter("spans", lambda s: s["kind"] == kind)), F.lit(0)).cast("long")
     found = docs.select("doc_id", document_key("doc_id", "text").alias("key")).join(
         secrets.credential_spans(docs), "key", "left"
     )
@@ -91,3 +148,14 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that contains a benchmark item: ``doc_id, item_id, containment``."""
     docs, items = _read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark")
     return contamination.contaminated(docs, items).select("doc_id", "item_id", "containment")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page, index the archives, and read each page's record back by its address.
+
+    The archives go into a new folder of the shared one.
+    """
+    pages = _read(spark, data_dir, "pages")
+    folder = f"{shared_dir(spark)}/warc-{uuid.uuid4().hex}"
+    index = warc.write_index(warc.write_archives(pages, folder), folder)
+    return warc.read_records(warc.look_up(pages, folder, index), folder).drop("payload")

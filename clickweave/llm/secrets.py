@@ -80,7 +80,7 @@ def _linked(parts: DataFrame) -> DataFrame:
     Places are cut into bins as long as a scope, so that a part is only compared
     with those that start in the bin of its end or in the next one.
     """
-    place = lambda c: F.floor(F.col(c) / SCOPE)
+    place = lambda c: F.floor(F.col(c) / SCOPE)
     first = parts.select("key", place("end").alias("bin"), *[F.col(c).alias(f"a_{c}") for c in ("kind", "start", "end")])
     second = parts.select(
         "key",

@@ -14,8 +14,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-PIECE = 1 << 20
-SLICE = 8 << 20
+PIECE = 1 << 18
+SLICE = 2 << 20
 SHINGLE_WORDS = 5
 
 _BASE = 0x9E3779B97F4A7C15
@@ -95,11 +95,20 @@ def word_hashes(texts: pa.Array, *, fold_case: bool = True) -> tuple[np.ndarray,
 
     With ``fold_case`` the letters A-Z count as a-z.
     """
+    hashes, _, bounds = word_and_ending_hashes(texts, 1, fold_case=fold_case)
+    return hashes, bounds
+
+
+def word_and_ending_hashes(
+    texts: pa.Array, ending: int, *, fold_case: bool = True
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As :func:`word_hashes`, with a hash of the last ``ending`` bytes of each word in between."""
     data, offsets = text_buffer(texts)
     codes = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
     if fold_case:
         codes[65:91] = codes[97:123]
     found: list[np.ndarray] = []
+    endings: list[np.ndarray] = []
     bounds = np.zeros(len(offsets), np.int64)
     powers = inverse = np.ones(1, np.uint64)
     for at, stop in _pieces(data):
@@ -118,8 +127,12 @@ def word_hashes(texts: pa.Array, *, fold_case: bool = True) -> tuple[np.ndarray,
         sums = np.zeros(size + 1, np.uint64)
         np.cumsum(codes[piece] * powers[:size], out=sums[1:])
         found.append(mix((sums[ends] - sums[starts]) * inverse[starts]))
+        last = np.maximum(starts, ends - ending)
+        endings.append((sums[ends] - sums[last]) * inverse[last])
         bounds += np.searchsorted(starts + at, offsets)
-    return (np.concatenate(found) if found else np.zeros(0, np.uint64)), bounds
+    if not found:
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), bounds
+    return np.concatenate(found), np.concatenate(endings), bounds
 
 
 def window_hashes(words: np.ndarray, width: int) -> np.ndarray:

@@ -1,6 +1,6 @@
 import pytest
 
-from clickweave.session import configure
+from clickweave.llm.session import configure
 
 
 @pytest.fixture(autouse=True)

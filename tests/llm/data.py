@@ -19,7 +19,7 @@ def documents(spark, texts, ids=None):
 
 
 # Null, empty, blank, one word, a repeated row, no id, odd characters, and a long text.
-ODD_TEXTS = [None, "", " \n\t ", "word", "same row", "same row", "no id", "é ü 漢字 \U0001f600 x", prose(1, 30_000)]
+ODD_TEXTS = [None, "", " \n\t ", "word", "same row", "same row", "no id", "é\xa0ü 漢字 \U0001f600 x", prose(1, 30_000)]
 ODD_IDS = [0, 1, 2, 3, 4, 4, None, 7, 8]
 
 
