@@ -87,14 +87,16 @@ def matching_keys(texts: pa.Array, classes: list[int], bits: np.ndarray) -> tupl
 
 def containment(items: pa.Array, docs: pa.Array) -> np.ndarray:
     """Share of each item's different shingles that the document beside it has; 0 for an item without words."""
-    out = np.zeros(len(items))
-    of_items, item_bounds = shingle_hashes(items)
-    of_docs, doc_bounds = shingle_hashes(docs)
-    for i in range(len(items)):
-        mine = np.unique(of_items[item_bounds[i] : item_bounds[i + 1]])
-        if len(mine):
-            out[i] = np.isin(mine, of_docs[doc_bounds[i] : doc_bounds[i + 1]]).mean()
-    return out
+    out, at = [], 0
+    for part in row_slices(docs):
+        of_items, item_bounds = shingle_hashes(items[at : at + len(part)])
+        of_docs, doc_bounds = shingle_hashes(part)
+        for i in range(len(part)):
+            mine = np.unique(of_items[item_bounds[i] : item_bounds[i + 1]])
+            has = np.isin(mine, of_docs[doc_bounds[i] : doc_bounds[i + 1]])
+            out.append(float(has.mean()) if len(mine) else 0.0)
+        at += len(part)
+    return np.array(out)
 
 
 def contaminated(

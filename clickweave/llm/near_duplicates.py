@@ -129,13 +129,18 @@ def _agreement(a: pa.Array, b: pa.Array) -> pa.Array:
 
 def similarities(a: pa.Array, b: pa.Array) -> np.ndarray:
     """Exact weighted Jaccard similarity of two text columns, row by row; 0 without words."""
+    out, at = [np.zeros(0)], 0
+    for part in row_slices(a):
+        out.append(_similarities(part, b[at : at + len(part)]))
+        at += len(part)
+    return np.concatenate(out)
+
+
+def _similarities(a: pa.Array, b: pa.Array) -> np.ndarray:
     (row_a, unit_a, n_a), (row_b, unit_b, n_b) = weight_units(a), weight_units(b)
-    keys = [np.sort(mix(u + r.astype(np.uint64) * _STEP)) for r, u in ((row_a, unit_a), (row_b, unit_b))]
-    mine = mix(unit_a + row_a.astype(np.uint64) * _STEP)
-    if not len(keys[1]) or not len(mine):
-        return np.zeros(len(n_a))
-    near = np.minimum(np.searchsorted(keys[1], mine), len(keys[1]) - 1)
-    common = np.bincount(row_a[keys[1][near] == mine], minlength=len(n_a))
+    # With its row mixed in, a unit only ever equals units of the same pair of texts.
+    mine, theirs = (mix(u + r.astype(np.uint64) * _STEP) for r, u in ((row_a, unit_a), (row_b, unit_b)))
+    common = np.bincount(row_a[np.isin(mine, theirs)], minlength=len(n_a))
     return common / np.maximum(n_a + n_b - common, 1)
 
 

@@ -105,7 +105,8 @@ def text_statistics(text: Column) -> Column:
     def count(texts: pa.Array) -> pa.Array:
         return statistics(texts)
 
-    return F.arrow_udf(count, STATS)(text)
+    # Spark repeats a deterministic function wherever its result is used; this one reads whole texts.
+    return F.arrow_udf(count, STATS).asNondeterministic()(text)
 
 
 def rules_failed() -> Column:
