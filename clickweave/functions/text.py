@@ -14,8 +14,8 @@ def tokens(line: Column) -> Column:
     empty tokens; tabs and other white space are not separators. An empty line
     gives one empty token; a line of only blanks gives none.
     """
-    no_cr = F.regexp_replace(line, "\r$", "")
-    trimmed = F.regexp_replace(no_cr, " +$", "")
+    no_cr = F.regexp_replace(line, r"\r\z", "")
+    trimmed = F.regexp_replace(no_cr, r" +\z", "")
     return (
         F.when((trimmed == F.lit("")) & (no_cr != F.lit("")), F.array().cast("array<string>"))
         .otherwise(F.split(trimmed, " ", -1))

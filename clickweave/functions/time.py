@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MAX_SECONDS = (2**63 - 1) // 1_000_000
+
 
 def event_time(ts: Column | str) -> Column:
     """Epoch milliseconds as a UTC TIMESTAMP, keeping the milliseconds."""
@@ -18,8 +20,12 @@ def ms_div(ts: Column | str, divisor: int) -> Column:
 
 
 def event_time_seconds(ts: Column | str) -> Column:
-    """Epoch milliseconds truncated to whole seconds (``ts div 1000``) as a TIMESTAMP."""
-    return F.timestamp_seconds(ms_div(ts, 1000))
+    """Epoch milliseconds truncated to whole seconds (``ts div 1000``) as a TIMESTAMP.
+
+    Null when the time does not fit a TIMESTAMP, which counts microseconds in 64 bits.
+    """
+    seconds = ms_div(ts, 1000)
+    return F.when(F.abs(seconds) <= MAX_SECONDS, F.timestamp_seconds(seconds))
 
 
 def window_start(ms: Column | str, size_ms: int) -> Column:
@@ -28,24 +34,3 @@ def window_start(ms: Column | str, size_ms: int) -> Column:
     return c - F.pmod(c, F.lit(size_ms))
 
 
-def duration_ms(value: int | str) -> int:
-    """Milliseconds from an int or a duration string such as ``'10 s'``, ``'2 seconds'``, ``'1 h'``."""
-    if isinstance(value, int):
-        return value
-    amount, unit = value.split()
-    unit = unit.lower().rstrip("s") or "s"
-    factor = {
-        "m": 60_000,
-        "ms": 1,
-        "millisecond": 1,
-        "": 1000,
-        "second": 1000,
-        "sec": 1000,
-        "minute": 60_000,
-        "min": 60_000,
-        "h": 3_600_000,
-        "hour": 3_600_000,
-        "d": 86_400_000,
-        "day": 86_400_000,
-    }[unit]
-    return int(float(amount) * factor)

@@ -20,7 +20,7 @@ REASON_TS = "bad_ts"
 
 
 def _trim_blanks_tabs(c: Column) -> Column:
-    return F.regexp_replace(c, r"^[ \t]+|[ \t]+$", "")
+    return F.regexp_replace(c, r"^[ \t]+|[ \t]+\z", "")
 
 
 def parse_click_lines(lines: DataFrame, line_col: str = "line", id_col: str = "line_id") -> DataFrame:
@@ -32,10 +32,10 @@ def parse_click_lines(lines: DataFrame, line_col: str = "line", id_col: str = "l
     a non-empty user and a ``ts`` of an optional minus sign and digits fitting a
     BIGINT; ``reason`` is null then. Otherwise ``reason`` names the first failure.
     """
-    raw = F.regexp_replace(F.col(line_col), "\r$", "")
+    raw = F.regexp_replace(F.col(line_col), r"\r\z", "")
     df = lines.select(F.col(id_col).alias("line_id"), raw.alias("_raw"))
-    blank = F.col("_raw").rlike(r"^\s*$")
-    header = F.regexp_replace(F.col("_raw"), r"^\s+|\s+$", "") == F.lit(HEADER)
+    blank = F.col("_raw").rlike(r"^\s*\z")
+    header = F.regexp_replace(F.col("_raw"), r"^\s+|\s+\z", "") == F.lit(HEADER)
     df = df.where(~blank & ~header)
     parts = F.split(F.col("_raw"), ",", -1)
     df = df.withColumn("_parts", parts)
@@ -43,7 +43,7 @@ def parse_click_lines(lines: DataFrame, line_col: str = "line", id_col: str = "l
     url = _trim_blanks_tabs(F.get(F.col("_parts"), 1))
     ts_text = _trim_blanks_tabs(F.get(F.col("_parts"), 2))
     n_fields = F.size("_parts")
-    ts_ok = ts_text.rlike(r"^-?[0-9]+$")
+    ts_ok = ts_text.rlike(r"^-?[0-9]+\z")
     ts_val = F.when(ts_ok, ts_text.try_cast("long"))
     df = df.select("line_id", n_fields.alias("_n"), user.alias("user"), url.alias("url"), ts_val.alias("ts"))
     reason = (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 def strip_cr(line: Column) -> Column:
     """Drop one trailing carriage return, as left by CRLF line endings."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:

@@ -22,6 +22,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from clickweave.functions.render import click_line
@@ -37,6 +38,7 @@ from clickweave.streaming import processors as P
 from clickweave.streaming.runner import (
     StreamLocation,
     drain,
+    is_missing,
     location_for,
     read_parquet_or_empty,
     source_stream,
@@ -61,7 +63,15 @@ def _to_parquet(df: DataFrame, loc: StreamLocation, trigger=None, mode: str = "a
 
 
 def _per_batch(df: DataFrame, loc: StreamLocation, handler: Callable[[DataFrame, int], None], trigger=None, mode="append"):
-    writer = df.writeStream.foreachBatch(handler).option("checkpointLocation", loc.checkpoint).outputMode(mode)
+    def once(batch: DataFrame, batch_id: int) -> None:
+        # Handlers read a batch more than once; unkept, each read would repeat the stateful steps.
+        batch = batch.persist()
+        try:
+            handler(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = df.writeStream.foreachBatch(once).option("checkpointLocation", loc.checkpoint).outputMode(mode)
     return drain(writer, trigger)
 
 
@@ -79,8 +89,9 @@ def previous_batch(spark: SparkSession, table: str, batch_id: int, schema: str)
     if batch_id > 0:
         try:
             return spark.read.schema(schema).parquet(f"{table}/batch_id={batch_id - 1}")
-        except AnalysisException:
-            pass
+        except AnalysisException as e:
+            if not is_missing(e):
+                raise
     stored = read_parquet_or_empty(spark, table, f"{schema}, batch_id int")
     earlier = stored.where(F.col("batch_id") < batch_id)
     last_id = earlier.agg(F.max("batch_id")).first()[0]
@@ -327,13 +338,21 @@ def event_history_stream(
     return latest_per_key(spark.read.parquet(loc.output), ["user"], ["history"])
 
 
+def _none_dropped(query: StreamingQuery) -> StreamingQuery:
+    """Raise if a finished batch of ``query`` left out rows because they came too late."""
+    dropped = sum(s.numRowsDroppedByWatermark for p in query.recentProgress for s in p.stateOperators)
+    if dropped:
+        raise RuntimeError(f"{dropped} rows came later than allowed_disorder and were dropped; allow more disorder")
+    return query
+
+
 def keyed_timers_stream(
     spark: SparkSession,
     data_dir: str,
     delay_ms: int = 10_000,
     *,
     allowed_disorder: str = "1 minute",
-    close_at_end: bool = True,
+    close_at_end: bool | None = None,
     location=None,
     landing=None,
     max_files_per_trigger=None,
@@ -343,8 +362,9 @@ def keyed_timers_stream(
 
     The stored arrival time is the clock: a watermark on it (trailing by
     ``allowed_disorder``) fires the timers, so replays give the same output as the
-    live run. When the input is bounded, ``close_at_end`` ticks the clock past
-    every pending timer at the end.
+    live run. ``close_at_end`` ticks the clock past every pending timer at the end; by
+    default it does so unless a ``location`` is given. A row that arrives later than
+    ``allowed_disorder`` fails the run, as its timers could no longer be set.
     """
     loc = location_for(spark, "keyed_timers_stream", location)
     clicks = _src(spark, data_dir, "click_events", landing, max_files_per_trigger).select("seq", "user", "arrival_ms")
@@ -354,7 +374,7 @@ def keyed_timers_stream(
     clocked = clicks.unionByName(ticks).withColumn("_clock", event_time("arrival_ms")).withWatermark("_clock", allowed_disorder)
     rows = _after_clock(clocked, F.col("seq").isNotNull(), "_clock")
     out = _tws(rows, ["user"], P.ArrivalTimers(delay_ms), "user string, kind string, at_ms bigint", "EventTime")
-    q = _closing_run(spark, loc, lambda: _to_parquet(out, loc, trigger), trigger, close_at_end)
+    q = _closing_run(spark, loc, lambda: _none_dropped(_to_parquet(out, loc, trigger)), trigger, close_at_end, location)
     return q if trigger else read_parquet_or_empty(spark, loc.output, "user string, kind string, at_ms bigint")
 
 
@@ -474,38 +494,45 @@ def user_clicks_processing_time_stream(
     data_dir: str,
     size: str = "10 seconds",
     *,
-    allowed_disorder: str = "10 minutes",
     location=None,
     landing=None,
     max_files_per_trigger=None,
     trigger=None,
 ) -> DataFrame:
-    """``window_start, user, cnt, window_end`` over the arrival clock; open windows updated as they fill.
+    """``window_start, user, cnt, window_end`` over the arrival clock; windows updated as they fill.
 
-    Windows close ``allowed_disorder`` after the clock passes them, which frees their state.
+    Each batch stores the counts of its own rows, and reading adds them up, so a
+    window counts every row however late its file is read.
     """
     loc = location_for(spark, "user_clicks_processing_time_stream", location)
     clicks = _src(spark, data_dir, "click_events", landing, max_files_per_trigger)
-    clocked = clicks.withColumn("_at", event_time("arrival_ms")).withWatermark("_at", allowed_disorder)
-    counts = clocked.groupBy(F.window("_at", size).alias("w"), "user").agg(F.count(F.lit(1)).alias("cnt"))
-    counts = counts.select(
-        F.unix_millis(F.col("w.start")).alias("window_start"), "user", "cnt", F.unix_millis(F.col("w.end")).alias("window_end")
-    )
-    q = _per_batch(counts, loc, lambda b, i: write_batch(b, loc.output, i), trigger, mode="update")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        window = F.window(event_time("arrival_ms"), size).alias("w")
+        counts = batch.groupBy(window, "user").agg(F.count(F.lit(1)).alias("cnt"))
+        start, end = (F.unix_millis(F.col(f"w.{c}")).alias(f"window_{c}") for c in ("start", "end"))
+        write_batch(counts.select(start, "user", "cnt", end), loc.output, batch_id)
+
+    q = _per_batch(clicks, loc, handle, trigger)
     if trigger:
         return q
-    return latest_per_key(spark.read.parquet(loc.output), ["window_start", "user"], ["cnt", "window_end"]).select(
-        "window_start", "user", "cnt", "window_end"
-    )
+    stored = read_parquet_or_empty(spark, loc.output, "window_start bigint, user string, cnt bigint, window_end bigint")
+    totals = stored.groupBy("window_start", "user", "window_end").agg(F.sum("cnt").alias("cnt"))
+    return totals.select("window_start", "user", "cnt", "window_end")
 
 
 # Event-time windows closed by the watermark ---------------------------------------------
 
 
 def _ticks(spark: SparkSession, loc: StreamLocation) -> DataFrame:
-    """A control stream of clock ticks; a far-future tick marks the end of bounded input."""
+    """A control stream of clock ticks; a far-future tick marks the end of bounded input.
+
+    A location whose input was ended cannot take more: its clock is past every row.
+    """
     folder = loc.side("ticks")
     spark.createDataFrame([], "ts bigint").write.mode("append").parquet(folder)
+    if not spark.read.schema("ts bigint").parquet(folder).isEmpty():
+        raise RuntimeError(f"the input of {loc.root} was closed; run with close_at_end=False while more can come")
     # One tick file per batch: a tick's batch moves the clock, the next runs under it.
     return spark.readStream.schema("ts bigint").option("maxFilesPerTrigger", "1").parquet(folder)
 
@@ -534,7 +561,14 @@ def _windowed_url_counts(clicks: DataFrame, ticks: DataFrame, size: str, slide:
     )
 
 
-def _closing_run(spark, loc, start: Callable[[], object], trigger, close_at_end: bool):
+def _closing_run(spark, loc, start: Callable[[], object], trigger, close_at_end: bool | None, location: str | None):
+    """Run to the end of the input, then close the clock if asked to.
+
+    By default only a run in a folder of its own closes it: with a given location,
+    more input may follow, and a closed clock would drop it.
+    """
+    if close_at_end is None:
+        close_at_end = location is None
     q = start()
     if trigger:
         return q
@@ -552,7 +586,7 @@ def url_views_hourly_stream(
     data_dir: str,
     *,
     delay: str = "4 hours",
-    close_at_end: bool = True,
+    close_at_end: bool | None = None,
     location=None,
     landing=None,
     max_files_per_trigger=None,
@@ -560,13 +594,14 @@ def url_views_hourly_stream(
 ) -> DataFrame:
     """``url, cnt, window_start, window_end`` per event-time hour, each window written once after it closes.
 
-    The watermark trails the largest ``ts`` by ``delay``. When the input is
-    bounded, ``close_at_end`` ticks the event clock past every window at the end.
+    The watermark trails the largest ``ts`` by ``delay``. ``close_at_end`` ticks the
+    event clock past every window at the end; by default it does so unless a
+    ``location`` is given.
     """
     loc = location_for(spark, "url_views_hourly_stream", location)
     clicks = _src(spark, data_dir, "click_events", landing, max_files_per_trigger)
     counts = _windowed_url_counts(clicks, _ticks(spark, loc), "1 hour", None, delay)
-    q = _closing_run(spark, loc, lambda: _to_parquet(counts, loc, trigger), trigger, close_at_end)
+    q = _closing_run(spark, loc, lambda: _to_parquet(counts, loc, trigger), trigger, close_at_end, location)
     return q if trigger else read_parquet_or_empty(spark, loc.output, "url string, cnt bigint, window_start bigint, window_end bigint")
 
 
@@ -576,7 +611,7 @@ def url_views_tumbling_stream(
     *,
     size: str = "10 seconds",
     delay: str = "0 seconds",
-    close_at_end: bool = True,
+    close_at_end: bool | None = None,
     location=None,
     landing=None,
     max_files_per_trigger=None,
@@ -590,7 +625,7 @@ def url_views_tumbling_stream(
     loc = location_for(spark, "url_views_tumbling_stream", location)
     clicks = _src(spark, data_dir, "click_events", landing, max_files_per_trigger)
     counts = _windowed_url_counts(clicks, _ticks(spark, loc), size, None, delay)
-    q = _closing_run(spark, loc, lambda: _to_parquet(counts, loc, trigger), trigger, close_at_end)
+    q = _closing_run(spark, loc, lambda: _to_parquet(counts, loc, trigger), trigger, close_at_end, location)
     return q if trigger else read_parquet_or_empty(spark, loc.output, "url string, cnt bigint, window_start bigint, window_end bigint")
 
 
@@ -600,7 +635,7 @@ def top_urls_sliding_stream(
     n: int = 2,
     *,
     delay: str = "4 hours",
-    close_at_end: bool = True,
+    close_at_end: bool | None = None,
     location=None,
     landing=None,
     max_files_per_trigger=None,
@@ -622,7 +657,7 @@ def top_urls_sliding_stream(
             ranked.select("window_start", "window_end", "url", "cnt", F.col("row_num").cast("int")), loc.output, batch_id
         )
 
-    q = _closing_run(spark, loc, lambda: _per_batch(counts, loc, handle, trigger), trigger, close_at_end)
+    q = _closing_run(spark, loc, lambda: _per_batch(counts, loc, handle, trigger), trigger, close_at_end, location)
     if trigger:
         return q
     return read_parquet_or_empty(
@@ -638,18 +673,22 @@ def watermark_audit_stream(spark: SparkSession, data_dir: str, delay_ms: int = 5
 
     The largest ``ts`` seen so far is saved per batch in ``<location>/maxima``; a
     batch starts from the previous batch's value and scans its own rows in
-    ``seq`` order with the split prefix scan.
+    ``seq`` order with the split prefix scan. What the last row met is saved too,
+    for copies of that row in the next batch.
     """
     loc = location_for(spark, "watermark_audit_stream", location)
     clicks = _src(spark, data_dir, "click_events", landing, max_files_per_trigger)
     maxima = loc.side("maxima")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        carry = previous_batch(spark, maxima, batch_id, "max_ts bigint").agg(F.max("max_ts")).first()[0]
+        saved = "max_ts bigint, last_seq bigint, last_prior bigint"
+        carry, last_seq, last_prior = previous_batch(spark, maxima, batch_id, saved).first() or (None, None, None)
         rows = batch.select("seq", "user", "url", "ts")
         scanned = prefix_max(rows, "seq", "ts", out="_prior", inclusive=False)
         prior = F.greatest(F.col("_prior"), F.lit(carry).cast("long")) if carry is not None else F.col("_prior")
-        wm = prior - F.lit(delay_ms + 1)
+        copy = F.col("seq").eqNullSafe(F.lit(last_seq).cast("long"))
+        scanned = scanned.withColumn("_met", F.when(copy, F.lit(last_prior).cast("long")).otherwise(prior)).persist()
+        wm = F.col("_met") - F.lit(delay_ms + 1)
         out = scanned.select(
             "seq", "user", "url", "ts", wm.alias("watermark"),
         ).select(
@@ -658,9 +697,11 @@ def watermark_audit_stream(spark: SparkSession, data_dir: str, delay_ms: int = 5
             F.coalesce(F.col("ts") <= F.col("watermark"), F.lit(False)).alias("late"),
         )
         write_batch(out, loc.output, batch_id)
-        top = rows.agg(F.max("ts")).first()[0]
-        best = max(v for v in (carry, top) if v is not None) if (carry is not None or top is not None) else None
-        write_batch(spark.createDataFrame([(best,)], "max_ts bigint"), maxima, batch_id)
+        top, seq, met = scanned.agg(F.max("ts"), F.max("seq"), F.max(F.struct("seq", "_met"))["_met"]).first()
+        scanned.unpersist()
+        best = max((v for v in (carry, top) if v is not None), default=None)
+        last = (last_seq, last_prior) if seq is None else (seq, met)
+        write_batch(spark.createDataFrame([(best, *last)], saved), maxima, batch_id)
 
     q = _per_batch(clicks, loc, handle, trigger)
     if trigger:

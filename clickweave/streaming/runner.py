@@ -70,9 +70,16 @@ def drain(writer: DataStreamWriter, trigger: dict | None = None) -> StreamingQue
     return writer.trigger(**trigger).start()
 
 
+def is_missing(error: AnalysisException) -> bool:
+    """True when a read failed because the table's folder does not exist or has no file yet."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def read_parquet_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a Parquet table written by a job; an empty frame of ``schema`` before the first write."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as e:
+        if not is_missing(e):
+            raise
         return spark.createDataFrame([], schema)

@@ -38,3 +38,14 @@ def test_tokens(spark):
     df = spark.createDataFrame([("a b",), ("",), ("   ",), (" a",), ("a  b ",), ("x\r",), ("\r",)], "line string")
     got = [r.t for r in df.select(tokens(F.col("line")).alias("t")).collect()]
     assert got == [["a", "b"], [""], [], ["", "a"], ["a", "", "b"], ["x"], [""]]
+
+
+def test_odd_line_ends_and_times(spark):
+    from clickweave.sources.csv_clicks import parse_click_lines
+
+    largest = 2**63 - 1
+    # Made up for the test.
+    lines = [(1, "ada,/x,12\r"), (2, "ada,/x,12\r\r"), (3, f"ada,/x,{largest}"), (4, "ada,/x,12\n")]
+    rows = {r.line_id: r for r in parse_click_lines(spark.createDataFrame(lines, "line_id bigint, line string")).collect()}
+    assert [rows[i].reason for i in (1, 2, 3, 4)] == [None, "bad_ts", None, "bad_ts"]
+    assert rows[3].ts == largest and rows[3].et is None

@@ -1,7 +1,6 @@
-"""Small hand-built inputs with known results, including odd rows.
+"""Small hand-built inputs, including odd rows, with results worked out by plain Python."""
 
-The names, urls and scores below are made up for the tests.
-"""
+from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
@@ -9,11 +8,13 @@ from clickweave.functions.render import java_double
 from clickweave.operators import aggregates, changelog, count_windows, joins, keyed_state, patterns, ranking, watermarks, windows
 from clickweave.operators.words import running_word_count, word_count
 
-CSV_CLICKS = [
-    ("Mary", "./home", 1000), ("Alice", "./cart", 2000), ("Bob", "./prod?id=100", 3000),
-    ("Bob", "./cart", 4000), ("Bob", "./home", 5000), ("Mary", "./home", 6000),
-    ("Bob", "./home", 7000), ("Bob", "./home", 8000), ("Bob", "./prod?id=10", 9000),
-    ("Mary", "./home", 11000), ("Bob", "./cart", 13000), ("Bob", "./cart", 15000),
+# Made up for the tests: a reader's evening on a recipe site, in order of arrival.
+VISITS = [
+    ("quill", "/soups", 400), ("ora", "/bread/rye", 2_600), ("quill", "/bread/rye", 2_900),
+    ("pim", "/search?q=leek", 7_100), ("ora", "/soups", 6_200), ("quill", "/soups", 9_999),
+    ("quill", "/soups", 10_000), ("ora", "/soups", 8_050), ("rex", "/bread/rye", 14_300),
+    ("quill", "/search?q=leek", 12_750), ("ora", "/bread/rye", 21_000), ("quill", "/about", 19_400),
+    ("quill", "/soups", 16_000),
 ]
 
 
@@ -23,88 +24,90 @@ def clicks(spark, rows):
 
 
 def test_user_counts_and_top_users(spark):
-    c = clicks(spark, CSV_CLICKS)
-    counts = {r.user: r.cnt for r in aggregates.user_click_count(c).collect()}
-    assert counts == {"Bob": 8, "Mary": 3, "Alice": 1}
+    c = clicks(spark, VISITS)
+    want = Counter(user for user, _, _ in VISITS)
+    assert {r.user: r.cnt for r in aggregates.user_click_count(c).collect()} == want
     top = ranking.top_n_global(aggregates.user_click_count(c), 2, tie="user").collect()
-    assert [(r.user, r.cnt, r.row_num) for r in top] == [("Bob", 8, 1), ("Mary", 3, 2)]
+    assert [(r.user, r.cnt, r.row_num) for r in top] == [(u, n, i + 1) for i, (u, n) in enumerate(want.most_common(2))]
 
 
 def test_count_changelog_shape(spark):
-    out = changelog.count_changelog(clicks(spark, CSV_CLICKS)).collect()
-    ops = [r.op for r in out]
-    assert len(out) == 21 and ops.count("+I") == 3 and ops.count("-U") == 9 and ops.count("+U") == 9
+    ops = Counter(r.op for r in changelog.count_changelog(clicks(spark, VISITS)).collect())
+    users = len({user for user, _, _ in VISITS})
+    assert ops == {"+I": users, "-U": len(VISITS) - users, "+U": len(VISITS) - users}
 
 
 def test_tumbling_and_sliding_windows(spark):
-    c = clicks(spark, CSV_CLICKS)
+    c = clicks(spark, VISITS)
     tumbling = {(r.window_start, r.url): r.cnt for r in windows.count_tumbling(c, "ts", "url", 10_000).collect()}
-    assert tumbling[(0, "./home")] == 5 and tumbling[(0, "./cart")] == 2
-    assert tumbling[(10_000, "./cart")] == 2 and tumbling[(10_000, "./home")] == 1
+    assert tumbling == Counter((ts // 10_000 * 10_000, url) for _, url, ts in VISITS)
     sliding = windows.count_sliding(c, "ts", "url", 10_000, 5_000)
     top = ranking.top_n(sliding, 2, tie="url", partition=["window_start"]).collect()
-    best = {(r.window_start, r.row_num): (r.url, r.cnt) for r in top}
-    assert best[(-5000, 1)] == ("./cart", 2) and best[(-5000, 2)] == ("./home", 1)
-    assert best[(5000, 1)] == ("./home", 5) and best[(5000, 2)] == ("./cart", 1)
-    assert best[(15000, 1)] == ("./cart", 1) and (15000, 2) not in best
+    counts = defaultdict(Counter)
+    for _, url, ts in VISITS:
+        for start in (ts // 5_000 * 5_000, ts // 5_000 * 5_000 - 5_000):
+            counts[start][url] += 1
+    best = {s: sorted(n.items(), key=lambda x: (-x[1], x[0]))[:2] for s, n in counts.items()}
+    want = {(s, i + 1): pair for s, pairs in best.items() for i, pair in enumerate(pairs)}
+    assert {(r.window_start, r.row_num): (r.url, r.cnt) for r in top} == want
 
 
-OUT_OF_ORDER = [
-    ("Mary", "./home", 1000), ("Bob", "./cart", 2000), ("Alice", "./prod?id=100", 3000),
-    ("Alice", "./prod?id=200", 3500), ("Bob", "/prod?id=2", 2500), ("Alice", "./prod?id=300", 3600),
-    ("Bob", "./home", 3000), ("Bob", "./prod?id=1", 2300), ("Bob", "./prod?id=3", 3300),
-]
+def watermarks_met(delay):
+    """Per visit, the largest earlier time less the delay and one."""
+    return [max((ts for _, _, ts in VISITS[:i]), default=None) for i in range(len(VISITS))], delay + 1
 
 
 def test_watermark_audit_fixture(spark):
-    c = clicks(spark, OUT_OF_ORDER)
-    audit = {r.seq: r for r in watermarks.watermark_audit(c, 2000).collect()}
-    assert [audit[i].watermark for i in range(1, 10)] == [None, -1001, -1, 999, 1499, 1499, 1599, 1599, 1599]
-    assert not any(r.late for r in audit.values())
-    late_1s = {r.seq for r in watermarks.watermark_audit(c, 1000).collect() if r.late}
-    assert late_1s == {8}
-    late_0 = {r.seq for r in watermarks.watermark_audit(c, 0).collect() if r.late}
-    assert late_0 == {5, 7, 8, 9}
-    kept = {r.seq for r in watermarks.open_window_rows(c, 1000, 0).collect()}
-    assert kept == set(range(1, 10)) - {5, 8}
+    c = clicks(spark, VISITS)
+    for delay in (0, 1_000, 4_000):
+        earlier, less = watermarks_met(delay)
+        audit = sorted(watermarks.watermark_audit(c, delay).collect(), key=lambda r: r.seq)
+        want = [None if top is None else top - less for top in earlier]
+        assert [r.watermark for r in audit] == want
+        assert [r.late for r in audit] == [w is not None and v[2] <= w for v, w in zip(VISITS, want)]
+    earlier, less = watermarks_met(0)
+    open_rows = {i + 1 for i, (top, v) in enumerate(zip(earlier, VISITS)) if top is None or v[2] // 5_000 * 5_000 + 4_999 > top - less}
+    assert {r.seq for r in watermarks.open_window_rows(c, 5_000, 0).collect()} == open_rows
+    assert 0 < len(open_rows) < len(VISITS)
 
 
 def test_watermark_split_scan_matches_single_range(spark):
-    c = clicks(spark, OUT_OF_ORDER * 7)
+    c = clicks(spark, VISITS * 7)
     one = sorted(watermarks.watermark_audit(c, 0).collect())
     many = sorted(watermarks.watermark_audit(c, 0, rows_per_bucket=5).collect())
     assert one == many
 
 
-def test_first_url_latest_ts_is_last_arrival(spark):
-    c = clicks(spark, OUT_OF_ORDER[:8])
-    bob = [r for r in keyed_state.first_url_latest_ts(c).collect() if r.user == "Bob"][0]
-    assert (bob.first_url, bob.last_ts) == ("./cart", 2300)
+def visits_by_user():
+    out = defaultdict(list)
+    for seq, (user, url, ts) in enumerate(VISITS, 1):
+        out[user].append((seq, url, ts))
+    return out
 
 
-SINK_CLICKS = [
-    ("Mary", "./home", 1000), ("Bob", "./cart", 2000), ("Alice", "./prod?id=100", 3000),
-    ("Bob", "./prod?id=1", 3300), ("Bob", "./home", 3500), ("Alice", "./prod?id=200", 3200),
-    ("Bob", "./prod?id=2", 3800), ("Bob", "./prod?id=3", 4200),
-]
+def test_first_url_latest_ts_is_last_arrival(spark):
+    found = keyed_state.first_url_latest_ts(clicks(spark, VISITS)).collect()
+    assert {r.user: (r.first_url, r.last_ts) for r in found} == {u: (v[0][1], v[-1][2]) for u, v in visits_by_user().items()}
 
 
 def test_previous_event_and_running_count(spark):
-    c = clicks(spark, SINK_CLICKS)
+    c = clicks(spark, VISITS)
+    want = {s[0]: (i + 1, v[i - 1][0] if i else None) for v in visits_by_user().values() for i, s in enumerate(v)}
     prev = {r.seq: r.prev_seq for r in keyed_state.previous_event(c, rows_per_bucket=2).collect()}
-    assert [prev[i] for i in range(1, 9)] == [None, None, None, 2, 4, 3, 5, 7]
+    assert prev == {seq: before for seq, (_, before) in want.items()}
     counts = {r.seq: r.n for r in keyed_state.running_event_count(c, rows_per_bucket=3).collect()}
-    assert [counts[i] for i in range(1, 9)] == [1, 1, 1, 2, 3, 2, 4, 5]
+    assert counts == {seq: n for seq, (n, _) in want.items()}
 
 
 def test_event_history_cap(spark):
-    c = clicks(spark, SINK_CLICKS)
-    hist = {r.user: [e.seq for e in r.history] for r in keyed_state.event_history(c, cap=2, rows_per_bucket=2).collect()}
-    assert hist == {"Mary": [1], "Bob": [7, 8], "Alice": [3, 6]}
+    found = keyed_state.event_history(clicks(spark, VISITS), cap=2, rows_per_bucket=2).collect()
+    want = {u: [s[0] for s in v[-2:]] for u, v in visits_by_user().items()}
+    assert {r.user: [e.seq for e in r.history] for r in found} == want
 
 
-SCORES = [("class1", "张三", 100), ("class1", "李四", 30), ("class1", "王五", 70),
-          ("class2", "赵六", 50), ("class2", "小七", 40), ("class2", "小八", 10)]
+# Made up for the tests: marks of two choirs.
+SCORES = [("alto", "Wren", 61), ("alto", "Ida", 8), ("bass", "Otto", 77), ("alto", "Juno", 12), ("bass", "王梅", 20),
+          ("bass", "Levi", 3)]
 
 
 def scores(spark, rows):
@@ -115,11 +118,11 @@ def scores(spark, rows):
 def test_count_windows_fixture(spark):
     s = scores(spark, SCORES)
     pairs = {(r.class_id, r.name, r.score) for r in count_windows.count_window_first_sum(s, 2).collect()}
-    assert pairs == {("class1", "张三", 130), ("class2", "赵六", 90)}
+    assert pairs == {("alto", "Wren", 69), ("bass", "Otto", 97)}
     seeded = {(r.class_id, r.total) for r in count_windows.count_window_seeded_sum(s, 3, 1000).collect()}
-    assert seeded == {("class1", 1200), ("class2", 1100)}
+    assert seeded == {("alto", 1081), ("bass", 1100)}
     last = {(r.class_id, r.name, r.score) for r in count_windows.count_window_last_sum(s, 2).collect()}
-    assert last == {("class1", "李四", 130), ("class2", "小七", 90)}
+    assert last == {("alto", "Ida", 69), ("bass", "王梅", 97)}
 
 
 def test_count_windows_null_scores(spark):
@@ -171,13 +174,13 @@ def test_pattern_ignores_null_and_case(spark):
 
 def test_word_counts_fixture(spark):
     lines = spark.createDataFrame(
-        [(1, "hello stream\r"), (2, "hello world\r"), (3, "hello java"), (4, ""), (5, "   "), (6, " a  b  "), (7, "a\tb")],
+        [(1, "rain falls\r"), (2, "rain on tin\r\r"), (3, "more rain"), (4, ""), (5, "   "), (6, " a  b  "), (7, "a\tb")],
         "line_id bigint, line string",
     )
     counts = {r.word: r.cnt for r in word_count(lines).collect()}
-    assert counts == {"hello": 3, "stream": 1, "world": 1, "java": 1, "": 3, "a": 1, "b": 1, "a\tb": 1}
+    assert counts == {"rain": 3, "falls": 1, "on": 1, "tin\r": 1, "more": 1, "": 3, "a": 1, "b": 1, "a\tb": 1}
     running = sorted((r.line_id, r.pos, r.word, r.cnt) for r in running_word_count(lines, rows_per_bucket=2).collect())
-    assert [r[3] for r in running if r[2] == "hello"] == [1, 2, 3]
+    assert [r[3] for r in running if r[2] == "rain"] == [1, 2, 3]
     assert not [r for r in running if r[0] == 5]
 
 
@@ -191,9 +194,9 @@ def test_click_line_format(spark):
     from clickweave.functions.render import click_line
 
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    df = spark.createDataFrame([("Mary ", None, 1250), ("Bob", "./cart", 1000)], "user string, url string, ts bigint")
+    df = spark.createDataFrame([("pim ", None, 1250), ("ora", "/soups", 1000)], "user string, url string, ts bigint")
     lines = [r.l for r in df.select(click_line(F.col("user"), F.col("url"), F.col("ts")).alias("l")).collect()]
     assert lines == [
-        "Event[user='Mary ', url='null', timestamp=1970-01-01 00:00:01.25]",
-        "Event[user='Bob', url='./cart', timestamp=1970-01-01 00:00:01.0]",
+        "Event[user='pim ', url='null', timestamp=1970-01-01 00:00:01.25]",
+        "Event[user='ora', url='/soups', timestamp=1970-01-01 00:00:01.0]",
     ]

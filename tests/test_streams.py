@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from clickweave.jobs import clicks as J
@@ -18,15 +19,15 @@ def _halves(spark, data_dir, table, order="seq"):
     return split_by(df, order, int(cut))
 
 
-def _run_twice(spark, data_dir, table, job, scratch, parts=3, first_kw=None, **kw):
+def _run_twice(spark, data_dir, table, job, scratch, parts=3, last_kw=None, **kw):
     """Land half the rows, drain, stop; land the rest, resume from the same location."""
     first, second = _halves(spark, data_dir, table)
     landing = os.path.join(scratch, "landing")
     location = os.path.join(scratch, "job")
     land(first, landing, parts)
-    job(spark, data_dir, landing=landing, location=location, max_files_per_trigger=1, **kw, **(first_kw or {}))
+    job(spark, data_dir, landing=landing, location=location, max_files_per_trigger=1, **kw)
     land(second, landing, parts)
-    return job(spark, data_dir, landing=landing, location=location, max_files_per_trigger=1, **kw)
+    return job(spark, data_dir, landing=landing, location=location, max_files_per_trigger=1, **kw, **(last_kw or {}))
 
 
 def _same(a, b):
@@ -69,9 +70,8 @@ def test_pending_buffer_survives_restart(spark, sf0001, scratch_dir):
 
 
 def test_timers_survive_restart(spark, sf0001, scratch_dir):
-    # The input has not ended after the first run, so its clock is not closed.
     out = _run_twice(
-        spark, sf0001, "click_events", S.keyed_timers_stream, scratch_dir, first_kw={"close_at_end": False}
+        spark, sf0001, "click_events", S.keyed_timers_stream, scratch_dir, last_kw={"close_at_end": True}
     )
     _same(out, J.keyed_timers(spark, sf0001))
 
@@ -118,7 +118,7 @@ def test_csv_ingest_stream_and_quarantine(spark, sf0001, scratch_dir):
 
 def test_closed_windows_written_once(spark, sf0001, scratch_dir):
     out = _run_twice(
-        spark, sf0001, "click_events", S.url_views_hourly_stream, scratch_dir, first_kw={"close_at_end": False}
+        spark, sf0001, "click_events", S.url_views_hourly_stream, scratch_dir, last_kw={"close_at_end": True}
     )
     assert out.groupBy("window_start", "url").count().where("count > 1").count() == 0
     want = J.clicks(spark, sf0001).where(F.col("url").isNotNull())
@@ -187,7 +187,7 @@ def test_late_rows_dropped_by_zero_disorder_stream(spark, sf0001, scratch_dir):
     for rows in files:
         land(spark.createDataFrame(rows, schema), landing, 1)
     out = S.url_views_tumbling_stream(
-        spark, sf0001, landing=landing, location=os.path.join(scratch_dir, "job"), max_files_per_trigger=1
+        spark, sf0001, landing=landing, location=os.path.join(scratch_dir, "job"), close_at_end=True, max_files_per_trigger=1
     )
     got = {(r.url, r.window_start): r.cnt for r in out.collect()}
     assert got == {("./a", 0): 2, ("./b", 50_000): 3}
@@ -214,3 +214,54 @@ def test_sql_view_over_a_stream(spark, sf0001, scratch_dir):
 def test_uncapped_history_restart(spark, sf0001, scratch_dir):
     out = _run_twice(spark, sf0001, "click_events", S.event_history_stream, scratch_dir)
     _same(out, J.event_history(spark, sf0001))
+
+
+def test_top_urls_survive_restart(spark, sf0001, scratch_dir):
+    out = _run_twice(
+        spark, sf0001, "click_events", S.top_urls_sliding_stream, scratch_dir, last_kw={"close_at_end": True}
+    )
+    from clickweave.operators.ranking import top_n
+    from clickweave.operators.windows import count_sliding
+
+    counts = count_sliding(J.clicks(spark, sf0001).where(F.col("url").isNotNull()), "ts", "url", 10_000, 5_000)
+    want = top_n(counts, 2, tie="url", partition=["window_start"])
+    _same(out.select("window_start", "url", "cnt", "row_num"), want.select("window_start", "url", "cnt", "row_num"))
+
+
+CLICK = "seq bigint, user string, url string, ts bigint, arrival_ms bigint"
+
+
+def _land_clicks(spark, rows, folder):
+    """One file per click, read in the order given; the clicks are made up for the tests."""
+    for row in rows:
+        spark.createDataFrame([row], CLICK).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_files_out_of_order_lose_no_row(spark, scratch_dir):
+    hour = 3_600_000
+    landing = f"{scratch_dir}/landing"
+    _land_clicks(spark, [(3, "ada", "/x", 0, 9 * hour), (2, "ada", "/y", 0, 5 * hour), (1, "ada", "/z", 0, 0)], landing)
+    run = {"landing": landing, "max_files_per_trigger": 1}
+    out = S.user_clicks_processing_time_stream(spark, "", location=f"{scratch_dir}/a", **run)
+    assert sorted((r.window_start, r.cnt) for r in out.collect()) == [(0, 1), (5 * hour, 1), (9 * hour, 1)]
+    with pytest.raises(RuntimeError, match="came later"):
+        S.keyed_timers_stream(spark, "", location=f"{scratch_dir}/b", **run)
+
+
+def test_a_closed_location_takes_no_more(spark, scratch_dir):
+    run = {"landing": f"{scratch_dir}/landing", "location": f"{scratch_dir}/job"}
+    _land_clicks(spark, [(1, "ada", "/x", 1, 1)], run["landing"])
+    S.url_views_hourly_stream(spark, "", **run)
+    _land_clicks(spark, [(2, "ada", "/x", 2, 2)], run["landing"])
+    assert [r.cnt for r in S.url_views_hourly_stream(spark, "", close_at_end=True, **run).collect()] == [2]
+    with pytest.raises(RuntimeError, match="was closed"):
+        S.url_views_hourly_stream(spark, "", **run)
+
+
+def test_copies_in_two_batches_meet_one_watermark(spark, scratch_dir):
+    first, twin = (1, "ada", "/x", 50_000, 1), (2, "bo", "/y", 90_000, 2)
+    _land_clicks(spark, [first, twin, twin, (3, "bo", "/z", 1_000, 3)], f"{scratch_dir}/landing")
+    out = S.watermark_audit_stream(
+        spark, "", location=f"{scratch_dir}/job", landing=f"{scratch_dir}/landing", max_files_per_trigger=1
+    )
+    assert sorted((r.seq, r.watermark) for r in out.collect() if r.seq > 1) == [(2, 44_999), (2, 44_999), (3, 84_999)]

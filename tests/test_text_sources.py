@@ -14,13 +14,13 @@ def _write(folder, name, text):
 
 def test_text_lines_and_word_count(spark, scratch_dir):
     folder = os.path.join(scratch_dir, "words")
-    _write(folder, "a.txt", "hello stream\r\nhello world\r\nhello java")
+    _write(folder, "a.txt", "rain falls\r\nrain on tin\r\nmore rain")
     _write(folder, "b.txt", "x  y\n\n   \n")
     lines = read_text_lines(spark, folder)
     got = sorted(r.line for r in lines.collect())
-    assert got == sorted(["hello stream", "hello world", "hello java", "x  y", "", "   "])
+    assert got == sorted(["rain falls", "rain on tin", "more rain", "x  y", "", "   "])
     counts = {r.word: r.cnt for r in word_count(lines).collect()}
-    assert counts == {"hello": 3, "stream": 1, "world": 1, "java": 1, "x": 1, "": 2, "y": 1}
+    assert counts == {"rain": 3, "falls": 1, "on": 1, "tin": 1, "more": 1, "x": 1, "": 2, "y": 1}
 
 
 def test_text_lines_stream(spark, scratch_dir):
