@@ -36,6 +36,8 @@ STEPS = 3
 MIN_GROUP = 500
 # Distance, in robust standard deviations, from which a document is an outlier.
 CUTOFF = 7.5
+# Tables with one row per language and source are sent to every task up to this many rows (about 30 MB).
+MAX_BROADCAST_GROUPS = 100_000
 
 # Each statistic on a scale where ordinary documents lie evenly around a centre, with the least
 # standard deviation that counts as ordinary: most texts have no symbols or repetitions at all.
@@ -120,6 +122,11 @@ def _features() -> list[Column]:
     return [F.expr(e).alias(name) for name, (e, _) in FEATURES.items()]
 
 
+def _per_group(table: DataFrame) -> DataFrame:
+    """A materialised table of groups, broadcast if its checked size allows, so that no document moves to join it."""
+    return F.broadcast(table) if table.count() <= MAX_BROADCAST_GROUPS else table
+
+
 def _grouped(stats: DataFrame, lang_col: str, source_col: str) -> DataFrame:
     """The group table: which estimate each language and source uses."""
     counts = stats.groupBy(F.col(lang_col).alias("g_lang"), F.col(source_col).alias("g_source")).agg(
@@ -188,7 +195,7 @@ def fit_outliers(stats: DataFrame, *, lang_col: str = "lang", source_col: str =
     good = stats.where(~rules_failed())
     groups = cut(_grouped(good, lang_col, source_col))
     points = good.select(F.struct(F.col(lang_col).alias("g_lang"), F.col(source_col).alias("g_source")).alias("origin"), *_features())
-    points = points.join(groups, "origin").withColumn("key", F.to_json("grp", {"ignoreNullFields": "false"}))
+    points = points.join(_per_group(groups), "origin").withColumn("key", F.to_json("grp", {"ignoreNullFields": "false"}))
     pairs = [(i, j) for i in range(len(names)) for j in range(i, len(names))]
     moments = [F.avg(f).alias(f) for f in names] + [
         F.avg(F.col(names[i]) * F.col(names[j])).alias(f"m_{i}_{j}") for i, j in pairs
@@ -205,16 +212,16 @@ def fit_outliers(stats: DataFrame, *, lang_col: str = "lang", source_col: str =
     )
     model = cut(_inverted(start))
     for _ in range(STEPS):
-        far = points.join(model, "key").withColumn("d2", _distance())
-        limit = far.groupBy("key").agg(F.percentile_approx("d2", COVERED, 1000).alias("limit"))
-        near = far.join(limit, "key").where(F.col("d2") <= F.col("limit"))
+        far = points.join(_per_group(model), "key").withColumn("d2", _distance())
+        limit = cut(far.groupBy("key").agg(F.percentile_approx("d2", COVERED, 1000).alias("limit")))
+        near = far.join(_per_group(limit), "key").where(F.col("d2") <= F.col("limit"))
         model = cut(_inverted(near.groupBy("grp").agg(*moments)))
     keyed = groups.withColumn("key", F.to_json("grp", {"ignoreNullFields": "false"}))
     return cut(keyed.join(model, "key").select("origin", "centre", "inverse"))
 
 
 def judge(stats: DataFrame, model: DataFrame, *, lang_col: str = "lang", source_col: str = "source") -> DataFrame:
-    """``stats`` with ``base_failed``, ``distance`` and ``kept``.
+    """``stats`` with ``base_failed``, ``distance`` and ``kept``; ``model`` is from :func:`fit_outliers`.
 
     ``distance`` is in robust standard deviations and null where the fixed rules
     fail. A document is kept when it passes the rules and lies within ``CUTOFF``
@@ -224,6 +231,6 @@ def judge(stats: DataFrame, model: DataFrame, *, lang_col: str = "lang", source_
     rows = stats.withColumn("base_failed", rules_failed()).withColumn("origin", origin)
     for name, (expr, _) in FEATURES.items():
         rows = rows.withColumn(name, F.when(~F.col("base_failed"), F.expr(expr)))
-    rows = rows.join(model, "origin", "left").withColumn("distance", F.sqrt(_distance()))
+    rows = rows.join(_per_group(model), "origin", "left").withColumn("distance", F.sqrt(_distance()))
     kept = ~F.col("base_failed") & F.coalesce(F.col("distance") <= F.lit(CUTOFF), F.lit(True))
     return rows.withColumn("kept", kept).drop("origin", "centre", "inverse", *FEATURES)
