@@ -2,7 +2,6 @@
 
 from clickweave.plans.broadcast import broadcast_if_small, small_enough
 from clickweave.plans.scans import (
-    add_order_buckets,
     carry_forward_last,
     keyed_previous,
     keyed_row_number,
@@ -11,7 +10,6 @@ from clickweave.plans.scans import (
 )
 
 __all__ = [
-    "add_order_buckets",
     "broadcast_if_small",
     "carry_forward_last",
     "keyed_previous",

@@ -6,7 +6,7 @@ every row of a key to one task, and a window with no partition sends the whole
 table there. Here the order axis is cut into contiguous ranges ("buckets") of
 roughly ``rows_per_bucket`` rows:
 
-1. each row gets the bucket of its order value (a pure arithmetic expression);
+1. each row gets the bucket of its order value, by a search among the bucket bounds;
 2. the scan runs inside (key, bucket) groups, which are bounded by the bucket size
    no matter how hot a key is;
 3. a per-(key, bucket) summary (a count, a maximum, a last row) is scanned across
@@ -14,7 +14,7 @@ roughly ``rows_per_bucket`` rows:
    joined back as the carry-in of each bucket.
 
 Equal order values always share a bucket, so peers (redelivered copies) stay
-together. The bucket bounds come from one small aggregate over the order column.
+together. The bucket bounds are quantiles of the order column.
 """
 
 from __future__ import annotations
@@ -22,11 +22,14 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET = "_bkt"
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
+# Sampled rows per bucket: its size then varies by about a twentieth.
+SAMPLED_PER_BUCKET = 400
 # Per-range carry tables have one row per range; below this many they are broadcast.
 MAX_BROADCAST_BUCKETS = 1_000_000
 
@@ -39,32 +42,26 @@ def order_buckets(
 ) -> tuple[DataFrame, int]:
     """Add ``_bkt``, a non-decreasing function of ``range_col``; return the frame and the bucket count.
 
-    The span between the 0.5% and 99.5% quantiles is cut into equal-width ranges
-    of about ``rows_per_bucket`` rows, so a few far outliers cannot squeeze the
-    bulk into one bucket; values outside that span fall into two edge buckets.
-    Inputs of at most ``rows_per_bucket`` rows get a single bucket.
+    Buckets hold about ``rows_per_bucket`` rows each, however unevenly the values
+    lie; only a single value with more rows than that makes a larger one. Their
+    bounds are quantiles of a sample, which places the bounds and leaves out no
+    row. Nulls come first. Inputs of at most ``rows_per_bucket`` rows get a
+    single bucket.
     """
     n = df.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    if n <= rows_per_bucket:
+    ranges = max(1, math.ceil(n / rows_per_bucket))
+    bounds = []
+    if ranges > 1:
+        sample = df.select(F.col(range_col).cast("double").alias("at"))
+        sample = sample.sample(min(1.0, SAMPLED_PER_BUCKET / rows_per_bucket), seed=1)
+        shares = [i / ranges for i in range(1, ranges)]
+        bounds = sorted(set(sample.approxQuantile("at", shares, 0.05 / ranges)))
+    if not bounds:
         return df.withColumn(BUCKET, F.lit(0).cast("long")), 1
-    stats = df.agg(F.percentile_approx(range_col, [0.005, 0.995], 10000).alias("q")).first()
-    if stats["q"] is None:
-        return df.withColumn(BUCKET, F.lit(0).cast("long")), 1
-    lo, hi = int(stats["q"][0]), int(stats["q"][1])
-    buckets = max(1, math.ceil(n / rows_per_bucket))
-    width = max(1, math.ceil((hi - lo + 1) / buckets))
-    c = F.col(range_col)
-    bucket = (
-        F.when(c < F.lit(lo), F.lit(0))
-        .when(c > F.lit(hi), F.lit(buckets + 1))
-        .otherwise(F.expr(f"(`{range_col}` - {lo}) div {width}") + F.lit(1))
-    )
-    return df.withColumn(BUCKET, bucket.cast("long")), buckets + 2
-
-
-def add_order_buckets(df: DataFrame, range_col: str, *, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
-    """:func:`order_buckets` without the count."""
-    return order_buckets(df, range_col, rows_per_bucket=rows_per_bucket)[0]
+    # Large integers may lose digits as doubles, but never their order, and equal ones stay equal.
+    placed = df.withColumn("_at", F.coalesce(F.col(range_col).cast("double"), F.lit(-math.inf)))
+    cut_up = Bucketizer(splits=[-math.inf, *bounds, math.inf], inputCol="_at", outputCol=BUCKET).transform(placed)
+    return cut_up.withColumn(BUCKET, F.col(BUCKET).cast("long")).drop("_at"), len(bounds) + 1
 
 
 KEY = "_key"

@@ -3,7 +3,17 @@
 import random
 from collections import Counter
 
-from clickweave.plans.scans import carry_forward_last, keyed_previous, keyed_row_number, prefix_max
+from pyspark.sql import functions as F
+
+from clickweave.operators.changelog import top_n_changelog
+from clickweave.plans.scans import (
+    BUCKET,
+    carry_forward_last,
+    keyed_previous,
+    keyed_row_number,
+    order_buckets,
+    prefix_max,
+)
 
 
 def _rows(seed, n=120):
@@ -67,3 +77,47 @@ def test_carry_forward_last(spark):
             last = v
         want[p] = last
     assert got == want
+
+
+def test_buckets_are_balanced_on_even_bursty_and_far_values(spark):
+    i = F.col("id")
+    even, bursty = i, F.floor(i / 1000) * 10_000_000 + i % 1000
+    far = F.when(i % 100 == 0, i * 1_000_000_000_000).otherwise(i)
+    one_value = F.when(i < 50_000, F.lit(7)).otherwise(i)
+    for values, heavy in ((even, 0), (bursty, 0), (far, 0), (one_value, 50_000)):
+        df = spark.range(100_000).select(values.cast("long").alias("v"))
+        placed, buckets = order_buckets(df, "v", rows_per_bucket=1000)
+        found = placed.groupBy(BUCKET).agg(F.count("v").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
+        sizes = found.orderBy(BUCKET).collect()
+        assert sum(r.n for r in sizes) == 100_000 and len(sizes) <= buckets
+        assert all(a.hi < b.lo for a, b in zip(sizes, sizes[1:]))
+        assert all(r.n <= 2000 or r.n <= heavy + 2000 and r.lo <= 7 <= r.hi for r in sizes)
+
+
+def test_values_without_order_come_first(spark):
+    df = spark.createDataFrame([(None,), (None,), (3,), (1,), (2,)], "v bigint")
+    placed, _ = order_buckets(df, "v", rows_per_bucket=1)
+    assert [r.v for r in placed.orderBy(BUCKET, "v").collect()] == [None, None, 1, 2, 3]
+
+
+def test_ranking_changes_equal_a_full_ranking_after_each_epoch(spark):
+    # One time is far off, as if it were given in microseconds, and one is the greatest BIGINT.
+    rnd = random.Random(5)
+    rows = [(rnd.choice("abcde"), rnd.randint(-50, 400)) for _ in range(300)]
+    rows += [("e", 1_700_000_000_000_000), ("d", (1 << 63) - 1)]
+    for n in (1, 2, 3):
+        want, last, totals = [], [], Counter()
+        for e in sorted({t // 10 for _, t in rows}):
+            totals.update(k for k, t in rows if t // 10 == e)
+            now = sorted(totals.items(), key=lambda x: (-x[1], x[0]))[:n]
+            end = (e + 1) * 10 if (e + 1) * 10 < 1 << 63 else None
+            for i, x in enumerate(now):
+                if i >= len(last):
+                    want.append((end, "+I", i + 1, 1, *x))
+                elif x != last[i]:
+                    want += [(end, "-U", i + 1, 1, *last[i]), (end, "+U", i + 1, 2, *x)]
+            last = now
+        df = spark.createDataFrame(rows, "k string, t bigint")
+        got = top_n_changelog(df, epoch_ms=10, clock="t", key="k", counted=None, n=n)
+        assert Counter(map(tuple, got.collect())) == Counter(want)
+    assert top_n_changelog(df.limit(0), epoch_ms=10, clock="t", key="k", counted=None).count() == 0
