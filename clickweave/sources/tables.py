@@ -2,16 +2,21 @@
 
 A batch read checks the file schema against the declared one and rejects a
 mismatch instead of coercing it. A streaming read passes the declared schema to
-the file source, which fails on incompatible column types.
+the file source, which fails on incompatible column types only; ingest jobs also
+check each landed file with :func:`check_files`.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from clickweave.schemas import TABLES
 
+FOOTERS_AT_ONCE = 16
+
 
 class SchemaMismatch(ValueError):
     """The stored table does not carry the declared columns and types."""
@@ -42,6 +47,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return df.select(*[f.name for f in declared.fields])
 
 
+def check_files(spark: SparkSession, files: list[str], name: str) -> None:
+    """Raise :class:`SchemaMismatch` unless each file itself has the columns and types of table ``name``.
+
+    A stream reads files under the declared schema, which would widen a smaller
+    integer and fill a missing column with nulls. Only the files' footers are read.
+    """
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        for file, schema in zip(files, pool.map(lambda f: spark.read.parquet(f).schema, files)):
+            _check(schema, TABLES[name], file)
+
+
 def read_table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Stream the single landed file ``<data_dir>/<name>.parquet``.
 

@@ -19,6 +19,7 @@ so a retried batch replaces its own earlier attempt and nothing else.
 from __future__ import annotations
 
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ from clickweave.operators.keyed_state import event_history
 from clickweave.operators.ranking import top_n_global
 from clickweave.plans.scans import prefix_max
 from clickweave.sources.csv_clicks import parse_click_lines
-from clickweave.sources.tables import read_table
+from clickweave.sources.tables import check_files, read_table
 from clickweave.sources.text import strip_cr
 from clickweave.streaming import processors as P
 from clickweave.streaming.runner import (
@@ -62,6 +63,23 @@ def _to_parquet(df: DataFrame, loc: StreamLocation, trigger=None, mode: str = "a
     return drain(writer, trigger)
 
 
+def _ingest(rows: DataFrame, table: str, loc: StreamLocation, trigger=None) -> DataFrame:
+    """Append every row of a file stream, after checking the schema of each batch's files.
+
+    A batch with a file that does not match is not written, and the run fails.
+    """
+    schema = rows.schema
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        files = [unquote(r[0]) for r in batch.select("_file").distinct().collect()]
+        check_files(batch.sparkSession, files, table)
+        write_batch(batch.drop("_file"), loc.output, batch_id)
+
+    named = rows.select("*", F.col("_metadata.file_path").alias("_file"))
+    q = drain(named.writeStream.foreachBatch(write).option("checkpointLocation", loc.checkpoint), trigger)
+    return q if trigger else read_parquet_or_empty(rows.sparkSession, loc.output, schema).select(*schema.names)
+
+
 def _per_batch(df: DataFrame, loc: StreamLocation, handler: Callable[[DataFrame, int], None], trigger=None, mode="append"):
     def once(batch: DataFrame, batch_id: int) -> None:
         # Handlers read a batch more than once; unkept, each read would repeat the stateful steps.
@@ -128,16 +146,14 @@ def click_stream_ingest(spark: SparkSession, data_dir: str, *, location=None, la
     """Clicks under the declared schema plus ``et``, every delivered row appended to a table."""
     loc = location_for(spark, "click_stream_ingest", location)
     clicks = _src(spark, data_dir, "click_events", landing, max_files_per_trigger)
-    q = _to_parquet(clicks.withColumn("et", event_time("ts")), loc, trigger)
-    return q if trigger else spark.read.parquet(loc.output)
+    return _ingest(clicks.withColumn("et", event_time("ts")), "click_events", loc, trigger)
 
 
 def measurement_stream_ingest(spark: SparkSession, data_dir: str, *, location=None, landing=None, max_files_per_trigger=None, trigger=None) -> DataFrame:
     """Readings under the declared schema, every delivered row appended unchanged."""
     loc = location_for(spark, "measurement_stream_ingest", location)
     readings = _src(spark, data_dir, "readings", landing, max_files_per_trigger)
-    q = _to_parquet(readings, loc, trigger)
-    return q if trigger else spark.read.parquet(loc.output)
+    return _ingest(readings, "readings", loc, trigger)
 
 
 def text_file_ingest(spark: SparkSession, data_dir: str, *, location=None, landing=None, max_files_per_trigger=None, trigger=None) -> DataFrame:

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from clickweave.session import configure, shared_dir
@@ -75,7 +76,7 @@ def is_missing(error: AnalysisException) -> bool:
     return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
-def read_parquet_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_parquet_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """Read a Parquet table written by a job; an empty frame of ``schema`` before the first write."""
     try:
         return spark.read.parquet(path)

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from clickweave.schemas import TABLES
 from clickweave.sources.tables import SchemaMismatch, read_table
 from clickweave.streaming import jobs as S
 
@@ -32,3 +33,32 @@ def test_stream_ingest_rejects_a_mistyped_file(spark, scratch_dir):
     spark.createDataFrame([(1, "u", "./a", "1000", 1000)], "seq bigint, user string, url string, ts string, arrival_ms bigint").write.parquet(landing)
     with pytest.raises(Exception, match="(?i)type mismatch"):
         S.click_stream_ingest(spark, scratch_dir, landing=landing, location=os.path.join(scratch_dir, "job"))
+
+
+CLICK = "seq bigint, user string, url string, ts bigint, arrival_ms bigint"
+
+
+@pytest.mark.parametrize("changed", [("ts bigint", "ts int"), (", url string", "")])
+def test_a_file_that_does_not_match_stops_click_ingest_and_adds_nothing(spark, scratch_dir, changed):
+    landing, location = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "job")
+    good = spark.createDataFrame([(1, "u", "./a b", 1000, 1000)], CLICK)
+    good.write.parquet(landing)
+    run = lambda: S.click_stream_ingest(spark, scratch_dir, landing=landing, location=location)
+    assert run().count() == 1
+    good.withColumn("seq", good.seq + 1).write.mode("append").parquet(landing)
+    assert sorted(r.seq for r in run().collect()) == [1, 2]
+    row = good.first().asDict()
+    names = [c.split()[0] for c in CLICK.replace(*changed).split(", ")]
+    bad = spark.createDataFrame([tuple(row[c] for c in names)], CLICK.replace(*changed))
+    bad.write.mode("append").parquet(landing)
+    with pytest.raises(Exception, match="SchemaMismatch"):
+        run()
+    assert spark.read.parquet(os.path.join(location, "output")).count() == 2
+
+
+def test_measurement_ingest_rejects_a_missing_column(spark, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    schema = TABLES["readings"]
+    spark.createDataFrame([(None,) * len(schema)], schema).drop(schema.names[-1]).write.parquet(landing)
+    with pytest.raises(Exception, match="SchemaMismatch"):
+        S.measurement_stream_ingest(spark, scratch_dir, landing=landing, location=os.path.join(scratch_dir, "job"))
