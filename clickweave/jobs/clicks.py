@@ -41,9 +41,12 @@ def dedup_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_redeliveries(clicks(spark, data_dir))
 
 
-def user_filter_view(spark: SparkSession, data_dir: str, user: str = "velmaro") -> DataFrame:
-    """``seq, user, url`` of one user's clicks, through a SQL query over a temporary view."""
-    return filter_user_sql(clicks(spark, data_dir), user)
+def user_filter_view(spark: SparkSession, data_dir: str, user: str = "velmaro", *, view: str | None = None) -> DataFrame:
+    """``seq, user, url`` of one user's clicks, through a SQL query over a temporary view.
+
+    With ``view`` the clicks stay open to further SQL under that name.
+    """
+    return filter_user_sql(clicks(spark, data_dir), user, view)
 
 
 def user_click_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ and works identically on a batch table and on a stream of landed lines.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.functions.time import event_time_seconds
@@ -63,6 +63,12 @@ def parse_click_lines(lines: DataFrame, line_col: str = "line", id_col: str = "l
     )
 
 
+def read_click_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The lines of CSV click files, parsed by :func:`parse_click_lines`, with ``file_name`` instead of ``line_id``."""
+    lines = spark.read.text(paths).select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
+    return parse_click_lines(lines, id_col="file_name").withColumnRenamed("line_id", "file_name")
+
+
 def valid_clicks(parsed: DataFrame, *, watermark: str | None = "1 second") -> DataFrame:
     """The valid rows ``line_id, user, url, ts, et``, with a watermark declared on ``et``."""
     out = parsed.where(F.col("reason").isNull()).drop("reason")
