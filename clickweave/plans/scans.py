@@ -42,22 +42,24 @@ def order_buckets(
 ) -> tuple[DataFrame, int]:
     """Add ``_bkt``, a non-decreasing function of ``range_col``; return the frame and the bucket count.
 
-    Buckets hold about ``rows_per_bucket`` rows each, however unevenly the values
-    lie; only a single value with more rows than that makes a larger one. Their
-    bounds are quantiles of a sample, which places the bounds and leaves out no
-    row. Nulls come first. Inputs of at most ``rows_per_bucket`` rows get a
-    single bucket.
+    Buckets are of equal size, however unevenly the values lie: at most about
+    ``rows_per_bucket`` rows each, and at least one bucket per core. Only a single
+    value with more rows than that makes a larger one. Their bounds are quantiles,
+    those of many buckets from a sample, which places the bounds and leaves out no
+    row. Nulls come first.
     """
-    n = df.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    ranges = max(1, math.ceil(n / rows_per_bucket))
-    bounds = []
-    if ranges > 1:
-        sample = df.select(F.col(range_col).cast("double").alias("at"))
-        sample = sample.sample(min(1.0, SAMPLED_PER_BUCKET / rows_per_bucket), seed=1)
+    ranges = max(2, df.sparkSession.sparkContext.defaultParallelism)
+    at = df.select(F.col(range_col).cast("double").alias("at"))
+    shares = [i / ranges for i in range(1, ranges)]
+    n, bounds = at.agg(F.count(F.lit(1)), F.percentile_approx("at", shares, 20 * ranges)).first()
+    if n > ranges * rows_per_bucket:
+        ranges = math.ceil(n / rows_per_bucket)
         shares = [i / ranges for i in range(1, ranges)]
-        bounds = sorted(set(sample.approxQuantile("at", shares, 0.05 / ranges)))
-    if not bounds:
-        return df.withColumn(BUCKET, F.lit(0).cast("long")), 1
+        bounds = at.sample(min(1.0, SAMPLED_PER_BUCKET / rows_per_bucket), seed=1).approxQuantile(
+            "at", shares, 0.05 / ranges
+        )
+    # Without any value to place, one bound is as good as another.
+    bounds = sorted(set(bounds or [0.0]))
     # Large integers may lose digits as doubles, but never their order, and equal ones stay equal.
     placed = df.withColumn("_at", F.coalesce(F.col(range_col).cast("double"), F.lit(-math.inf)))
     cut_up = Bucketizer(splits=[-math.inf, *bounds, math.inf], inputCol="_at", outputCol=BUCKET).transform(placed)
@@ -99,10 +101,7 @@ def keyed_row_number(
     """
     order_cols = list(order_cols or [range_col])
     keys = list(keys)
-    b, buckets = order_buckets(df, range_col, rows_per_bucket=rows_per_bucket)
-    if buckets == 1:
-        w = Window.partitionBy(*keys).orderBy(*order_cols)
-        return b.withColumn(out, F.row_number().over(w).cast("long")).drop(BUCKET)
+    b, _ = order_buckets(df, range_col, rows_per_bucket=rows_per_bucket)
     b = _with_key(b, keys)
     totals = b.groupBy(KEY, BUCKET).agg(F.count(F.lit(1)).alias("_cnt"))
     before = Window.partitionBy(KEY).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
@@ -128,10 +127,6 @@ def prefix_max(
     """
     b, buckets = order_buckets(df, order_col, rows_per_bucket=rows_per_bucket)
     end = 0 if inclusive else -1
-    if buckets == 1:
-        # One range: the whole input fits a single task by construction.
-        w = Window.orderBy(order_col).rangeBetween(Window.unboundedPreceding, end)
-        return b.withColumn(out, F.max(value_col).over(w)).drop(BUCKET)
     per_bucket = b.groupBy(BUCKET).agg(F.max(value_col).alias("_bmax"))
     # One row per bucket: a bounded handful of rows, so a single-partition scan is fine.
     earlier = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
@@ -159,17 +154,13 @@ def keyed_previous(
     keys = list(keys)
     value_cols = list(value_cols)
     packed = F.struct(*[F.col(c) for c in value_cols])
-    b, buckets = order_buckets(df, range_col, rows_per_bucket=rows_per_bucket)
-    b = b.withColumn("_row", packed)
-    if buckets == 1:
-        res = b.withColumn("_prev", F.lag("_row").over(Window.partitionBy(*keys).orderBy(range_col)))
-    else:
-        b = _with_key(b, keys)
-        last = b.groupBy(KEY, BUCKET).agg(F.max_by("_row", range_col).alias("_last"))
-        carry = last.select(KEY, BUCKET, F.lag("_last").over(Window.partitionBy(KEY).orderBy(BUCKET)).alias("_carry"))
-        joined = b.join(carry, [KEY, BUCKET], "inner")
-        local = F.lag("_row").over(Window.partitionBy(KEY, BUCKET).orderBy(range_col))
-        res = joined.withColumn("_prev", F.coalesce(local, F.col("_carry"))).drop("_carry", KEY)
+    b, _ = order_buckets(df, range_col, rows_per_bucket=rows_per_bucket)
+    b = _with_key(b.withColumn("_row", packed), keys)
+    last = b.groupBy(KEY, BUCKET).agg(F.max_by("_row", range_col).alias("_last"))
+    carry = last.select(KEY, BUCKET, F.lag("_last").over(Window.partitionBy(KEY).orderBy(BUCKET)).alias("_carry"))
+    joined = b.join(carry, [KEY, BUCKET], "inner")
+    local = F.lag("_row").over(Window.partitionBy(KEY, BUCKET).orderBy(range_col))
+    res = joined.withColumn("_prev", F.coalesce(local, F.col("_carry"))).drop("_carry", KEY)
     for c in value_cols:
         res = res.withColumn(prefix + c, F.col("_prev")[c])
     return res.drop("_row", "_prev", BUCKET)
@@ -190,9 +181,6 @@ def carry_forward_last(
     """
     b, buckets = order_buckets(df, range_col, rows_per_bucket=rows_per_bucket)
     upto = Window.unboundedPreceding, Window.currentRow
-    if buckets == 1:
-        w = Window.orderBy(*order_cols).rowsBetween(*upto)
-        return b.withColumn(out, F.last(value_col, ignorenulls=True).over(w)).drop(BUCKET)
     ordering = F.struct(*[F.col(c) for c in order_cols])
     per_bucket = b.groupBy(BUCKET).agg(
         F.max_by(value_col, F.when(F.col(value_col).isNotNull(), ordering)).alias("_blast")

@@ -16,6 +16,8 @@ from pyspark.sql import types as T
 from clickweave.schemas import TABLES
 
 FOOTERS_AT_ONCE = 16
+# Size of the files in one micro-batch of a stream. One larger file is a batch of its own.
+BATCH_BYTES = 256 << 20
 
 
 class SchemaMismatch(ValueError):
@@ -80,10 +82,13 @@ def read_folder_stream(
 ) -> DataFrame:
     """Stream a landing folder of Parquet part files holding rows of table ``name``.
 
-    Files are taken in landing order; ``max_files_per_trigger`` bounds the size of
-    a micro-batch, and so the rows one key can bring to a stateful task at once.
+    Files are taken in landing order, up to ``max_files_per_trigger`` files or else
+    ``BATCH_BYTES`` per micro-batch. That bounds the rows that one key can bring to a
+    stateful task at once, also when a long backlog is read.
     """
     reader = spark.readStream.schema(TABLES[name]).option("pathGlobFilter", "*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(BATCH_BYTES))
     return reader.parquet(folder)

@@ -6,7 +6,8 @@ Every job takes ``(spark, data_dir)`` and, optionally:
   one again to resume after a stop (a new folder under the shared folder by default);
 * ``landing`` - a folder of Parquet part files to stream instead of the table's file;
 * ``max_files_per_trigger`` - files per micro-batch, which bounds what one key
-  brings to a stateful task at once.
+  brings to a stateful task at once; by default a micro-batch takes files of up to
+  ``sources.tables.BATCH_BYTES`` in all.
 
 With no trigger a job drains what is available and returns its final table as a
 batch DataFrame. Streams are read in arrival (``seq``) order when files land in
@@ -31,7 +32,7 @@ from clickweave.functions.time import event_time
 from clickweave.operators.joins import active_rule_join, split_sides
 from clickweave.operators.keyed_state import event_history
 from clickweave.operators.ranking import top_n_global
-from clickweave.plans.scans import prefix_max
+from clickweave.plans.scans import keyed_row_number, prefix_max
 from clickweave.sources.csv_clicks import parse_click_lines
 from clickweave.sources.tables import check_files, read_table
 from clickweave.sources.text import strip_cr
@@ -405,27 +406,42 @@ def buffered_sink_stream(
     max_files_per_trigger=None,
     trigger=None,
 ) -> DataFrame:
-    """Clicks delivered in full groups of ``size`` in ``seq`` order; pending rows kept in state.
+    """Clicks delivered in full groups of ``size`` in ``seq`` order; pending rows are saved between batches.
 
-    The whole stream is one shard, as delivery order requires. Each batch's
-    released groups go to ``writer(groups, batch_id)`` when given, and always to a
-    delivery table.
+    Each batch's rows are numbered on from the last batch's by a split scan, so no
+    task holds a whole batch. The count so far and the rows of the unfinished group
+    go into tables of the job, one partition per batch; a restart goes on from
+    them. Each batch's full groups go to ``writer(groups, batch_id)`` when given,
+    and always to a delivery table.
     """
     loc = location_for(spark, "buffered_sink_stream", location)
     clicks = _src(spark, data_dir, "click_events", landing, max_files_per_trigger).select("seq", "user", "url", "ts")
-    sharded = clicks.withColumn("_shard", F.lit(0))
-    out = _tws(sharded, ["_shard"], P.GroupBuffer(size), "grp bigint, pos int, seq bigint, user string, url string, ts bigint")
+    counted, pending = loc.side("counted"), loc.side("pending")
+    row = "n bigint, seq bigint, user string, url string, ts bigint"
 
-    def handle(groups: DataFrame, batch_id: int) -> None:
-        groups.persist()
-        try:
-            if writer is not None:
-                writer(groups, batch_id)
-            write_batch(groups, loc.output, batch_id)
-        finally:
-            groups.unpersist()
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        last = previous_batch(session, counted, batch_id, "rows bigint").first()
+        before = last["rows"] if last else 0
+        total = before + batch.count()
+        fresh = keyed_row_number(batch, [], "seq").withColumn("n", F.col("n") + before)
+        rows = previous_batch(session, pending, batch_id, row).unionByName(fresh)
+        full = total // size * size
+        groups = rows.where(F.col("n") <= full).select(
+            F.expr(f"(n - 1) div {size} + 1").alias("grp"),
+            F.expr(f"cast((n - 1) % {size} + 1 as int)").alias("pos"),
+            "seq",
+            "user",
+            "url",
+            "ts",
+        )
+        write_batch(groups, loc.output, batch_id)
+        if writer is not None:
+            writer(session.read.parquet(f"{loc.output}/batch_id={batch_id}"), batch_id)
+        write_batch(rows.where(F.col("n") > full), pending, batch_id)
+        write_batch(session.range(1).select(F.lit(total).cast("long").alias("rows")), counted, batch_id)
 
-    q = _per_batch(out, loc, handle, trigger)
+    q = _per_batch(clicks, loc, handle, trigger)
     if trigger:
         return q
     return read_parquet_or_empty(

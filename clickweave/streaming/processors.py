@@ -286,45 +286,3 @@ class ArrivalTimers(StatefulProcessor):
 
     def close(self) -> None:
         pass
-
-
-class GroupBuffer(StatefulProcessor):
-    """Per shard: numbers rows in ``seq`` order and releases them in full groups of ``size``.
-
-    Rows of an unfinished group stay in list state across batches and restarts.
-    """
-
-    def __init__(self, size: int):
-        self.size = size
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.pending = handle.getListState("pending", "seq bigint, user string, url string, ts bigint")
-        self.groups = handle.getValueState("groups", "done bigint")
-
-    def handleInputRows(self, key, rows, timerValues):
-        pdf = _batch(rows, ["seq"])
-        if pdf.empty:
-            return
-        held = list(self.pending.get())
-        saved = self.groups.get()
-        done = saved[0] if saved is not None else 0
-        incoming = [(int(s), u, _opt(r), int(t)) for s, u, r, t in zip(pdf["seq"], pdf["user"], pdf["url"], pdf["ts"])]
-        rows_all = held + incoming
-        full = len(rows_all) // self.size
-        released = rows_all[: full * self.size]
-        rest = rows_all[full * self.size :]
-        if rest:
-            self.pending.put(rest)
-        else:
-            self.pending.clear()
-        self.groups.update((done + full,))
-        if not released:
-            return
-        idx = np.arange(len(released))
-        frame = pd.DataFrame(released, columns=["seq", "user", "url", "ts"])
-        frame.insert(0, "pos", (idx % self.size + 1).astype("int32"))
-        frame.insert(0, "grp", (done + idx // self.size + 1).astype("int64"))
-        yield frame
-
-    def close(self) -> None:
-        pass
