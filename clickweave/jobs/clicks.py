@@ -14,7 +14,7 @@ from clickweave.functions.render import click_line
 from clickweave.operators import aggregates, changelog, keyed_state, ranking, timers, watermarks, windows
 from clickweave.operators.relational import drop_redeliveries, filter_user_sql, with_event_time
 from clickweave.plans.lineage import cut
-from clickweave.plans.scans import DEFAULT_ROWS_PER_BUCKET, keyed_row_number
+from clickweave.plans.scans import DEFAULT_ROWS_PER_BUCKET, keyed_previous, keyed_row_number
 from clickweave.sinks.buffered import deliver_groups
 from clickweave.sinks.jdbc import append_jdbc
 from clickweave.sinks.search import index_documents
@@ -23,6 +23,7 @@ from clickweave.sources.tables import read_table
 
 HOUR_MS = 3_600_000
 DAY_MS = 86_400_000
+SESSION_GAP_MS = 1_800_000
 
 
 def clicks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +50,45 @@ def user_filter_view(spark: SparkSession, data_dir: str, user: str = "velmaro",
     return filter_user_sql(clicks(spark, data_dir), user, view)
 
 
+def click_sql_view(
+    spark: SparkSession, data_dir: str, query: str | None = None, *, view: str = "clickTable"
+) -> DataFrame:
+    """The rows of a caller's SQL ``query`` over all clicks, which stay open to SQL under the name ``view``.
+
+    The default query counts each user's clicks with a url.
+    """
+    clicks(spark, data_dir).createOrReplaceTempView(view)
+    return spark.sql(query or f"SELECT `user`, count(url) AS cnt FROM `{view}` GROUP BY `user`")
+
+
+def user_sessions(spark: SparkSession, data_dir: str, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Each user's visits: a click more than ``gap_ms`` after the one before it begins a new one.
+
+    Returns ``user, session_start, session_end, clicks, pages, entry_url, exit_url``;
+    redelivered copies count once.
+    """
+    return aggregates.sessions(dedup_clicks(spark, data_dir), gap_ms)
+
+
+def next_page_suggestions(
+    spark: SparkSession, data_dir: str, n: int = 5, gap_ms: int = SESSION_GAP_MS, *, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+) -> DataFrame:
+    """``url, row_num, next_url, cnt, share``: the ``n`` pages most often opened straight after each page.
+
+    A step leads from a click to the next one of the same visit; reloads and clicks
+    without a url make none. ``share`` is the part of all steps that leave ``url``.
+    """
+    c = dedup_clicks(spark, data_dir).select("seq", "user", "url", "ts")
+    pairs = keyed_previous(c, ["user"], "ts", ["url", "ts"], order_cols=["ts", "seq"], rows_per_bucket=rows_per_bucket)
+    steps = pairs.where((F.col("ts") - F.col("prev_ts") <= gap_ms) & (F.col("url") != F.col("prev_url")))
+    counts = steps.groupBy(F.col("prev_url").alias("url"), F.col("url").alias("next_url")).agg(F.count(F.lit(1)).alias("cnt"))
+    leaving = counts.groupBy("url").agg(F.sum("cnt").alias("steps"))
+    ranked = ranking.top_n(counts, n, tie="next_url", partition=["url"]).join(leaving, "url")
+    return ranked.select(
+        "url", F.col("row_num").cast("int").alias("row_num"), "next_url", "cnt", (F.col("cnt") / F.col("steps")).alias("share")
+    )
+
+
 def user_click_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """``user, cnt``: each user's clicks that have a url (0 when all urls are null)."""
     return aggregates.user_click_count(clicks(spark, data_dir))
@@ -176,11 +216,11 @@ def _open_sliding_counts(
 ) -> DataFrame:
     """Per (sliding window, url) counts of rows whose window was still open when they arrived.
 
-    The input is the clicks that have a url; the watermark is replayed over them.
+    Clicks without a url are not counted, but move the watermark like any other.
     """
-    c = clicks(spark, data_dir).where(F.col("url").isNotNull())
+    c = clicks(spark, data_dir).select("seq", "url", "ts")
     with_wm = watermarks.with_met_watermark(c, delay_ms, out="_wm", rows_per_bucket=rows_per_bucket)
-    rows = with_wm.select(
+    rows = with_wm.where(F.col("url").isNotNull()).select(
         "url", "_wm", F.explode(windows.sliding_starts(F.col("ts"), size_ms, slide_ms)).alias("window_start")
     )
     end = F.col("window_start") + F.lit(size_ms)

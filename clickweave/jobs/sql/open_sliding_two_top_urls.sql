@@ -1,6 +1,6 @@
 WITH w AS (
   SELECT *, max(ts) OVER (ORDER BY seq RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 1 AS wm
-  FROM click_events WHERE url IS NOT NULL
+  FROM click_events
 ),
 k AS (
   SELECT url, CAST(floor(ts / 5000.0) AS BIGINT) * 5000 - i * 5000 AS window_start, wm

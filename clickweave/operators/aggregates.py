@@ -24,6 +24,29 @@ def user_url_counts(clicks: DataFrame) -> DataFrame:
     )
 
 
+def sessions(clicks: DataFrame, gap_ms: int) -> DataFrame:
+    """One row per visit: its user, first and last ``ts``, clicks, distinct pages, first and last url.
+
+    A click exactly ``gap_ms`` after the one before it stays in the visit. Clicks
+    with equal times are ordered by ``seq``.
+    """
+    # Half a millisecond more than the gap: the window's end lies between two possible times.
+    window = F.session_window(F.timestamp_millis("ts"), f"{gap_ms * 1000 + 500} microseconds")
+    order = F.struct("ts", "seq")
+    return (
+        clicks.groupBy("user", window.alias("visit"))
+        .agg(
+            F.min("ts").alias("session_start"),
+            F.max("ts").alias("session_end"),
+            F.count(F.lit(1)).alias("clicks"),
+            F.size(F.collect_set("url")).cast("long").alias("pages"),
+            F.min_by("url", order).alias("entry_url"),
+            F.max_by("url", order).alias("exit_url"),
+        )
+        .drop("visit")
+    )
+
+
 def url_unique_visitors(clicks: DataFrame, size_ms: int = HOUR_MS) -> DataFrame:
     """``url, uv, pv, window_start, window_end`` per tumbling event-time window.
 

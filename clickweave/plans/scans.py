@@ -143,23 +143,27 @@ def keyed_previous(
     keys: Sequence[str],
     range_col: str,
     value_cols: Sequence[str],
+    order_cols: Sequence[str] | None = None,
     *,
     prefix: str = "prev_",
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
-    """Attach the key's directly preceding row (in ``range_col`` order) as ``prefix + col`` columns.
+    """Attach the key's directly preceding row as ``prefix + col`` columns.
 
-    Null for the key's first row. Tied order values must belong to identical rows.
+    Rows are in order of ``order_cols`` (default: ``range_col``), along which
+    ``range_col`` must be non-decreasing. Null for the key's first row. Tied order
+    values must belong to identical rows.
     """
+    order_cols = list(order_cols or [range_col])
     keys = list(keys)
     value_cols = list(value_cols)
     packed = F.struct(*[F.col(c) for c in value_cols])
     b, _ = order_buckets(df, range_col, rows_per_bucket=rows_per_bucket)
     b = _with_key(b.withColumn("_row", packed), keys)
-    last = b.groupBy(KEY, BUCKET).agg(F.max_by("_row", range_col).alias("_last"))
+    last = b.groupBy(KEY, BUCKET).agg(F.max_by("_row", F.struct(*order_cols)).alias("_last"))
     carry = last.select(KEY, BUCKET, F.lag("_last").over(Window.partitionBy(KEY).orderBy(BUCKET)).alias("_carry"))
     joined = b.join(carry, [KEY, BUCKET], "inner")
-    local = F.lag("_row").over(Window.partitionBy(KEY, BUCKET).orderBy(range_col))
+    local = F.lag("_row").over(Window.partitionBy(KEY, BUCKET).orderBy(*order_cols))
     res = joined.withColumn("_prev", F.coalesce(local, F.col("_carry"))).drop("_carry", KEY)
     for c in value_cols:
         res = res.withColumn(prefix + c, F.col("_prev")[c])

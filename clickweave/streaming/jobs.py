@@ -29,8 +29,9 @@ from pyspark.sql.utils import AnalysisException
 
 from clickweave.functions.render import click_line
 from clickweave.functions.time import event_time
+from clickweave.operators.aggregates import user_url_counts
 from clickweave.operators.joins import active_rule_join, split_sides
-from clickweave.operators.keyed_state import event_history
+from clickweave.operators.keyed_state import event_history, first_url_latest_ts
 from clickweave.operators.ranking import top_n_global
 from clickweave.plans.scans import keyed_row_number, prefix_max
 from clickweave.sources.csv_clicks import parse_click_lines
@@ -94,6 +95,12 @@ def _per_batch(df: DataFrame, loc: StreamLocation, handler: Callable[[DataFrame,
     return drain(writer, trigger)
 
 
+def _upserts(df: DataFrame, loc: StreamLocation, trigger=None):
+    """Write the rows that each batch changed to the output table, one partition per batch."""
+    writer = df.writeStream.foreachBatch(lambda b, i: write_batch(b, loc.output, i))
+    return drain(writer.option("checkpointLocation", loc.checkpoint).outputMode("update"), trigger)
+
+
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     """Replace partition ``batch_id`` of ``table`` with ``df`` (idempotent under retries)."""
     df.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
@@ -457,12 +464,32 @@ def user_click_count_stream(spark: SparkSession, data_dir: str, *, location=None
     loc = location_for(spark, "user_click_count_stream", location)
     clicks = _src(spark, data_dir, "click_events", landing, max_files_per_trigger)
     counts = clicks.groupBy("user").agg(F.count("url").alias("cnt"))
-    q = _per_batch(counts, loc, lambda b, i: write_batch(b, loc.output, i), trigger, mode="update")
+    q = _upserts(counts, loc, trigger)
     if trigger:
         return q
     return latest_per_key(spark.read.parquet(loc.output), ["user"], ["cnt"])
 
 
+def user_url_counts_stream(spark: SparkSession, data_dir: str, *, location=None, landing=None, max_files_per_trigger=None, trigger=None) -> DataFrame:
+    """``user, url, cnt`` kept current: changed counts of each batch are upserted into a result table."""
+    loc = location_for(spark, "user_url_counts_stream", location)
+    counts = user_url_counts(_src(spark, data_dir, "click_events", landing, max_files_per_trigger))
+    q = _upserts(counts, loc, trigger)
+    if trigger:
+        return q
+    return latest_per_key(spark.read.parquet(loc.output), ["user", "url"], ["cnt"])
+
+
+def first_url_latest_ts_stream(spark: SparkSession, data_dir: str, *, location=None, landing=None, max_files_per_trigger=None, trigger=None) -> DataFrame:
+    """``user, first_url, last_ts`` kept current: changed users of each batch are upserted into a result table."""
+    loc = location_for(spark, "first_url_latest_ts_stream", location)
+    ends = first_url_latest_ts(_src(spark, data_dir, "click_events", landing, max_files_per_trigger))
+    q = _upserts(ends, loc, trigger)
+    if trigger:
+        return q
+    return latest_per_key(spark.read.parquet(loc.output), ["user"], ["first_url", "last_ts"])
+
+
 def _ranking_handler(spark: SparkSession, loc: StreamLocation, n: int):
     ranks, changes = loc.side("ranking"), loc.side("changes")
 

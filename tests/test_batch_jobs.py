@@ -12,6 +12,10 @@ from tests.compare import diff, duck_rows, spark_rows
 CASES = [
     (J.dedup_clicks, "distinct_clicks", False),
     (J.user_filter_view, "clicks_of_user", False),
+    (J.click_sql_view, "url_clicks_per_user", False),
+    (J.user_sessions, "user_visits", False),
+    (J.next_page_suggestions, "five_next_urls", True),
+    (X.process_window_ordered, "arrival_window_urls", False),
     (J.user_click_count, "url_clicks_per_user", False),
     (J.user_click_count_changelog, "url_count_changes", True),
     (J.top_users, "two_top_url_users", False),

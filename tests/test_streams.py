@@ -40,6 +40,13 @@ def test_running_count_restart(spark, sf0001, scratch_dir):
     _same(out, J.running_event_count(spark, sf0001))
 
 
+def test_result_tables_stay_current_after_restart(spark, sf0001, scratch_dir):
+    out = _run_twice(spark, sf0001, "click_events", S.user_url_counts_stream, os.path.join(scratch_dir, "counts"))
+    _same(out, J.user_url_counts(spark, sf0001))
+    out = _run_twice(spark, sf0001, "click_events", S.first_url_latest_ts_stream, os.path.join(scratch_dir, "ends"))
+    _same(out, J.first_url_latest_ts(spark, sf0001))
+
+
 def test_previous_event_restart(spark, sf0001, scratch_dir):
     out = _run_twice(spark, sf0001, "click_events", S.previous_event_stream, scratch_dir)
     _same(out, J.previous_event(spark, sf0001))
