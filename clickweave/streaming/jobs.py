@@ -362,20 +362,11 @@ def event_history_stream(
     return latest_per_key(spark.read.parquet(loc.output), ["user"], ["history"])
 
 
-def _none_dropped(query: StreamingQuery) -> StreamingQuery:
-    """Raise if a finished batch of ``query`` left out rows because they came too late."""
-    dropped = sum(s.numRowsDroppedByWatermark for p in query.recentProgress for s in p.stateOperators)
-    if dropped:
-        raise RuntimeError(f"{dropped} rows came later than allowed_disorder and were dropped; allow more disorder")
-    return query
-
-
 def keyed_timers_stream(
     spark: SparkSession,
     data_dir: str,
     delay_ms: int = 10_000,
     *,
-    allowed_disorder: str = "1 minute",
     close_at_end: bool | None = None,
     location=None,
     landing=None,
@@ -384,21 +375,23 @@ def keyed_timers_stream(
 ) -> DataFrame:
     """``user, kind, at_ms``: arrivals and timers due ``delay_ms`` later; pending timers kept in state.
 
-    The stored arrival time is the clock: a watermark on it (trailing by
-    ``allowed_disorder``) fires the timers, so replays give the same output as the
-    live run. ``close_at_end`` ticks the clock past every pending timer at the end; by
-    default it does so unless a ``location`` is given. A row that arrives later than
-    ``allowed_disorder`` fails the run, as its timers could no longer be set.
+    The clock is the largest stored arrival time read so far, and fires the timers
+    that it has passed. ``close_at_end`` ticks it past every pending timer at the end;
+    by default it does so unless a ``location`` is given. Each click also yields a row
+    that only moves the clock. The click itself carries no event time, so it is never
+    too late: one behind the clock still gets its timer, which fires as the clock next moves.
     """
     loc = location_for(spark, "keyed_timers_stream", location)
     clicks = _src(spark, data_dir, "click_events", landing, max_files_per_trigger).select("seq", "user", "arrival_ms")
     ticks = _ticks(spark, loc).select(
         F.lit(None).cast("long").alias("seq"), F.lit(None).cast("string").alias("user"), F.col("ts").alias("arrival_ms")
     )
-    clocked = clicks.unionByName(ticks).withColumn("_clock", event_time("arrival_ms")).withWatermark("_clock", allowed_disorder)
-    rows = _after_clock(clocked, F.col("seq").isNotNull(), "_clock")
+    both, tick = F.array(F.lit(True), F.lit(False)), F.array(F.lit(True))
+    twice = clicks.unionByName(ticks).withColumn("_moves", F.explode(F.when(F.col("seq").isNull(), tick).otherwise(both)))
+    clocked = twice.withColumn("_clock", F.when(F.col("_moves"), event_time("arrival_ms"))).withWatermark("_clock", "0 seconds")
+    rows = clocked.where(F.col("_clock").isNull())
     out = _tws(rows, ["user"], P.ArrivalTimers(delay_ms), "user string, kind string, at_ms bigint", "EventTime")
-    q = _closing_run(spark, loc, lambda: _none_dropped(_to_parquet(out, loc, trigger)), trigger, close_at_end, location)
+    q = _closing_run(spark, loc, lambda: _to_parquet(out, loc, trigger), trigger, close_at_end, location)
     return q if trigger else read_parquet_or_empty(spark, loc.output, "user string, kind string, at_ms bigint")
 
 

@@ -239,8 +239,8 @@ class ArrivalTimers(StatefulProcessor):
     the earliest pending due time is registered as a timer: when it fires, every
     pending due time the clock has passed is emitted and the next one is
     registered, so a user costs one callback per batch rather than one per timer.
-    The last armed due time is kept so that a copy arriving in a later batch does
-    not re-arm a timer that already fired.
+    All armed due times are kept so that a copy arriving in a later batch does not
+    re-arm a timer that already fired; they are read only for a click behind the last.
     """
 
     def __init__(self, delay_ms: int, clock: str = "arrival_ms"):
@@ -251,6 +251,7 @@ class ArrivalTimers(StatefulProcessor):
         self.handle = handle
         self.armed = handle.getValueState("armed", "due bigint")
         self.pending = handle.getListState("pending", "due bigint")
+        self.seen = handle.getListState("seen", "due bigint")
 
     def handleInputRows(self, key, rows, timerValues):
         pdf = _batch(rows, ["seq"])
@@ -258,17 +259,18 @@ class ArrivalTimers(StatefulProcessor):
             return
         saved = self.armed.get()
         last = saved[0] if saved is not None else None
-        fresh = []
-        for due in sorted(set((pdf[self.clock] + self.delay_ms).astype("int64").tolist())):
-            if last is None or due > last:
-                fresh.append(int(due))
-                last = due
+        fresh = sorted(set((pdf[self.clock] + self.delay_ms).astype("int64").tolist()) - {last})
+        if last is not None and fresh and fresh[0] < last:
+            armed = {d[0] for d in self.seen.get()}
+            fresh = [due for due in fresh if due not in armed]
         if fresh:
+            self.seen.appendList([(d,) for d in fresh])
             waiting = [d[0] for d in self.pending.get()]
             if not waiting or fresh[0] < min(waiting):
-                self.handle.registerTimer(fresh[0])
+                # A timer set behind the clock would never be looked at: the next move of the clock fires it.
+                self.handle.registerTimer(max(fresh[0], timerValues.getCurrentWatermarkInMs() + 1))
             self.pending.appendList([(d,) for d in fresh])
-            self.armed.update((int(last),))
+            self.armed.update((max(fresh[-1], last) if last is not None else fresh[-1],))
         yield pd.DataFrame({"user": key[0], "kind": "arrival", "at_ms": pdf[self.clock].astype("int64")})
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):

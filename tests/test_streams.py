@@ -83,6 +83,20 @@ def test_timers_survive_restart(spark, sf0001, scratch_dir):
     _same(out, J.keyed_timers(spark, sf0001))
 
 
+def test_clicks_behind_the_clock_keep_their_timers(spark, sf0001, scratch_dir):
+    # Made-up clicks: the last file holds one far behind the clock and a copy whose timer has fired.
+    schema = "seq bigint, user string, url string, ts bigint, arrival_ms bigint"
+    landing, arrivals = os.path.join(scratch_dir, "landing"), [[1_000], [500_000], [900_000], [2_000, 1_000]]
+    for i, times in enumerate(arrivals):
+        land(spark.createDataFrame([(10 * i + k, "u", None, t, t) for k, t in enumerate(times)], schema), landing, 1)
+    out = S.keyed_timers_stream(
+        spark, sf0001, landing=landing, location=os.path.join(scratch_dir, "job"), close_at_end=True, max_files_per_trigger=1
+    )
+    want = [("arrival", t) for times in arrivals for t in times]
+    want += [("timer", t + 10_000) for t in (1_000, 2_000, 500_000, 900_000)]
+    assert sorted((r.kind, r.at_ms) for r in out.collect()) == sorted(want)
+
+
 def test_history_restart_with_cap(spark, sf0001, scratch_dir):
     out = _run_twice(spark, sf0001, "click_events", S.event_history_stream, scratch_dir, cap=3)
     _same(out, J.event_history(spark, sf0001, cap=3))
