@@ -1,9 +1,9 @@
 """Removal of lines and paragraphs that occur in more than one place of a corpus.
 
-Every line with enough words is normalised and hashed; of equal hashes anywhere
-in the corpus, the occurrence that ranks first (least document id, then
-position) stays, and the others are cut out of their texts. What is left of a
-text keeps the offsets that it had in the original.
+Every line with a word, and every paragraph between blank lines, is normalised
+and hashed; of equal hashes anywhere in the corpus, the occurrence that ranks
+first (least document id, then position) stays, and the others are cut out of
+their texts. What is left of a text keeps the offsets that it had in the original.
 """
 
 from __future__ import annotations
@@ -17,33 +17,51 @@ from pyspark.sql import functions as F
 
 from clickweave.llm.rows import document_key
 from clickweave.llm.words import row_slices
+from clickweave.plans.lineage import cut
 
-# Shorter lines recur by chance and in ordinary use.
-MIN_WORDS = 20
+SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 
 
-def line_units(text: str, min_words: int = MIN_WORDS) -> Iterator[tuple[int, int, bytes]]:
-    """Start, end and digest of each line with enough words; the end includes the line break.
+def _digest(words: list[str]) -> bytes:
+    return hashlib.blake2b(" ".join(words).encode(), digest_size=16).digest()
 
-    Case and white space make no difference to the digest.
+
+def line_units(text: str) -> Iterator[tuple[int, int, bytes]]:
+    """Start, end and digest of each line with a word and of each paragraph of several lines.
+
+    The end includes the line break. Case and white space make no difference to
+    the digest, so a paragraph equals the same words in other lines.
     """
-    at = 0
-    for line in text.split("\n"):
+    at = first = last = 0
+    paragraph: list[list[str]] = []
+    for line in [*text.split("\n"), ""]:
         end = min(at + len(line) + 1, len(text))
         words = line.lower().split()
-        if len(words) >= min_words:
-            yield at, end, hashlib.blake2b(" ".join(words).encode(), digest_size=16).digest()
+        if words:
+            yield at, end, _digest(words)
+            first, last = at if not paragraph else first, end
+            paragraph.append(words)
+        else:
+            if len(paragraph) > 1:
+                yield first, last, _digest([w for part in paragraph for w in part])
+            paragraph = []
         at = end
 
 
-def _units(docs: DataFrame, min_words: int) -> DataFrame:
+def _text_units(text: str) -> Iterator[tuple[int, int, bytes | None]]:
+    """The units of a text in order of their starts; those that it had before have no digest."""
+    seen = set()
+    for start, end, digest in sorted(line_units(text)):
+        yield start, end, None if digest in seen else digest
+        seen.add(digest)
+
+
+def _units(docs: DataFrame) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
             for part in row_slices(batch.column(1)):
-                found = [
-                    (at + i, *unit) for i, t in enumerate(part.to_pylist()) for unit in line_units(t or "", min_words)
-                ]
+                found = [(at + i, *unit) for i, t in enumerate(part.to_pylist()) for unit in _text_units(t or "")]
                 row, start, end, digest = map(list, zip(*found)) if found else ([], [], [], [])
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -60,41 +78,54 @@ def _units(docs: DataFrame, min_words: int) -> DataFrame:
     return docs.select("key", "text").mapInArrow(find, f"key {key}, start long, end long, digest binary")
 
 
-def without_repeats(
-    docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS
-) -> DataFrame:
+def _merged(spans: list[dict[str, int]]) -> list[tuple[int, int]]:
+    """Sorted spans with those that overlap made one; spans that only touch stay apart."""
+    out: list[tuple[int, int]] = []
+    for s in spans:
+        if out and s["start"] < out[-1][1]:
+            out[-1] = (out[-1][0], max(out[-1][1], s["end"]))
+        else:
+            out.append((s["start"], s["end"]))
+    return out
+
+
+def without_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, text, kept, n_removed``: the text without repeats, one row per input row.
 
     ``kept`` lists the start and end that each remaining stretch has in the
-    original, in code points. Documents without an id rank last, among each other
-    by a hash of their texts. Repeated rows count as one document and come out
-    alike. A null text stays null and an empty one empty, with nothing removed.
+    original, in code points. ``n_removed`` counts the stretches cut out, a line
+    within a removed paragraph not apart. Documents without an id rank last, among
+    each other by a hash of their texts. Repeated rows count as one document and
+    come out alike. A null text stays null and an empty one empty, with nothing
+    removed.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     texts = texts.withColumn("key", document_key("doc_id", "text"))
-    units = _units(texts, min_words)
+    units = cut(_units(texts))
     rank = F.struct(F.col("key.id").isNull().alias("none"), F.col("key.id"), F.col("key.text"), F.col("start"))
-    groups = units.groupBy("digest").agg(F.min(rank).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    later = units.join(groups, "digest").where(rank > F.col("first")).select("key", F.struct("start", "end").alias("s"))
-    removed = later.groupBy("key").agg(F.array_sort(F.collect_set("s")).alias("spans"))
+    hashed = units.where(F.col("digest").isNotNull())
+    # Each task first adds up its own units, so a line that is everywhere makes one row per task here.
+    groups = hashed.groupBy("digest").agg(F.min(rank).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    later = hashed.join(groups.drop("n"), "digest").where(rank > F.col("first")).select("key", "start", "end")
+    later = later.unionByName(units.where(F.col("digest").isNull()).select("key", "start", "end"))
+    removed = later.groupBy("key").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
 
     def keep(column: pa.Array, spans: pa.Array) -> pa.Array:
-        out, kept = [], []
-        for text, cuts in zip(column.to_pylist(), spans.to_pylist()):
+        out, kept, count = [], [], []
+        for text, found in zip(column.to_pylist(), spans.to_pylist()):
+            cuts = _merged(found or [])
+            count.append(len(cuts))
             if text is None:
                 out.append(None)
                 kept.append([])
                 continue
-            bounds = [0, *(x for s in cuts or [] for x in (s["start"], s["end"])), len(text)]
+            bounds = [0, *(x for s in cuts for x in s), len(text)]
             left = [(a, b) for a, b in zip(bounds[::2], bounds[1::2]) if a < b]
             out.append("".join(text[a:b] for a, b in left))
             kept.append([{"start": a, "end": b} for a, b in left])
-        kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-        return pa.StructArray.from_arrays([pa.array(out, pa.string()), pa.array(kept, kind)], ["text", "kept"])
+        columns = [pa.array(out, pa.string()), pa.array(kept, pa.list_(SPAN)), pa.array(count, pa.int64())]
+        return pa.StructArray.from_arrays(columns, ["text", "kept", "n_removed"])
 
-    cleaned = F.arrow_udf(keep, "text string, kept array<struct<start: long, end: long>>")
+    cleaned = F.arrow_udf(keep, "text string, kept array<struct<start: long, end: long>>, n_removed long")
     joined = texts.join(removed, "key", "left")
-    n = F.when(F.col("spans").isNull(), 0).otherwise(F.size("spans")).cast("long")
-    return joined.select("doc_id", cleaned("text", "spans").alias("c"), n.alias("n_removed")).select(
-        "doc_id", "c.text", "c.kept", "n_removed"
-    )
+    return joined.select("doc_id", cleaned("text", "spans").alias("c")).select("doc_id", "c.*")

@@ -1,15 +1,15 @@
-from clickweave.llm.repeated_lines import MIN_WORDS, without_repeats
+from clickweave.llm.repeated_lines import without_repeats
 from tests.llm.data import ODD_TEXTS, documents, odd_documents, prose
 
 
 def plain(texts):
-    """Walk the texts in order, keeping a line only when it is new or short."""
+    """Walk the texts in order, keeping a line only when it is new or blank."""
     seen, out = set(), []
     for text in texts:
         left = []
         for line in text.splitlines(keepends=True):
             key = " ".join(line.lower().split())
-            if len(key.split()) >= MIN_WORDS:
+            if key:
                 if key in seen:
                     continue
                 seen.add(key)
@@ -29,11 +29,24 @@ def test_results_equal_a_walk_through_all_texts(spark):
     ]
     rows = {r.doc_id: r for r in without_repeats(documents(spark, texts)).collect()}
     assert [rows[i].text for i in range(5)] == plain(texts)
-    assert [rows[i].n_removed for i in range(5)] == [0, 1, 2, 1, 1]
+    assert [rows[i].n_removed for i in range(5)] == [1, 1, 2, 1, 1]
     for i, text in enumerate(texts):
         assert "".join(text[s.start : s.end] for s in rows[i].kept) == rows[i].text
 
 
+def test_short_lines_and_rewrapped_paragraphs_are_repeats(spark):
+    passage = prose(5, 12).split()
+    wrapped = lambda n: "\n".join(" ".join(passage[i : i + n]) for i in range(0, 12, n))
+    texts = [
+        f"Read more\n\n{wrapped(4)}\n\nfirst end",
+        f"second start\nread  MORE\n\n{wrapped(3)}\n\nsecond end",
+        f"{wrapped(12)}\nthird end",
+    ]
+    rows = {r.doc_id: r for r in without_repeats(documents(spark, texts)).collect()}
+    assert [rows[i].text for i in range(3)] == [texts[0], "second start\n\n\nsecond end", "third end"]
+    assert [rows[i].n_removed for i in range(3)] == [0, 2, 1]
+
+
 def test_odd_rows_and_an_empty_table(spark):
     rows = without_repeats(odd_documents(spark)).collect()
     key = lambda t: (t is None, t or "")
