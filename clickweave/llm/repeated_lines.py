@@ -1,9 +1,11 @@
-"""Removal of lines and paragraphs that occur in more than one place of a corpus.
+"""Removal of lines, paragraphs and long passages that occur in more than one place of a corpus.
 
 Every line with a word, and every paragraph between blank lines, is normalised
 and hashed; of equal hashes anywhere in the corpus, the occurrence that ranks
 first (least document id, then position) stays, and the others are cut out of
-their texts. What is left of a text keeps the offsets that it had in the original.
+their texts. So are passages of many words that begin or end within a line (see
+:mod:`clickweave.llm.repeated_passages`). What is left of a text keeps the offsets
+that it had in the original.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickweave.llm.repeated_passages import passages
 from clickweave.llm.rows import document_key
 from clickweave.llm.words import row_slices
 from clickweave.plans.lineage import cut
@@ -94,14 +97,14 @@ def without_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
 
     ``kept`` lists the start and end that each remaining stretch has in the
     original, in code points. ``n_removed`` counts the stretches cut out, a line
-    within a removed paragraph not apart. Documents without an id rank last, among
+    within a removed paragraph not apart. White space around a passage stays. Documents without an id rank last, among
     each other by a hash of their texts. Repeated rows count as one document and
     come out alike. A null text stays null and an empty one empty, with nothing
     removed.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     texts = texts.withColumn("key", document_key("doc_id", "text"))
-    units = cut(_units(texts))
+    units = cut(_units(texts).unionByName(passages(texts)))
     rank = F.struct(F.col("key.id").isNull().alias("none"), F.col("key.id"), F.col("key.text"), F.col("start"))
     hashed = units.where(F.col("digest").isNotNull())
     # Each task first adds up its own units, so a line that is everywhere makes one row per task here.

@@ -1,3 +1,5 @@
+import random
+
 from clickweave.llm.repeated_lines import without_repeats
 from tests.llm.data import ODD_TEXTS, documents, odd_documents, prose
 
@@ -47,6 +49,39 @@ def test_short_lines_and_rewrapped_paragraphs_are_repeats(spark):
     assert [rows[i].n_removed for i in range(3)] == [0, 2, 1]
 
 
+def test_passages_within_lines_are_repeats(spark):
+    passage, short = prose(20, 50), prose(21, 49)
+    texts = [
+        f"{prose(22, 40)} {passage} {short} {prose(23, 70)}",
+        f"é\U0001f600 before {passage.upper()} after",
+        "start\n" + passage.replace(" ", "\n", 20) + " end",
+        f"one {short} two",
+        f"three {prose(24, 20)} {prose(25, 60)} four {prose(25, 60)} five",
+    ]
+    rows = {r.doc_id: r for r in without_repeats(documents(spark, texts)).collect()}
+    left = [texts[0], "é\U0001f600 before  after", "start\n end", texts[3], f"three {prose(24, 20)} {prose(25, 60)} four  five"]
+    assert [rows[i].text for i in range(5)] == left
+
+
+def test_passages_equal_those_of_all_windows(spark):
+    rng = random.Random(3)
+    parts = [prose(100 + i, rng.randint(20, 90)) for i in range(25)]
+    texts = [" ".join(rng.choices(parts, k=rng.randint(1, 8))) for _ in range(60)] + ["a " * 300, "b a " * 90]
+    seen, want = set(), []
+    for text in texts:
+        words = text.split()
+        gone = set()
+        for i in range(len(words) - 49):
+            window = tuple(words[i : i + 50])
+            if window in seen:
+                gone.update(range(i, i + 50))
+            seen.add(window)
+        whole = text in texts[: len(want)]
+        want.append([] if whole else [w for i, w in enumerate(words) if i not in gone])
+    rows = {r.doc_id: r for r in without_repeats(documents(spark, texts)).collect()}
+    assert [rows[i].text.split() for i in range(len(texts))] == want
+
+
 def test_odd_rows_and_an_empty_table(spark):
     rows = without_repeats(odd_documents(spark)).collect()
     key = lambda t: (t is None, t or "")
