@@ -1,7 +1,8 @@
 """Licence texts recognised by the digest of their canonical form.
 
 Two copies of a licence differ in case, punctuation, line breaks, spelling and in
-whose copyright they state. The canonical form has none of these, so a hash join
+whose copyright they state; some have a title or a note on how to apply them, and
+others not. The canonical form has none of these, so a hash join
 with the digests of known texts finds every copy that is otherwise complete.
 Both whole documents and their single lines are looked up, as a licence is often
 named in a line of its own. All of it is built from DataFrame functions.
@@ -10,6 +11,7 @@ named in a line of its own. All of it is built from DataFrame functions.
 from __future__ import annotations
 
 from functools import reduce
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,18 +66,33 @@ NOTICES = [
 ]
 
 
+# Full texts in files named by the licence; what follows a ~ tells variants apart.
+TEXTS = Path(__file__).parent / "license_texts"
+
+
+def full_texts() -> list[tuple[str, str]]:
+    """Identifier and text of each licence in ``TEXTS``, once with its heading and once without."""
+    out = []
+    for path in sorted(TEXTS.glob("*.txt")):
+        name, text = path.stem.split("~")[0], path.read_text(encoding="utf-8").strip()
+        out.append((name, text))
+        if not text.startswith("Redistribution"):
+            out.append((name, text.split("\n\n", 1)[1]))
+    return out
+
+
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """``license, text`` of the texts in ``NOTICES``; any table with these columns can take its place."""
-    return spark.createDataFrame(NOTICES, "license string, text string")
+    """``license, text`` of the texts in ``NOTICES`` and ``TEXTS``; any table with these columns can take its place."""
+    return spark.createDataFrame(NOTICES + full_texts(), "license string, text string")
 
 
 def canonical_lines(text: Column) -> Column:
     """``text`` in canonical form, its line breaks kept; null counts as empty.
 
-    Lines that state a copyright are emptied, and words are parted by single blanks.
+    Lines that state a copyright, or the address of its holder, are emptied, and words are parted by single blanks.
     """
     lower = F.lower(F.coalesce(text, F.lit("")))
-    plain = F.regexp_replace(lower, r"(?m)^[^\p{L}\p{N}\n]*(?:copyright\b(?=[^\n]*\d)|\(c\)|©)[^\n]*$", "")
+    plain = F.regexp_replace(lower, r"(?m)^[^\p{L}\p{N}\n]*(?:copyright\b(?=[^\n]*\d)|\(c\)|©|all rights reserved|\d+ (?:franklin st|temple pl))[^\n]*$", "")
     plain = F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", " ")
     swap = lambda done, pair: F.regexp_replace(done, rf"(?<![^ \n]){pair[0]}(?![^ \n])", pair[1])
     likely = plain.rlike("licen[cs]e|gpl|commercial")
@@ -86,21 +103,39 @@ def _digest(text: Column) -> Column:
     return F.unhex(F.md5(F.trim(F.regexp_replace(text, r"\s+", " "))))
 
 
+def _whole_digest(plain: Column) -> Column:
+    """Digest of a whole canonical text, without the note on how to apply it and the names that it is filled in with."""
+    text = F.trim(F.regexp_replace(plain, r"\s+", " "))
+    terms = F.regexp_replace(text, r" end of terms and conditions(?: (?:appendix )?how to apply .{0,4000})?$", "")
+    names = F.regexp_replace(text, r"neither the names? of .{1,100}? nor the names of (?:its|any) ", "neither name nor ")
+    names = F.regexp_replace(names, "copyright owner", "copyright holder")
+    text = F.when(text.contains(" end of terms and conditions"), terms).when(text.contains("redistributions"), names).otherwise(text)
+    return F.unhex(F.md5(text))
+
+
+def _untitled(plain: Column) -> Column:
+    """A canonical text without its first line if that is a short one about a licence, else null."""
+    title = r"^\s*[^\n]{0,100}\n"
+    return F.when(F.regexp_extract(plain, title, 0).rlike(r"\blicense\b|\bcopying\b"), F.regexp_replace(plain, title, ""))
+
+
 def found_licenses(
     docs: DataFrame, known: DataFrame, *, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """``key, license, in_lines`` for each document with a known licence text.
 
-    ``license`` is set when the whole text is that licence, and ``in_lines`` lists,
+    ``license`` is set when the whole text is that licence, with or without a title, and ``in_lines`` lists,
     in alphabetical order, those that make up a line. ``key`` is the document's
     :func:`clickweave.llm.rows.document_key`; repeated rows have one result. Empty
     texts never match.
     """
-    digests = known.select("license", _digest(canonical_lines(F.col("text"))).alias("digest"))
+    plain = canonical_lines(F.col("text"))
+    digests = known.select("license", F.explode(F.array(_digest(plain), _whole_digest(plain))).alias("digest"))
     digests = digests.where(F.col("digest") != F.unhex(F.md5(F.lit("")))).groupBy("digest").agg(F.min("license").alias("license"))
     texts = docs.select(document_key(id_col, text_col).alias("key"), canonical_lines(F.col(text_col)).alias("plain"))
     lines = F.transform(F.split("plain", "\n"), lambda x: F.struct(F.lit(False).alias("whole"), _digest(x).alias("digest")))
-    whole = F.array(F.struct(F.lit(True).alias("whole"), _digest(F.col("plain")).alias("digest")))
+    forms = F.array(_whole_digest(F.col("plain")), _whole_digest(_untitled(F.col("plain"))))
+    whole = F.transform(F.array_compact(forms), lambda x: F.struct(F.lit(True).alias("whole"), x.alias("digest")))
     units = texts.select("key", F.explode(F.concat(whole, lines)).alias("u")).select("key", "u.*")
     found = units.join(digests, "digest")
     return found.groupBy("key").agg(
