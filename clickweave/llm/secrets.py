@@ -77,19 +77,19 @@ def _positions(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def _linked(parts: DataFrame) -> DataFrame:
     """The weak parts that have a complementary part in their scope: a secret and something else.
 
-    Places are cut into bins as long as a scope, so that a part is only compared
-    with those that start in the bin of its end or in the next one.
+    Parts that overlap are in one scope, as a password within an address. Places
+    are cut into bins as long as a scope; a part is in every bin that it covers,
+    and is compared with those in the same bins and the ones beside them.
     """
     place = lambda c: F.floor(F.col(c) / SCOPE)
-    first = parts.select("key", place("end").alias("bin"), *[F.col(c).alias(f"a_{c}") for c in ("kind", "start", "end")])
-    second = parts.select(
+    secret = F.col("kind").isin(*SECRETS)
+    side = lambda name, rows, beside: rows.select(
         "key",
-        F.explode(F.array(place("start"), place("start") - 1)).alias("bin"),
-        *[F.col(c).alias(f"b_{c}") for c in ("kind", "start", "end")],
+        F.explode(F.sequence(place("start") - beside, place("end") + beside)).alias("bin"),
+        *[F.col(c).alias(f"{name}_{c}") for c in ("kind", "start", "end")],
     )
-    gap = F.col("b_start") - F.col("a_end")
-    unlike = F.col("a_kind").isin(*SECRETS) != F.col("b_kind").isin(*SECRETS)
-    pairs = first.join(second, ["key", "bin"]).where(gap.between(0, SCOPE) & unlike)
+    gap = F.greatest("a_start", "b_start") - F.least("a_end", "b_end")
+    pairs = side("a", parts.where(secret), 1).join(side("b", parts.where(~secret), 0), ["key", "bin"]).where(gap <= SCOPE)
     ends = F.array(*[F.struct(*[F.col(f"{s}_{c}").alias(c) for c in ("kind", "start", "end")]) for s in "ab"])
     return pairs.select("key", F.explode(ends).alias("s")).select("key", "s.*").where(~F.col("kind").isin(*BASE)).distinct()
 
