@@ -14,10 +14,13 @@ from clickweave.llm import (
     hidden_markov,
     language_id,
     licenses,
+    manifest,
+    middle_fill,
     near_duplicates,
     quality,
     repeated_lines,
     secrets,
+    subword_quality,
     warc,
 )
 from clickweave.llm.rows import document_key, text_key
@@ -27,6 +30,8 @@ from clickweave.session import shared_dir
 from clickweave.sources.tables import table_path
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
+# Documents with at least this probability of a good label count as good.
+GOOD = 0.7
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -159,3 +164,58 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = f"{shared_dir(spark)}/warc-{uuid.uuid4().hex}"
     index = warc.write_index(warc.write_archives(pages, folder), folder)
     return warc.read_records(warc.look_up(pages, folder, index), folder).drop("payload")
+
+
+def middle_fill_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, and the digest of the text rebuilt from it."""
+    docs = _read(spark, data_dir, "documents")
+    made = docs.select(
+        "doc_id", middle_fill.rearranged(F.col("text"), middle_fill.hashed_numbers(F.col("doc_id"))).alias("m")
+    )
+    return made.select(
+        "doc_id",
+        "m.n",
+        "m.form",
+        F.length("m.prefix").cast("long").alias("prefix_chars"),
+        F.length("m.middle").cast("long").alias("middle_chars"),
+        F.sha2("m.output", 256).alias("output_sha256"),
+        F.sha2(middle_fill.restored(F.col("m.output"), F.col("m.form")), 256).alias("restored_sha256"),
+    )
+
+
+def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The manifest's digests for every document, and whether a copy with some changed rows passes.
+
+    The copy differs in ``n_chars`` of about one document in seven; their proofs must fail.
+    """
+    docs = _read(spark, data_dir, "documents")
+    changed = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, F.lit(False))
+    fields = lambda n_chars: [F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text")]
+    leaf = manifest.leaf_digest(fields(F.col("n_chars")))
+    leaves = docs.select(
+        F.col("lang").alias("tree"),
+        F.col("doc_id").alias("id"),
+        leaf.alias("digest"),
+        F.when(changed, manifest.leaf_digest(fields(F.col("n_chars") + 1))).alias("changed"),
+    )
+    folded = manifest.folded(F.coalesce("changed", "digest"), F.col("path"))
+    return manifest.proofs(leaves).select(
+        F.col("id").alias("doc_id"),
+        F.col("digest").alias("leaf"),
+        "subroot",
+        "root",
+        F.sha2(manifest.siblings(F.col("path")), 256).alias("proof_sha256"),
+        folded.alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is of good quality, learned from the labels of three quarters of them."""
+    docs, labels = _read(spark, data_dir, "documents"), _read(spark, data_dir, "labels")
+    known = labels.where(F.col("quality").isNotNull()).select("doc_id", F.col("quality").alias("label"))
+    training = docs.where(~_remainder_is_two(4)).select("doc_id", "text").join(known, "doc_id")
+    model = subword_quality.fit(training)
+    scored = docs.select(
+        "doc_id", _remainder_is_two(4).alias("held_out"), subword_quality.probability(F.col("text"), model).alias("score")
+    )
+    return scored.withColumn("predicted", (F.col("score") >= GOOD).cast("int"))
