@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from decimal import Decimal
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,36 +59,22 @@ def java_double(x: float | None) -> str:
     digits = "".join(str(d) for d in digits_tuple.digits).rstrip("0") or "0"
     # Position of the decimal exponent of the first significant digit.
     exp10 = len("".join(str(d) for d in digits_tuple.digits)) + digits_tuple.exponent - 1
-    digits = digits.lstrip("0") or "0"
-    ax = abs(x)
-    if 1e-3 <= ax < 1e7:
-        if exp10 >= 0:
-            whole = digits[: exp10 + 1].ljust(exp10 + 1, "0")
-            frac = digits[exp10 + 1 :] or "0"
-        else:
-            whole = "0"
-            frac = "0" * (-exp10 - 1) + digits
-        return f"{sign}{whole}.{frac}"
     mantissa = digits[0] + "." + (digits[1:] or "0")
     return f"{sign}{mantissa}E{exp10}"
 
 
-@F.pandas_udf(T.StringType())
-def double_text(values: pd.Series) -> pd.Series:
-    """Vectorised :func:`java_double` over a DOUBLE column; null stays null."""
-    return values.map(lambda v: None if v is None or pd.isna(v) else java_double(float(v)))
+# Arrow columns tell null from not-a-number, which pandas columns do not.
+@F.arrow_udf(T.StringType())
+def double_text(values: pa.Array) -> pa.Array:
+    """:func:`java_double` over a DOUBLE column; null stays null."""
+    return pa.array([None if v is None else java_double(v) for v in values.to_pylist()], pa.string())
 
 
-@F.pandas_udf(T.StringType())
-def double_list_text(values: pd.Series) -> pd.Series:
+@F.arrow_udf(T.StringType())
+def double_list_text(values: pa.Array) -> pa.Array:
     """``[a, b, c]`` for an ARRAY<DOUBLE>; null elements print as ``null``; a null list stays null."""
-
-    def one(arr):
-        if arr is None:
-            return None
-        return "[" + ", ".join("null" if v is None or pd.isna(v) else java_double(float(v)) for v in arr) + "]"
-
-    return values.map(one)
+    texts = [None if v is None else "[" + ", ".join(map(java_double, v)) + "]" for v in values.to_pylist()]
+    return pa.array(texts, pa.string())
 
 
 def reading_line(key_id: Column, ts: Column, num: Column, value_list: Column) -> Column:

@@ -60,17 +60,17 @@ def check_files(spark: SparkSession, files: list[str], name: str) -> None:
             _check(schema, TABLES[name], file)
 
 
-def read_table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Stream the single landed file ``<data_dir>/<name>.parquet``.
+def read_table_stream(
+    spark: SparkSession, data_dir: str, name: str, *, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Stream table ``name`` of a data folder, be it one file or a folder of part files.
 
-    The file source needs a folder, so the folder is streamed with a filter that
-    keeps only this table's file.
+    A table that does not exist is an error. See :func:`read_folder_stream` for how files are taken.
     """
-    return (
-        spark.readStream.schema(TABLES[name])
-        .option("pathGlobFilter", f"{name}.parquet")
-        .parquet(data_dir)
-    )
+    path = table_path(data_dir, name)
+    _check(spark.read.parquet(path).schema, TABLES[name], name)
+    # The file source takes a single file only by a pattern, which also matches a folder.
+    return read_folder_stream(spark, f"{path[:-1]}[{path[-1]}]", name, max_files_per_trigger=max_files_per_trigger)
 
 
 def read_folder_stream(

@@ -14,9 +14,9 @@ def strip_cr(line: Column) -> Column:
 def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read text files, one row per line: ``file_name`` and ``line``.
 
-    The line keeps everything but one trailing carriage return.
+    Only a line feed ends a line, which keeps everything but one trailing carriage return.
     """
-    df = spark.read.text(paths)
+    df = spark.read.text(paths, lineSep="\n")
     return df.select(
         F.col("_metadata.file_path").alias("file_name"),
         strip_cr(F.col("value")).alias("line"),
@@ -25,7 +25,7 @@ def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 def read_text_lines_stream(spark: SparkSession, folder: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream text files landing in ``folder``, one row per line, with no event time."""
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format("text").option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     df = reader.load(folder)

@@ -22,16 +22,19 @@ from __future__ import annotations
 from collections.abc import Callable
 from urllib.parse import unquote
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from clickweave.functions.render import click_line
-from clickweave.functions.time import event_time
+from clickweave.functions.time import event_time, window_start
+from clickweave.jobs.extensions import MEAN, Visits
 from clickweave.operators.aggregates import user_url_counts
 from clickweave.operators.joins import active_rule_join, split_sides
 from clickweave.operators.keyed_state import event_history, first_url_latest_ts
 from clickweave.operators.ranking import top_n_global
+from clickweave.operators.udfs import KeyedProcessor, over_windows, partial_accumulators
 from clickweave.plans.scans import keyed_row_number, prefix_max
 from clickweave.sources.csv_clicks import parse_click_lines
 from clickweave.sources.tables import check_files, read_table
@@ -719,40 +722,45 @@ def top_urls_sliding_stream(
 # Watermark audit --------------------------------------------------------------------------
 
 
+def _with_maximum_met(batch: DataFrame, batch_id: int, maxima: str) -> DataFrame:
+    """Add ``_met``, the largest ``ts`` that arrived before each row, in this batch or earlier.
+
+    What the next batch needs is saved in ``maxima``: the largest ``ts`` so far, and
+    what the last row met, for copies of that row. The result is persisted.
+    """
+    saved = "max_ts bigint, last_seq bigint, last_prior bigint"
+    carry, last_seq, last_prior = previous_batch(batch.sparkSession, maxima, batch_id, saved).first() or (None,) * 3
+    prior = F.greatest(F.col("_prior"), F.lit(carry).cast("long")) if carry is not None else F.col("_prior")
+    copy = F.col("seq").eqNullSafe(F.lit(last_seq).cast("long"))
+    met = F.when(copy, F.lit(last_prior).cast("long")).otherwise(prior)
+    scanned = prefix_max(batch, "seq", "ts", out="_prior", inclusive=False).withColumn("_met", met).drop("_prior").persist()
+    top, seq, met = scanned.agg(F.max("ts"), F.max("seq"), F.max(F.struct("seq", "_met"))["_met"]).first()
+    best = max((v for v in (carry, top) if v is not None), default=None)
+    last = (last_seq, last_prior) if seq is None else (seq, met)
+    write_batch(batch.sparkSession.createDataFrame([(best, *last)], saved), maxima, batch_id)
+    return scanned
+
+
 def watermark_audit_stream(spark: SparkSession, data_dir: str, delay_ms: int = 5_000, *, location=None, landing=None, max_files_per_trigger=None, trigger=None) -> DataFrame:
     """Per click: the watermark met, the lag and lateness, advancing row by row across batches.
 
     The largest ``ts`` seen so far is saved per batch in ``<location>/maxima``; a
     batch starts from the previous batch's value and scans its own rows in
-    ``seq`` order with the split prefix scan. What the last row met is saved too,
-    for copies of that row in the next batch.
+    ``seq`` order with the split prefix scan.
     """
     loc = location_for(spark, "watermark_audit_stream", location)
     clicks = _src(spark, data_dir, "click_events", landing, max_files_per_trigger)
-    maxima = loc.side("maxima")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        saved = "max_ts bigint, last_seq bigint, last_prior bigint"
-        carry, last_seq, last_prior = previous_batch(spark, maxima, batch_id, saved).first() or (None, None, None)
-        rows = batch.select("seq", "user", "url", "ts")
-        scanned = prefix_max(rows, "seq", "ts", out="_prior", inclusive=False)
-        prior = F.greatest(F.col("_prior"), F.lit(carry).cast("long")) if carry is not None else F.col("_prior")
-        copy = F.col("seq").eqNullSafe(F.lit(last_seq).cast("long"))
-        scanned = scanned.withColumn("_met", F.when(copy, F.lit(last_prior).cast("long")).otherwise(prior)).persist()
-        wm = F.col("_met") - F.lit(delay_ms + 1)
-        out = scanned.select(
-            "seq", "user", "url", "ts", wm.alias("watermark"),
-        ).select(
-            "seq", "user", "url", "ts", "watermark",
+        scanned = _with_maximum_met(batch.select("seq", "user", "url", "ts"), batch_id, loc.side("maxima"))
+        watermark = F.col("_met") - F.lit(delay_ms + 1)
+        out = scanned.select("seq", "user", "url", "ts", watermark.alias("watermark")).select(
+            "*",
             (F.col("watermark") - F.col("ts")).alias("lag_ms"),
             F.coalesce(F.col("ts") <= F.col("watermark"), F.lit(False)).alias("late"),
         )
         write_batch(out, loc.output, batch_id)
-        top, seq, met = scanned.agg(F.max("ts"), F.max("seq"), F.max(F.struct("seq", "_met"))["_met"]).first()
         scanned.unpersist()
-        best = max((v for v in (carry, top) if v is not None), default=None)
-        last = (last_seq, last_prior) if seq is None else (seq, met)
-        write_batch(spark.createDataFrame([(best, *last)], saved), maxima, batch_id)
 
     q = _per_batch(clicks, loc, handle, trigger)
     if trigger:
@@ -762,6 +770,182 @@ def watermark_audit_stream(spark: SparkSession, data_dir: str, delay_ms: int = 5
     ).drop("batch_id")
 
 
+# Callers' functions -----------------------------------------------------------------------
+
+
+def _clocked(rows: DataFrame, ticks: DataFrame, clock: str) -> DataFrame:
+    """Rows for a stateful step whose timers follow the largest ``clock`` read so far.
+
+    Each row has a twin that only moves the clock. The row itself has no event time,
+    so it is never too late.
+    """
+    ticked = rows.withColumn("_tick", F.lit(False)).unionByName(
+        ticks.select(F.lit(True).alias("_tick"), F.col("ts").alias(clock)), allowMissingColumns=True
+    )
+    twins = F.when(F.col("_tick"), F.array(F.lit(True))).otherwise(F.array(F.lit(True), F.lit(False)))
+    moving = ticked.withColumn("_moves", F.explode(twins))
+    timed = moving.withColumn("_clock", F.when(F.col("_moves"), event_time(clock))).withWatermark("_clock", "0 seconds")
+    return timed.where(F.col("_clock").isNull())
+
+
+def keyed_process_stream(
+    spark: SparkSession,
+    data_dir: str,
+    processor: KeyedProcessor | None = None,
+    schema: str = Visits.SCHEMA,
+    *,
+    close_at_end: bool | None = None,
+    location=None,
+    landing=None,
+    max_files_per_trigger=None,
+    trigger=None,
+) -> DataFrame:
+    """The rows that a caller's ``processor`` emits for each user's clicks and timers, under ``schema``.
+
+    Without one, a row per visit: ``user, first_ms, last_ms, clicks``. The clock of the
+    timers is the largest stored arrival time read so far; it stands still between
+    runs. ``close_at_end`` ends the input, which fires all timers that are left; by
+    default it does so unless a ``location`` is given.
+    """
+    loc = location_for(spark, "keyed_process_stream", location)
+    clicks = _src(spark, data_dir, "click_events", landing, max_files_per_trigger)
+    rows = _clocked(clicks, _ticks(spark, loc), "arrival_ms")
+    step = P.CallerProcess(processor or Visits(), ["user"], clicks.columns, "seq", "arrival_ms", END_OF_INPUT_MS, schema_names(spark, schema))
+    out = rows.groupBy("user").transformWithState(step, schema, "Append", "EventTime")
+    q = _closing_run(spark, loc, lambda: _to_parquet(out, loc, trigger), trigger, close_at_end, location)
+    return q if trigger else read_parquet_or_empty(spark, loc.output, schema)
+
+
+def schema_names(spark: SparkSession, schema: str) -> list[str]:
+    return spark.createDataFrame([], schema).columns
+
+
+def keyed_reduce_stream(rows: DataFrame, loc: StreamLocation, keys: list[str], order: str, fn: Callable, schema: str, trigger=None):
+    """Keep each key's rows folded in ``order`` by ``fn(acc, row) -> acc``, in the result table of ``loc``.
+
+    ``schema`` names the key columns and the folded ones, which ``fn`` gets as tuples.
+    """
+    names = schema_names(rows.sparkSession, schema)
+    step = P.CallerFold(fn, keys, names[len(keys) :], order, names)
+    return _upserts(rows.groupBy(*keys).transformWithState(step, schema, "Update", "None"), loc, trigger)
+
+
+def keyed_aggregate_stream(
+    rows: DataFrame,
+    loc: StreamLocation,
+    keys: list[str],
+    value_cols: list[str],
+    *,
+    create: Callable,
+    add: Callable,
+    merge: Callable,
+    result: Callable,
+    schema: str,
+    trigger=None,
+):
+    """Keep a caller's aggregate of each key current in the result table of ``loc``.
+
+    Each task first adds its rows of a batch to accumulators of its own, so a busy key
+    brings one of them per task to the key's saved one, and not its rows.
+    """
+    partial = partial_accumulators(rows, keys, value_cols, create=create, add=add)
+    step = P.CallerMerge(merge, result, schema_names(rows.sparkSession, schema))
+    return _upserts(partial.groupBy(*keys).transformWithState(step, schema, "Update", "None"), loc, trigger)
+
+
+def _first_name_known_sum(acc: tuple, row: tuple) -> tuple:
+    known = [v for v in (acc[1], row[1]) if v is not None]
+    return acc[0], sum(known) if known else None
+
+
+def custom_aggregate_stream(spark: SparkSession, data_dir: str, *, location=None, landing=None, max_files_per_trigger=None, trigger=None) -> DataFrame:
+    """``class_id, first_name, score_sum, mean_score`` per class, kept current by two callers' functions.
+
+    The first name and the sum come from a fold, the mean from an aggregate; each has
+    a stream and a result table of its own. With a ``trigger``, returns both queries.
+    """
+    loc = location_for(spark, "custom_aggregate_stream", location)
+    scores = lambda: _src(spark, data_dir, "class_scores", landing, max_files_per_trigger).withColumn(
+        "score", F.col("score").cast("long")
+    )
+    folds, means = StreamLocation(loc.side("fold")), StreamLocation(loc.side("aggregate"))
+    folded, averaged = "class_id string, name string, score bigint", "class_id string, mean_score double, scored bigint"
+    one = keyed_reduce_stream(scores(), folds, ["class_id"], "seq", _first_name_known_sum, folded, trigger)
+    two = keyed_aggregate_stream(
+        scores(), means, ["class_id"], ["score"], **MEAN, schema=averaged, trigger=trigger
+    )
+    if trigger:
+        return one, two
+    sums = latest_per_key(read_parquet_or_empty(spark, folds.output, f"{folded}, batch_id int"), ["class_id"], ["name", "score"])
+    mean = latest_per_key(read_parquet_or_empty(spark, means.output, f"{averaged}, batch_id int"), ["class_id"], ["mean_score"])
+    return sums.join(mean, "class_id").select(
+        "class_id", F.col("name").alias("first_name"), F.col("score").alias("score_sum"), "mean_score"
+    )
+
+
+def _users_of_window(key: tuple, start: int, end: int, rows: pd.DataFrame) -> pd.DataFrame:
+    return pd.DataFrame({"url": [key[0]], "window_start": [start], "window_end": [end], "users": [list(rows["user"])]})
+
+
+def process_window_stream(
+    spark: SparkSession,
+    data_dir: str,
+    fn: Callable[[tuple, int, int, pd.DataFrame], pd.DataFrame] = _users_of_window,
+    schema: str = "url string, window_start bigint, window_end bigint, users array<string>",
+    *,
+    size_ms: int = 10_000,
+    delay_ms: int = 0,
+    close_at_end: bool | None = None,
+    location=None,
+    landing=None,
+    max_files_per_trigger=None,
+    trigger=None,
+) -> DataFrame:
+    """What a caller's ``fn(key, start, end, rows)`` makes of each url's clicks in a window, once it has closed.
+
+    Rows come in the order of arrival. The watermark advances row by row, so which
+    rows are late does not depend on the batches. The rows of open windows are saved
+    after each batch, and a restart goes on from them. ``close_at_end`` closes
+    the windows that are left; by default it does so unless a ``location`` is given.
+    Without an ``fn``, lists the users of each window.
+    """
+    loc = location_for(spark, "process_window_stream", location)
+    clicks = _src(spark, data_dir, "click_events", landing, max_files_per_trigger)
+    pending, closed = loc.side("pending"), loc.side("closed")
+    row = "_wstart bigint, seq bigint, user string, url string, ts bigint, arrival_ms bigint"
+    if not read_parquet_or_empty(spark, closed, "batch bigint").isEmpty():
+        raise RuntimeError(f"the input of {loc.root} was closed; run with close_at_end=False while more can come")
+
+    def emit(rows: DataFrame, batch_id: int) -> None:
+        ordered = F.sort_array(F.collect_list(F.struct("seq", "user", "url", "ts", "arrival_ms")))
+        gathered = rows.groupBy("url", "_wstart").agg(ordered.alias("_rows"))
+        write_batch(over_windows(gathered, ["url"], size_ms, fn, schema), loc.output, batch_id)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        scanned = _with_maximum_met(batch, batch_id, loc.side("maxima"))
+        placed = scanned.withColumn("_wstart", window_start("ts", size_ms))
+        # The watermark is 1 ms more than the delay behind; a window's last moment is 1 ms before its end.
+        open_at = lambda latest: latest.isNull() | (F.col("_wstart") + size_ms + delay_ms > latest)
+        kept = placed.where(F.col("url").isNotNull() & open_at(F.col("_met"))).drop("_met")
+        session = batch.sparkSession
+        waiting = previous_batch(session, pending, batch_id, row).unionByName(kept)
+        latest = session.read.parquet(f"{loc.side('maxima')}/batch_id={batch_id}").first()["max_ts"]
+        still_open = open_at(F.lit(latest).cast("long"))
+        emit(waiting.where(~still_open), batch_id)
+        write_batch(waiting.where(still_open), pending, batch_id)
+        scanned.unpersist()
+
+    q = _per_batch(clicks, loc, handle, trigger)
+    if trigger:
+        return q
+    if close_at_end or (close_at_end is None and location is None):
+        last = read_parquet_or_empty(spark, loc.side("maxima"), "batch_id int").agg(F.max("batch_id")).first()[0]
+        if last is not None:
+            emit(previous_batch(spark, pending, last + 1, row), last + 1)
+            write_batch(spark.createDataFrame([(last,)], "batch bigint"), closed, 0)
+    return read_parquet_or_empty(spark, loc.output, f"{schema}, batch_id int").drop("batch_id")
+
+
 # Joins and patterns --------------------------------------------------------------------------
 
 

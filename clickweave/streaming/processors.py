@@ -10,12 +10,16 @@ history of a key, bounds what a task holds.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import pickle
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import Row
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
+from clickweave.operators.udfs import KeyedProcessor, Timers, fire_timers
+
 
 def _batch(rows: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
     frames = [f for f in rows if len(f)]
@@ -288,3 +292,109 @@ class ArrivalTimers(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+# Callers' functions, run row by row through ``transformWithState``: values arrive as plain Python objects.
+
+
+class CallerProcess(StatefulProcessor):
+    """Runs a caller's :class:`KeyedProcessor` over each key's rows, with its state and timers saved.
+
+    Only a key's earliest timer is registered with Spark. A timer fires before the first
+    row that is later than it, or once the clock has passed it.
+    """
+
+    def __init__(
+        self, processor: KeyedProcessor, keys: list[str], columns: list[str], order: str, clock: str, end_ms: int, names: list[str]
+    ):
+        self.processor, self.keys, self.columns = processor, keys, columns
+        self.order, self.clock, self.end_ms = order, clock, end_ms
+        self.row = Row(*names)
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.saved = handle.getValueState("saved", "data binary")
+
+    def _load(self) -> tuple[dict, Timers, int | None]:
+        saved = self.saved.get()
+        state, pending, alarm = ({}, [], None) if saved is None else pickle.loads(bytes(saved[0]))
+        return state, Timers(pending), alarm
+
+    def _save(self, state: dict, timers: Timers, alarm: int | None, now: int) -> None:
+        first = timers.first()
+        # One past the timer, as it fires after its time; and past the clock, or Spark would not look at it.
+        wanted = None if first is None else max(first + 1, now + 1)
+        if alarm != wanted:
+            if alarm is not None:
+                self.handle.deleteTimer(alarm)
+            if wanted is not None:
+                self.handle.registerTimer(wanted)
+        if state or wanted is not None:
+            self.saved.update((pickle.dumps((state, timers.pending(), wanted)),))
+        else:
+            self.saved.clear()
+
+    def handleInputRows(self, key, rows, timerValues):
+        state, timers, alarm = self._load()
+        key, now = tuple(key), timerValues.getCurrentWatermarkInMs()
+        for row in sorted(rows, key=lambda r: r[self.order]):
+            out = fire_timers(self.processor, key, state, timers, max(now, row[self.clock]))
+            out.extend(self.processor.process(key, {c: row[c] for c in self.columns}, state, timers))
+            yield from (self.row(*values) for values in out)
+        self._save(state, timers, alarm, now)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
+        state, timers, _ = self._load()
+        now = timerValues.getCurrentWatermarkInMs()
+        out = fire_timers(self.processor, tuple(key), state, timers, None if now >= self.end_ms else now)
+        yield from (self.row(*values) for values in out)
+        self._save(state, timers, None, now)
+
+    def close(self) -> None:
+        pass
+
+
+class CallerFold(StatefulProcessor):
+    """Folds each key's rows in order with a caller's binary function; the result is the saved state."""
+
+    def __init__(self, fn: Callable[[tuple, tuple], tuple], keys: list[str], value_cols: list[str], order: str, names: list[str]):
+        self.fn, self.keys, self.value_cols, self.order = fn, keys, value_cols, order
+        self.row = Row(*names)
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.saved = handle.getValueState("saved", "data binary")
+
+    def handleInputRows(self, key, rows, timerValues):
+        saved = self.saved.get()
+        acc = None if saved is None else pickle.loads(bytes(saved[0]))
+        for row in sorted(rows, key=lambda r: r[self.order]):
+            values = tuple(row[c] for c in self.value_cols)
+            acc = values if acc is None else tuple(self.fn(acc, values))
+        self.saved.update((pickle.dumps(acc),))
+        yield self.row(*key, *acc)
+
+    def close(self) -> None:
+        pass
+
+
+class CallerMerge(StatefulProcessor):
+    """Merges a batch's accumulators into the key's saved one and renders the caller's result."""
+
+    def __init__(self, merge: Callable, result: Callable, names: list[str]):
+        self.merge, self.result = merge, result
+        self.row = Row(*names)
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.saved = handle.getValueState("saved", "data binary")
+
+    def handleInputRows(self, key, rows, timerValues):
+        saved = self.saved.get()
+        acc = None if saved is None else pickle.loads(bytes(saved[0]))
+        for row in rows:
+            part = pickle.loads(bytes(row["_acc"]))
+            acc = part if acc is None else self.merge(acc, part)
+        self.saved.update((pickle.dumps(acc),))
+        yield self.row(*key, *self.result(acc))
+
+    def close(self) -> None:
+        pass

@@ -52,11 +52,11 @@ def source_stream(
     landing: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """The stream of table rows: a landing folder of part files, or the table's file in ``data_dir``."""
+    """The stream of table rows: a landing folder of part files, or the table's files in ``data_dir``."""
     configure(spark)
     if landing:
         return read_folder_stream(spark, landing, table, max_files_per_trigger=max_files_per_trigger)
-    return read_table_stream(spark, data_dir, table)
+    return read_table_stream(spark, data_dir, table, max_files_per_trigger=max_files_per_trigger)
 
 
 def drain(writer: DataStreamWriter, trigger: dict | None = None) -> StreamingQuery:

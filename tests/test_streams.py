@@ -265,8 +265,9 @@ def test_files_out_of_order_lose_no_row(spark, scratch_dir):
     run = {"landing": landing, "max_files_per_trigger": 1}
     out = S.user_clicks_processing_time_stream(spark, "", location=f"{scratch_dir}/a", **run)
     assert sorted((r.window_start, r.cnt) for r in out.collect()) == [(0, 1), (5 * hour, 1), (9 * hour, 1)]
-    with pytest.raises(RuntimeError, match="came later"):
-        S.keyed_timers_stream(spark, "", location=f"{scratch_dir}/b", **run)
+    rows = S.keyed_timers_stream(spark, "", location=f"{scratch_dir}/b", close_at_end=True, **run).collect()
+    times = (0, 5 * hour, 9 * hour)
+    assert sorted((r.kind, r.at_ms) for r in rows) == [("arrival", t) for t in times] + [("timer", t + 10_000) for t in times]
 
 
 def test_a_closed_location_takes_no_more(spark, scratch_dir):
