@@ -6,6 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MAX_SECONDS = (2**63 - 1) // 1_000_000
+DAY_MS = 86_400_000
+# The days from 0001-01-01 to 9999-12-31, counted from 1970-01-01: those that a DATE holds.
+FIRST_DAY, LAST_DAY = -719_162, 2_932_896
 
 
 def event_time(ts: Column | str) -> Column:
@@ -34,3 +37,14 @@ def window_start(ms: Column | str, size_ms: int) -> Column:
     return c - F.pmod(c, F.lit(size_ms))
 
 
+
+
+def day_number(ms: Column) -> Column:
+    """The UTC day of an epoch-millisecond column, counted from 1970-01-01."""
+    return F.floor(ms.cast("decimal(20,0)") / F.lit(DAY_MS)).cast("long")
+
+
+def utc_day(ms: Column) -> Column:
+    """The UTC day as a DATE; null when a DATE cannot hold it."""
+    day = day_number(ms)
+    return F.when(day.between(FIRST_DAY, LAST_DAY), F.date_from_unix_date(day.cast("int")))

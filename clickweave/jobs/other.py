@@ -9,6 +9,7 @@ from clickweave.functions.records import first_value, reading_hash_fields
 from clickweave.functions.render import double_text, reading_line
 from clickweave.jobs.clicks import HOUR_MS
 from clickweave.operators import changelog, count_windows, joins, patterns, ranking, words
+from clickweave.operators.funnels import funnel
 from clickweave.plans.scans import DEFAULT_ROWS_PER_BUCKET
 from clickweave.session import configure
 from clickweave.sinks.kv import write_hashes
@@ -196,3 +197,11 @@ def behavior_pattern(
         rows_per_bucket=rows_per_bucket,
     )
 
+
+
+def purchase_funnel(
+    spark: SparkSession, data_dir: str, *, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+) -> DataFrame:
+    """``day, step, action, users``: users who went from viewing to cart, order and payment within a day."""
+    actions = _table(spark, data_dir, "user_actions")
+    return funnel(actions, ["view", "cart", "order", "pay"], rows_per_bucket=rows_per_bucket)
