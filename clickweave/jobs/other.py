@@ -13,8 +13,9 @@ from clickweave.operators.funnels import funnel
 from clickweave.plans.scans import DEFAULT_ROWS_PER_BUCKET
 from clickweave.session import configure
 from clickweave.sinks.kv import write_hashes
-from clickweave.sources.csv_clicks import parse_click_lines, quarantined, valid_clicks
+from clickweave.sources.csv_clicks import parse_click_lines, quarantined, read_click_files, valid_clicks
 from clickweave.sources.tables import read_table
+from clickweave.streaming.runner import location_for
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -45,6 +46,34 @@ def csv_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_clicks(parse_click_lines(_table(spark, data_dir, "click_csv_lines")))
 
 
+def _ingested(parsed: DataFrame, key: str, folder: str) -> DataFrame:
+    """Write parsed lines to the tables ``clicks`` and ``quarantine`` of a new folder, and read the clicks back."""
+    parsed.where(F.col("reason").isNull()).drop("reason").write.parquet(f"{folder}/clicks")
+    parsed.where(F.col("reason").isNotNull()).select(key, "reason").write.parquet(f"{folder}/quarantine")
+    return parsed.sparkSession.read.parquet(f"{folder}/clicks").withWatermark("et", "1 second")
+
+
+def csv_click_ingest(spark: SparkSession, data_dir: str, *, location: str | None = None) -> DataFrame:
+    """``line_id, user, url, ts, et``: valid CSV clicks, written to ``<location>/clicks``.
+
+    Malformed lines go to ``<location>/quarantine`` with ``line_id`` and ``reason``.
+    """
+    parsed = parse_click_lines(_table(spark, data_dir, "click_csv_lines"))
+    return _ingested(parsed, "line_id", location_for(spark, "csv_click_ingest", location).root)
+
+
+def csv_click_files(spark: SparkSession, folder: str, *, location: str | None = None) -> DataFrame:
+    """``user, url, ts, et`` of the valid lines of all CSV click files in ``folder``.
+
+    They are written to ``<location>/clicks``, malformed lines to ``<location>/quarantine``
+    with the file that holds them and the reason.
+    """
+    configure(spark)
+    parsed = read_click_files(spark, folder)
+    clicks = _ingested(parsed, "file_name", location_for(spark, "csv_click_files", location).root)
+    return clicks.select("user", "url", "ts", "et")
+
+
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """``line_id, reason`` of the malformed CSV lines."""
     return quarantined(parse_click_lines(_table(spark, data_dir, "click_csv_lines")))

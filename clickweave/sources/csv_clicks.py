@@ -64,8 +64,11 @@ def parse_click_lines(lines: DataFrame, line_col: str = "line", id_col: str = "l
 
 
 def read_click_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """The lines of CSV click files, parsed by :func:`parse_click_lines`, with ``file_name`` instead of ``line_id``."""
-    lines = spark.read.text(paths).select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
+    """The lines of CSV click files, parsed by :func:`parse_click_lines`, with ``file_name`` instead of ``line_id``.
+
+    Only a line feed ends a line; quotes and backslashes are ordinary characters.
+    """
+    lines = spark.read.text(paths, lineSep="\n").select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
     return parse_click_lines(lines, id_col="file_name").withColumnRenamed("line_id", "file_name")
 
 

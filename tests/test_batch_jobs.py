@@ -44,6 +44,7 @@ CASES = [
     (O.batch_word_count, "word_counts", False),
     (O.running_word_count, "running_word_counts", True),
     (O.csv_clicks, "valid_csv_clicks", False),
+    (O.csv_click_ingest, "valid_csv_clicks", False),
     (O.csv_quarantine, "quarantined_csv_lines", False),
     (O.csv_top_users, "csv_two_top_users", False),
     (O.csv_top_users_changelog, "csv_hourly_top_user_changes", False),

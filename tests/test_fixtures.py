@@ -4,7 +4,8 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from clickweave.functions.render import java_double
+from clickweave.functions.records import reading_hash_fields
+from clickweave.functions.render import java_double, reading_line
 from clickweave.operators import aggregates, changelog, count_windows, joins, keyed_state, patterns, ranking, watermarks, windows
 from clickweave.operators.words import running_word_count, word_count
 
@@ -200,3 +201,12 @@ def test_click_line_format(spark):
         "Event[user='pim ', url='null', timestamp=1970-01-01 00:00:01.25]",
         "Event[user='ora', url='/soups', timestamp=1970-01-01 00:00:01.0]",
     ]
+
+
+def test_not_a_number_is_not_null(spark):
+    nan = float("nan")
+    df = spark.createDataFrame([(1, 5, [nan, None, 1.5]), (2, 6, [None]), (3, 7, None)], "ts bigint, num int, v array<double>")
+    lines = [r.l for r in df.orderBy("ts").select(reading_line(F.col("ts"), F.col("ts"), F.col("num"), F.col("v")).alias("l")).collect()]
+    assert [x.split("valueList= ")[1] for x in lines] == ["[NaN, null, 1.5]}", "[null]}", "null}"]
+    fields = [r.f for r in df.orderBy("ts").select(reading_hash_fields(F.col("ts"), F.col("num"), F.col("v")).alias("f")).collect()]
+    assert [f.get("value_list") for f in fields] == ["NaN", None, None]

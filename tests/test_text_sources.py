@@ -39,3 +39,8 @@ def test_text_lines_stream(spark, scratch_dir):
     rows = spark.read.parquet(out).collect()
     assert sorted(r.line for r in rows) == ["one two", "three"]
     assert all(r.file_name.endswith("a.txt") for r in rows)
+
+
+def test_only_a_line_feed_ends_a_line(spark, scratch_dir):
+    _write(scratch_dir, "a.txt", "one\rtwo\r\nthree\u2028\x0b\nfour\r")
+    assert [r.line for r in read_text_lines(spark, scratch_dir).collect()] == ["one\rtwo", "three\u2028\x0b", "four"]
