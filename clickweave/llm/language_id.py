@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickweave.llm.words import row_slices, text_buffer
+from clickweave.plans.broadcast import broadcast_if_small
 from clickweave.plans.lineage import cut
 
 PLACES = 4096
@@ -30,6 +31,8 @@ SAMPLE_PER_LANGUAGE = 1_000
 # Cosine by which a text may be further from a centroid than nearly all of its sample.
 SLACK = 0.1
 UNDETERMINED = "und"
+# Texts are counted this many bytes at a time, however long they are.
+PIECE = 1 << 19
 
 
 @dataclass
@@ -52,16 +55,20 @@ def gram_counts(texts: pa.Array) -> Iterator[np.ndarray]:
     for part in row_slices(texts):
         for at in range(0, len(part), 256):
             data, bounds = text_buffer(part[at : at + 256])
-            codes = fold[data]
-            row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
             out = np.zeros((len(bounds) - 1) * PLACES, np.int64)
-            gram = np.zeros(len(codes), np.uint64)
-            for n in range(1, max(GRAMS) + 1):
-                gram = (gram[: len(codes) - n + 1] << np.uint64(8)) | codes[n - 1 :]
-                if n in GRAMS and len(gram):
-                    place = ((gram + np.uint64(n << 40)) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(52)
-                    inside = row[: len(gram)] == row[n - 1 :]
-                    out += np.bincount((row[: len(gram)] * PLACES + place.astype(np.int64))[inside], minlength=len(out))
+            for first in range(0, len(data), PIECE):
+                # A piece goes on far enough for the n-grams that start in it.
+                codes = fold[data[first : first + PIECE + max(GRAMS) - 1]]
+                row = np.searchsorted(bounds, np.arange(first, first + len(codes)), side="right") - 1
+                gram = np.zeros(len(codes), np.uint64)
+                for n in range(1, max(GRAMS) + 1):
+                    gram = (gram[: len(codes) - n + 1] << np.uint64(8)) | codes[n - 1 :]
+                    if n in GRAMS and len(gram):
+                        place = ((gram + np.uint64(n << 40)) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(52)
+                        inside = row[: len(gram)] == row[n - 1 :]
+                        inside[PIECE:] = False
+                        cells = (row[: len(gram)] * PLACES + place.astype(np.int64))[inside]
+                        out += np.bincount(cells, minlength=len(out))
             yield out.reshape(-1, PLACES)
 
 
@@ -95,7 +102,8 @@ def fit(texts: DataFrame, *, text_col: str = "text", lang_col: str = "lang") ->
     """
     known = texts.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"))
     known = known.where(F.col("lang").isNotNull() & has_letter(F.col("text")))
-    counts = known.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    # One row per language: sent to every task, so that only the sample moves and not all texts by language.
+    counts, _ = broadcast_if_small(cut(known.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))))
     share = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) * F.col("n") < F.lit(SAMPLE_PER_LANGUAGE * 1_000_000)
     sample = known.join(counts, "lang").where(share).select("lang", "text")
 
@@ -139,7 +147,7 @@ def predict(text: Column, model: Centroids) -> Column:
     """A struct of ``lang``, ``score`` (the cosine, 0 to 1) and ``accepted`` for a text column.
 
     ``lang`` is the nearest language even when the text is not accepted as one.
-    It is ``und``, with score 0, for a null text, one without a letter, and when
+    Of equally near centroids the first counts, in order of language. It is ``und``, with score 0, for a null text, one without a letter, and when
     nothing was learned.
     """
 

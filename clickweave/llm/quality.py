@@ -5,7 +5,8 @@ language and source, a minimum-covariance-determinant estimate describes how
 these usually lie together: the mean and covariance of the three quarters of
 documents that lie closest, found by repeated concentration steps. Each step is
 a grouped aggregate over all documents, so no group is ever gathered in one
-task. A document is rejected when its Mahalanobis distance from its group is
+task. The estimate of a source leans on that of its language, and that one on
+all documents, the more so the fewer documents it has. A document is rejected when its Mahalanobis distance from its group is
 far beyond what the group's own documents show.
 """
 
@@ -32,8 +33,8 @@ MAX_REPEAT_PERCENT = 30
 # Share of a group's documents that the concentrated estimate covers.
 COVERED = 0.75
 STEPS = 3
-# Groups with fewer documents share one estimate per language, or else one for all.
-MIN_GROUP = 500
+# The wider estimate counts as much as this many documents of a group.
+LEAN = 50
 # Distance, in robust standard deviations, from which a document is an outlier.
 CUTOFF = 7.5
 # Tables with one row per language and source are sent to every task up to this many rows (about 30 MB).
@@ -127,29 +128,27 @@ def _per_group(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= MAX_BROADCAST_GROUPS else table
 
 
-def _grouped(stats: DataFrame, lang_col: str, source_col: str) -> DataFrame:
-    """The group table: which estimate each language and source uses."""
-    counts = stats.groupBy(F.col(lang_col).alias("g_lang"), F.col(source_col).alias("g_source")).agg(
-        F.count(F.lit(1)).alias("n")
+def _groups(lang_col: str, source_col: str) -> Column:
+    """The groups that a document belongs to: its language and source, its language, and all documents."""
+    none = F.lit(None).cast("string")
+    levels = [(F.col(lang_col), F.col(source_col)), (F.col(lang_col), none), (none, none)]
+    return F.array(
+        *[F.struct(F.lit(i).alias("level"), a.alias("g_lang"), b.alias("g_source")) for i, (a, b) in enumerate(levels)]
     )
-    small = F.col("n") < MIN_GROUP
-    pools = counts.where(small).groupBy("g_lang").agg(F.sum("n").alias("pool"))
-    joined = counts.join(pools.withColumnRenamed("g_lang", "p_lang"), F.col("g_lang").eqNullSafe(F.col("p_lang")), "left")
-    group = (
-        F.when(~small, F.struct(F.lit(0).alias("level"), "g_lang", "g_source"))
-        .when(
-            F.col("pool") >= MIN_GROUP,
-            F.struct(F.lit(1).alias("level"), "g_lang", F.lit(None).cast("string").alias("g_source")),
-        )
-        .otherwise(
-            F.struct(
-                F.lit(2).alias("level"),
-                F.lit(None).cast("string").alias("g_lang"),
-                F.lit(None).cast("string").alias("g_source"),
-            )
-        )
+
+
+def _leaning(moments: DataFrame) -> DataFrame:
+    """The moments of each language and source, mixed with those of its wider groups by numbers of documents."""
+    fields = [c for c in moments.columns if c not in ("grp", "n")]
+    every = moments.where("grp.level = 2").first()
+    if every is None:
+        return moments.select("grp", *fields)
+    mixed = lambda own, n, wider: ((own * n + wider * LEAN) / (n + LEAN))
+    wide = moments.where("grp.level = 1").select(
+        F.col("grp.g_lang").alias("w_lang"), *[mixed(F.col(f), F.col("n"), F.lit(every[f])).alias(f"w_{f}") for f in fields]
     )
-    return joined.select(F.struct("g_lang", "g_source").alias("origin"), group.alias("grp"))
+    own = moments.where("grp.level = 0").join(_per_group(cut(wide)), F.col("grp.g_lang").eqNullSafe(F.col("w_lang")))
+    return own.select("grp", *[mixed(F.col(f), F.col("n"), F.col(f"w_{f}")).alias(f) for f in fields])
 
 
 def _distance() -> Column:
@@ -193,9 +192,8 @@ def fit_outliers(stats: DataFrame, *, lang_col: str = "lang", source_col: str =
     """
     names = list(FEATURES)
     good = stats.where(~rules_failed())
-    groups = cut(_grouped(good, lang_col, source_col))
-    points = good.select(F.struct(F.col(lang_col).alias("g_lang"), F.col(source_col).alias("g_source")).alias("origin"), *_features())
-    points = points.join(_per_group(groups), "origin").withColumn("key", F.to_json("grp", {"ignoreNullFields": "false"}))
+    points = good.select(F.explode(_groups(lang_col, source_col)).alias("grp"), *_features())
+    points = points.withColumn("key", F.to_json("grp", {"ignoreNullFields": "false"}))
     pairs = [(i, j) for i in range(len(names)) for j in range(i, len(names))]
     moments = [F.avg(f).alias(f) for f in names] + [
         F.avg(F.col(names[i]) * F.col(names[j])).alias(f"m_{i}_{j}") for i, j in pairs
@@ -215,9 +213,12 @@ def fit_outliers(stats: DataFrame, *, lang_col: str = "lang", source_col: str =
         far = points.join(_per_group(model), "key").withColumn("d2", _distance())
         limit = cut(far.groupBy("key").agg(F.percentile_approx("d2", COVERED, 1000).alias("limit")))
         near = far.join(_per_group(limit), "key").where(F.col("d2") <= F.col("limit"))
-        model = cut(_inverted(near.groupBy("grp").agg(*moments)))
-    keyed = groups.withColumn("key", F.to_json("grp", {"ignoreNullFields": "false"}))
-    return cut(keyed.join(model, "key").select("origin", "centre", "inverse"))
+        moments_of = cut(near.groupBy("grp").agg(F.count(F.lit(1)).alias("n"), *moments))
+        model = cut(_inverted(moments_of))
+    own = cut(_leaning(moments_of))
+    origin = F.struct("grp.g_lang", "grp.g_source").alias("origin")
+    keyed = own.select(origin, F.to_json("grp", {"ignoreNullFields": "false"}).alias("key"))
+    return cut(keyed.join(_inverted(own), "key").select("origin", "centre", "inverse"))
 
 
 def judge(stats: DataFrame, model: DataFrame, *, lang_col: str = "lang", source_col: str = "source") -> DataFrame:

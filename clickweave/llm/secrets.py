@@ -115,24 +115,36 @@ def span_list(spans: Column) -> Column:
     return F.coalesce(F.array_join(one, ","), F.lit(""))
 
 
-def redacted(text: Column, spans: Column) -> Column:
-    """``text`` with a mask in place of each span, overlapping spans taken as one; the text itself if null.
+def masks(found: DataFrame) -> DataFrame:
+    """``key, masks`` from the result of :func:`credential_spans`: where the clear text before each mask lies.
 
-    An address by itself opens nothing and stays.
+    Overlapping spans are one mask. An address by itself opens nothing and stays. The
+    last item is the text after all masks, without an end.
     """
-    start = F.struct(F.array().cast("array<string>").alias("out"), F.lit(0).cast("long").alias("at"))
+    rows = found.select("key", F.explode("spans").alias("s")).where(F.col("s.kind") != "endpoint")
+    earlier = Window.partitionBy("key").orderBy("s.start", "s.rank").rowsBetween(Window.unboundedPreceding, -1)
+    clear = rows.select("key", F.coalesce(F.max("s.end").over(earlier), F.lit(0)).alias("start"), F.col("s.start").alias("end"), F.col("s.end").alias("until"))
+    pieces = F.collect_list(F.when(F.col("start") <= F.col("end"), F.struct("start", "end")))
+    last = F.struct(F.max("until").alias("start"), F.lit(None).cast("long").alias("end"))
+    return clear.groupBy("key").agg(F.array_append(F.array_sort(pieces), last).alias("masks"))
 
-    def step(done: Column, s: Column) -> Column:
-        clear = F.substring(text, (done["at"] + 1).cast("int"), F.greatest(s["start"] - done["at"], F.lit(0)).cast("int"))
-        fresh = F.array_append(done["out"], F.concat(clear, F.lit(MASK)))
-        return F.when(s["start"] < done["at"], F.struct(done["out"].alias("out"), F.greatest(done["at"], s["end"]).alias("at"))).otherwise(
-            F.struct(fresh.alias("out"), s["end"].alias("at"))
-        )
 
-    masked = F.aggregate(
-        F.filter(spans, lambda s: s["kind"] != "endpoint"),
-        start,
-        step,
-        lambda done: F.concat(F.array_join(done["out"], ""), F.substring(text, (done["at"] + 1).cast("int"), F.length(text))),
-    )
-    return F.coalesce(masked, text)
+def redacted(text: Column, masks: Column) -> Column:
+    """``text`` with a mask in place of each credential; the text itself if there are none (null).
+
+    The text is cut in an encoding of four bytes a character, where each place is
+    found at once, so that a text with very many credentials takes no longer than its length.
+    """
+    place = lambda c: (c * 4).cast("int")
+    # Spelled out before each piece, as a mark of the byte order within the text would be taken for this one.
+    order = F.lit(bytearray(b"\x00\x00\xfe\xff"))
+
+    def clear(wide: Column) -> Column:
+        def piece(m: Column) -> Column:
+            size = F.coalesce(place(m["end"]), F.octet_length(wide)) - place(m["start"])
+            return F.decode(F.concat(order, F.substr(wide, place(m["start"]) + 1, size)), "UTF-32")
+
+        return F.array_join(F.transform(masks, piece), MASK)
+
+    # As an item of an array, the encoded text is made once and not for every piece.
+    return F.coalesce(F.transform(F.array(F.encode(text, "UTF-32")), clear)[0], text)

@@ -3,7 +3,7 @@ import pyarrow as pa
 
 from clickweave.llm import language_id
 from clickweave.llm.queries import predicted_languages
-from tests.llm.data import documents, odd_documents
+from tests.llm.data import documents, odd_documents, prose
 
 
 def test_counts_fold_case_and_stop_at_row_ends():
@@ -13,6 +13,14 @@ def test_counts_fold_case_and_stop_at_row_ends():
     assert counts[0].sum() == counts[2].sum() + counts[3].sum() + 1
 
 
+def test_a_long_text_is_counted_in_pieces(monkeypatch):
+    texts = pa.array([prose(1, 300), "é", None, prose(2, 200)])
+    whole = np.concatenate(list(language_id.gram_counts(texts)))
+    for piece in (1, 2, 5, 64):
+        monkeypatch.setattr(language_id, "PIECE", piece)
+        assert (np.concatenate(list(language_id.gram_counts(texts))) == whole).all()
+
+
 def test_held_out_documents_get_their_language(spark, sf001):
     rows = predicted_languages(spark, sf001).collect()
     langs = {r.doc_id: r.lang for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
