@@ -46,7 +46,7 @@ def keep_first_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that contain an item of the ``benchmark`` table."""
+    """Drop documents that contain an item of the ``benchmark`` table, with all copies; null texts contain none."""
     configure(spark)
     items = spark.read.parquet(table_path(data_dir, "benchmark"))
     leaks = contamination.contaminated(docs, items).select("key").distinct()
@@ -55,11 +55,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Put a mask in place of each credential in the texts; every document stays."""
+    """Put a mask in place of each credential in the texts; every row stays, null texts and copies too."""
     configure(spark)
     rows = docs.select(packed(docs), document_key("doc_id", "text").alias("key"))
-    found = rows.join(secrets.credential_spans(docs), "key", "left")
-    text = secrets.redacted(F.col(f"{ROW}.text"), F.col("spans"))
+    found = rows.join(secrets.masks(secrets.credential_spans(docs)), "key", "left")
+    text = secrets.redacted(F.col(f"{ROW}.text"), F.col("masks"))
     return found.select(*[text.alias(c) if c == "text" else F.col(f"{ROW}.`{c}`") for c in docs.columns])
 
 
