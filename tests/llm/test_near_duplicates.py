@@ -40,11 +40,7 @@ def test_weights_count():
     assert abs(nd.similarities(pa.array([a]), pa.array([b]))[0] - similarity(a, b)) < 1e-9
 
 
-def test_groups_equal_those_of_all_pairs(spark):
-    texts = [prose(i, 200) for i in range(12)]
-    for i in range(6):
-        texts += [changed(texts[i], range(k, k + n)) for k in (10, 60) for n in (1, 4)] + [texts[i]]
-    texts += [texts[0] + " " + prose(99, 300)]
+def groups_of_all_pairs(texts):
     parent = list(range(len(texts)))
     for i in range(len(texts)):
         for j in range(i):
@@ -54,13 +50,45 @@ def test_groups_equal_those_of_all_pairs(spark):
     want = defaultdict(set)
     for i, p in enumerate(parent):
         want[p].add(i)
+    return sorted(map(sorted, want.values()))
+
+
+def groups_found(spark, texts):
     docs = documents(spark, texts)
-    groups = docs.withColumn("key", nd.text_key(docs.text)).join(nd.duplicate_groups(docs), "key").collect()
     got = defaultdict(set)
-    for r in groups:
+    for r in docs.withColumn("key", nd.text_key(docs.text)).join(nd.duplicate_groups(docs), "key").collect():
         got[r.group_id].add(r.doc_id)
-    assert sorted(map(sorted, got.values())) == sorted(map(sorted, want.values()))
     assert all(k == min(v) for k, v in got.items())
+    return sorted(map(sorted, got.values()))
+
+
+def test_groups_equal_those_of_all_pairs(spark):
+    texts = [prose(i, 200) for i in range(12)]
+    for i in range(6):
+        texts += [changed(texts[i], range(k, k + n)) for k in (10, 60) for n in (1, 4)] + [texts[i]]
+    texts += [texts[0] + " " + prose(99, 300)]
+    assert groups_found(spark, texts) == groups_of_all_pairs(texts)
+
+
+def test_texts_that_are_similar_to_no_hub_are_linked(spark, monkeypatch):
+    # Each family is too far from the others, which share most of its bands, and has two texts that are close.
+    base, texts = prose(5, 300), []
+    for family in range(40):
+        places = [(family * 7 + 60 * k) % 300 for k in range(5)]
+        one = " ".join(f"f{family}" if i in places else w for i, w in enumerate(base.split()))
+        texts += [one, changed(one, [places[0] + 20, places[1] + 25])]
+    want = groups_of_all_pairs(texts)
+    assert len(want) > 10 and max(map(len, want)) > 1
+    for block in (1 << 20, 1 << 14):
+        monkeypatch.setattr(nd, "BLOCK_BYTES", block)
+        assert groups_found(spark, texts) == want
+
+
+def test_blocks_of_texts_are_compared_exactly():
+    a = [prose(i % 5, 40 + i) for i in range(20)] + ["", None, "one"]
+    b = [changed(t or "", [7]) if t else t for t in a] + ["one"]
+    want = [[similarity(x or "", y or "") >= 0.8 if x and y else False for y in b] for x in a]
+    assert nd.linked(pa.array(a), pa.array(b)).tolist() == want
 
 
 def test_odd_rows_and_an_empty_table(spark):
