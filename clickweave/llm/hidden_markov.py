@@ -1,13 +1,16 @@
 """A hidden Markov language model over words, trained and evaluated on whole corpora.
 
-Latent states emit symbols. The most frequent words are symbols of their own;
-all others share symbols by their endings, and a shared symbol stands for each of
-its words with a probability taken from the corpus counts. State 0 emits only the
-end of a text, so every text starts in it and ends in it.
+Latent states emit words, each state every word with a probability of its own.
+State 0 emits only the end of a text, so every text starts in it and ends in it.
 
 Training is Baum-Welch: each task adds up the expected counts of its texts, and
-their sums over all tasks give the next parameters. The probability of a text is
-exact, by the scaled forward recursion. To run fast, texts are seen as blocks of
+their sums over all tasks give the next parameters. The first iterations find out
+what the states stand for. In them only the most frequent words are symbols of
+their own, and all others share symbols by their endings. The last iteration counts
+how often each state emits each word of the corpus. These counts are a table with a
+row per word, which grows with the corpus and is joined to the texts to score.
+
+The probability of a text is exact, by the scaled forward recursion. To run fast, texts are seen as blocks of
 tokens: the recursion over a block is a product of small matrices, computed for
 all blocks at once, and the blocks of a text are then linked in order.
 """
@@ -41,24 +44,36 @@ END = 0
 
 @dataclass
 class Model:
-    """Parameters, and what the corpus counts say about words; none of it grows with the corpus.
-
-    ``shared`` has, per symbol, the probability mass that one occurrence of a word is worth.
-    """
+    """The moves between states, and how likely each state emits each symbol; neither grows with the corpus."""
 
     moves: np.ndarray
     emits: np.ndarray
     frequent: np.ndarray
     symbols: np.ndarray
-    shared: np.ndarray
     tokens: int
     words: int
 
 
+@dataclass
+class WordModel:
+    """A :class:`Model` with every word of the corpus.
+
+    ``by_word`` has a row per word with its count ``n`` and how often each state but
+    the first is expected to emit it, ``e1``, ``e2`` and so on. One more count, for words
+    that never occurred, is shared among the states as ``lean`` has it for the word's
+    symbol. ``totals`` are the sums of all these counts by state.
+    """
+
+    states: Model
+    by_word: DataFrame
+    lean: np.ndarray
+    totals: np.ndarray
+
+
 class _Blocks:
     """Symbols of some texts cut into blocks, longest first, and the link of each block to its text."""
 
-    def __init__(self, symbols: np.ndarray, bounds: np.ndarray, model: Model) -> None:
+    def __init__(self, symbols: np.ndarray, bounds: np.ndarray, moves: np.ndarray, emits: np.ndarray) -> None:
         sizes = np.diff(bounds)
         per_text = -(-sizes // BLOCK)
         self.first = np.concatenate(([0], np.cumsum(per_text)))
@@ -70,8 +85,8 @@ class _Blocks:
         self.place[order] = np.arange(len(order))
         self.per_text, self.start = per_text, start[order]
         self.live = [int(n) for n in np.searchsorted(-length[order], -np.arange(BLOCK), side="left")]
-        self.symbols, self.model = symbols, model
-        self.emission = np.ascontiguousarray(model.emits.T)
+        self.symbols, self.moves = symbols, moves
+        self.emission = np.ascontiguousarray(emits.T)
 
     def at(self, step: int) -> np.ndarray:
         """The symbols at one step, of the blocks that are that long."""
@@ -79,14 +94,14 @@ class _Blocks:
 
     def products(self) -> tuple[np.ndarray, np.ndarray]:
         """Per block the product of its steps' matrices, scaled, and the logarithm of the scale."""
-        s = len(self.model.moves)
+        s = len(self.moves)
         out = np.broadcast_to(np.eye(s), (len(self.start), s, s)).copy()
         scale = np.zeros(len(out))
         for step in range(BLOCK):
             n = self.live[step]
             if not n:
                 break
-            out[:n] = (out[:n].reshape(-1, s) @ self.model.moves).reshape(n, s, s)
+            out[:n] = (out[:n].reshape(-1, s) @ self.moves).reshape(n, s, s)
             out[:n] *= self.emission[self.at(step)][:, None, :]
             if step % 16 == 15 or step == BLOCK - 1:
                 size = out.max(axis=(1, 2))
@@ -123,10 +138,10 @@ class _Blocks:
                 weights[text] = new / new.sum(axis=1, keepdims=True)
         return likelihood, before, after
 
-    def expected_counts(self) -> tuple[np.ndarray, np.ndarray]:
-        """How often the texts are expected to take each move, and to emit each symbol in each state."""
+    def expected(self) -> tuple[np.ndarray, np.ndarray]:
+        """How often the texts are expected to take each move, and the share of each state in every token."""
         _, before, after = self.link(backward=True)
-        moves, emits = self.model.moves, np.zeros_like(self.model.emits)
+        moves, shares = self.moves, np.zeros((len(self.symbols), len(self.moves)))
         forward = [before]
         for step in range(BLOCK):
             n = self.live[step]
@@ -137,17 +152,19 @@ class _Blocks:
             n = self.live[step]
             if not n:
                 continue
-            symbols = self.at(step)
-            onward = self.emission[symbols] * after[:n]
+            onward = self.emission[self.at(step)] * after[:n]
             both = forward[step][:n] @ moves * onward
             total = both.sum(axis=1, keepdims=True)
             taken += moves * ((forward[step][:n] / total).T @ onward)
-            share = both / total
-            for state in range(len(moves)):
-                emits[state] += np.bincount(symbols, share[:, state], minlength=emits.shape[1])
+            shares[self.start[:n] + step] = both / total
             back = onward @ moves.T
             after[:n] = back / back.sum(axis=1, keepdims=True)
-        return taken, emits
+        return taken, shares
+
+
+def _sums(shares: np.ndarray, units: np.ndarray, size: int) -> np.ndarray:
+    """The shares of all tokens, added up by state and by the unit of each token."""
+    return np.stack([np.bincount(units, share, minlength=size) for share in shares.T])
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -205,7 +222,7 @@ def _start(counts: DataFrame) -> Model:
     # Texts mostly stay in one state, as they do in one language or subject; else all states stay alike.
     moves = rng.uniform(0.5, 1.5, (STATES, STATES)) + STAY * np.eye(STATES)
     moves[:, 0] = moves[:, 1:].sum(axis=1) * (seen[END] + 1) / (total + 2)
-    return Model(*_normal(moves, emits), hashes[order], order + 1, 1 / (seen + different + 1), total, words)
+    return Model(*_normal(moves, emits), hashes[order], order + 1, total, words)
 
 
 def _normal(moves: np.ndarray, emits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -217,19 +234,20 @@ def _normal(moves: np.ndarray, emits: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return moves / moves.sum(axis=1, keepdims=True), emits / emits.sum(axis=1, keepdims=True)
 
 
-def fit(texts: DataFrame, counts: DataFrame, *, text_col: str = "text", iterations: int = ITERATIONS) -> Model:
+def fit(texts: DataFrame, counts: DataFrame, *, text_col: str = "text", iterations: int = ITERATIONS) -> WordModel:
     """Train on every text; ``counts`` are the :func:`word_counts` of the same texts."""
     model = _start(counts)
     states = len(model.moves)
-    for _ in range(iterations):
+    for _ in range(iterations - 1):
 
         def expect(batches: Iterator[pa.RecordBatch], model: Model = model) -> Iterator[pa.RecordBatch]:
             total = np.zeros(states * states + model.emits.size)
             for batch in batches:
                 for part in row_slices(batch.column(0)):
                     hashes, shared, bounds = tokens(part)
-                    blocks = _Blocks(_symbols(hashes, shared, model), bounds, model)
-                    total += np.concatenate([x.ravel() for x in blocks.expected_counts()])
+                    symbols = _symbols(hashes, shared, model)
+                    taken, shares = _Blocks(symbols, bounds, model.moves, model.emits).expected()
+                    total += np.concatenate([taken.ravel(), _sums(shares, symbols, model.emits.shape[1]).ravel()])
             cells = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], ["cell", "n"])
 
@@ -240,15 +258,61 @@ def fit(texts: DataFrame, counts: DataFrame, *, text_col: str = "text", iteratio
             total[r.cell] += r.n
         moves, emits = total[: states * states].reshape(states, states), total[states * states :]
         model.moves, model.emits = _normal(moves, emits.reshape(states, -1))
-    return model
+    return _with_words(texts.select(text_col), model)
 
 
-def score(docs: DataFrame, counts: DataFrame, model: Model, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _with_words(texts: DataFrame, model: Model) -> WordModel:
+    """Count how often each state emits each word of the corpus; the moves stay as they are."""
+    columns = [f"e{i}" for i in range(1, len(model.moves))]
+
+    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in row_slices(batch.column(0)):
+                hashes, shared, bounds = tokens(part)
+                symbols = _symbols(hashes, shared, model)
+                words, first, units, n = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+                _, shares = _Blocks(symbols, bounds, model.moves, model.emits).expected()
+                values = [words, symbols[first], n, *_sums(shares[:, 1:], units, len(words))]
+                yield pa.RecordBatch.from_arrays([pa.array(v) for v in values], ["word", "symbol", "n", *columns])
+
+    found = texts.mapInArrow(expect, "word long, symbol long, n long, " + ", ".join(f"{c} double" for c in columns))
+    sums = [F.sum(c).alias(c) for c in columns]
+    by_word = cut(found.groupBy("word").agg(F.first("symbol").alias("symbol"), F.sum("n").alias("n"), *sums))
+
+    words, seen = np.zeros(model.emits.shape[1]), np.full((model.emits.shape[1], len(columns)), 0.1)
+    for r in by_word.where("word != 0").groupBy("symbol").agg(F.count(F.lit(1)).alias("words"), *sums).collect():
+        words[r.symbol] = r.words
+        seen[r.symbol] += [r[c] for c in columns]
+    lean = seen / seen.sum(axis=1, keepdims=True)
+    # One more word that never occurred has at most a whole count in each state.
+    totals = (seen - 0.1).sum(axis=0) + words @ lean + 1
+    return WordModel(model, by_word.drop("symbol"), lean, totals)
+
+
+def _emissions(
+    hashes: np.ndarray, symbols: np.ndarray, words: np.ndarray, expected: np.ndarray, lean: np.ndarray, totals: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each token, equal for equal words, and how likely each state emits each number.
+
+    ``words`` are sorted, with their ``expected`` counts beside them. Unknown words count by their symbols.
+    """
+    near = np.minimum(np.searchsorted(words, hashes), max(len(words) - 1, 0))
+    known = words[near] == hashes if len(words) else np.zeros(len(hashes), bool)
+    used, first, units = np.unique(np.where(known, near, len(words) + symbols), return_index=True, return_inverse=True)
+    counts = lean[symbols[first]]
+    counts[known[first]] += expected[near[first][known[first]]]
+    emits = np.zeros((len(totals) + 1, len(used)))
+    emits[1:] = (counts / totals).T
+    emits[:, hashes[first] == 0] = np.eye(len(emits))[:, :1]
+    return units, emits
+
+
+def score(docs: DataFrame, model: WordModel, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, n_tokens, n_known, base_score, score`` for each row; scores are base-10 logarithms.
 
     ``base_score`` is the probability under the word counts alone, with one added
-    to each count; ``score`` is that of the model. ``n_known`` tokens occur in
-    ``counts``. A null or empty text is just its end. Repeated rows score alike.
+    to each count; ``score`` is that of the model. ``n_known`` tokens occur in the
+    training texts. A null or empty text is just its end. Repeated rows score alike.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -262,29 +326,31 @@ def score(docs: DataFrame, counts: DataFrame, model: Model, *, id_col: str = "do
         return pa.table({"part": np.full(len(words), part, np.int64), "word": words})
 
     wanted = grouped.groupBy("part").applyInArrow(different, "part long, word long")
-    known = wanted.join(counts.select("word", "n"), "word").select("part", "word", "n")
-    base_total = math.log10(model.tokens + model.words + 1)
+    known = wanted.join(model.by_word, "word")
+    states, lean, totals = model.states, model.lean, model.totals
+    base_total = math.log10(states.tokens + states.words + 1)
 
     def evaluate(group: pa.Table, table: pa.Table) -> pa.Table:
-        words, n = (table.column(c).to_numpy() for c in ("word", "n"))
-        order = np.argsort(words)
-        words, n = np.append(words[order], np.iinfo(np.int64).max), np.append(n[order], 0)
+        order = np.argsort(table.column("word").to_numpy())
+        words, n = (table.column(c).to_numpy()[order] for c in ("word", "n"))
+        columns = [table.column(f"e{i}").to_numpy()[order] for i in range(1, len(states.moves))]
+        expected, n = np.stack(columns, axis=1), np.append(n, 0)
         rows = []
         for part in row_slices(group.column("text").combine_chunks()):
             hashes, shared, bounds = tokens(part)
             near = np.searchsorted(words, hashes)
-            count = np.where(words[near] == hashes, n[near], 0)
-            symbols = _symbols(hashes, shared, model)
-            likelihood, _, _ = _Blocks(symbols, bounds, model).link()
-            log = np.log10(count + 1)
-            in_symbol = np.where(symbols > FREQUENT, log + np.log10(model.shared)[symbols], 0)
+            count = np.where(np.append(words, -1)[near] == hashes, n[near], 0)
+            units, emits = _emissions(hashes, _symbols(hashes, shared, states), words, expected, lean, totals)
+            # Scaled to 1 at most, however rare words are in a large corpus.
+            most = emits.max(axis=0)
+            likelihood, _, _ = _Blocks(units, bounds, states.moves, emits / most).link()
             at = bounds[:-1]
             rows.append(
                 [
                     np.diff(bounds),
                     np.add.reduceat(count > 0, at, dtype=np.int64),
-                    np.add.reduceat(log - base_total, at),
-                    likelihood / math.log(10) + np.add.reduceat(in_symbol, at),
+                    np.add.reduceat(np.log10(count + 1) - base_total, at),
+                    likelihood / math.log(10) + np.add.reduceat(np.log10(most)[units], at),
                 ]
             )
         columns = [np.concatenate(c) for c in zip(*rows)] if rows else [[], [], [], []]
@@ -297,5 +363,5 @@ def score(docs: DataFrame, counts: DataFrame, model: Model, *, id_col: str = "do
 
 
 def corpus_counts(texts: DataFrame, text_col: str = "text") -> DataFrame:
-    """:func:`word_counts`, written to the shared folder once, as training and scoring both read them."""
+    """:func:`word_counts`, written to the shared folder once, as they are read several times."""
     return cut(word_counts(texts, text_col))

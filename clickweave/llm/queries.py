@@ -61,14 +61,13 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How probable every document is, under a model learned from six sevenths of them."""
     docs = _read(spark, data_dir, "documents")
     training = docs.where(~_remainder_is_two(7))
-    counts = hidden_markov.corpus_counts(training)
-    model = hidden_markov.fit(training, counts)
-    return hidden_markov.score(docs, counts, model).select(
+    model = hidden_markov.fit(training, hidden_markov.corpus_counts(training))
+    return hidden_markov.score(docs, model).select(
         "doc_id",
         _remainder_is_two(7).alias("held_out"),
         "n_tokens",
         "n_known",
-        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        F.lit(model.states.tokens).cast("long").alias("train_tokens"),
         "base_score",
         "score",
     )

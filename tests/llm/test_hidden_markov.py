@@ -30,19 +30,20 @@ def forward_backward(symbols, model):
 def random_model(states=4, symbols=9):
     rng = np.random.default_rng(1)
     moves, emits = hm._normal(rng.random((states, states)), rng.random((states, symbols)))
-    return hm.Model(moves, emits, np.zeros(0), np.zeros(0), np.ones(symbols), 0, 0)
+    return hm.Model(moves, emits, np.zeros(0), np.zeros(0), 0, 0)
 
 
 def test_blocks_give_the_same_as_step_by_step():
     model, rng = random_model(), np.random.default_rng(2)
     texts = [[*rng.integers(1, 9, n), 0] for n in (0, 1, 5, 63, 64, 65, 130)]
     bounds = np.cumsum([0] + [len(t) for t in texts])
-    blocks = hm._Blocks(np.concatenate(texts).astype(np.int64), bounds, model)
+    symbols = np.concatenate(texts).astype(np.int64)
+    blocks = hm._Blocks(symbols, bounds, model.moves, model.emits)
     want = [forward_backward(t, model) for t in texts]
     assert np.allclose(blocks.link()[0], [w[0] for w in want])
-    moves, emits = blocks.expected_counts()
+    moves, shares = blocks.expected()
     assert np.allclose(moves, sum(w[1] for w in want))
-    assert np.allclose(emits, sum(w[2] for w in want))
+    assert np.allclose(hm._sums(shares, symbols, 9), sum(w[2] for w in want))
 
 
 def test_scores_over_the_whole_table(spark, sf001):
@@ -64,14 +65,39 @@ def test_scores_over_the_whole_table(spark, sf001):
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen)
 
 
+def test_every_word_has_its_own_part_in_the_score(spark):
+    texts = [prose(i, n) for i, n in enumerate([3, 40, 200, 500] * 3)]
+    training = documents(spark, texts[:9])
+    model = hm.fit(training, hm.corpus_counts(training))
+    table = {r.word: r for r in model.by_word.collect()}
+    states = range(1, hm.STATES)
+    assert all(math.isclose(sum(r[f"e{s}"] for s in states), r.n) for w, r in table.items() if w)
+    chances = {}
+    for text in texts:
+        hashes, shared, _ = hm.tokens(pa.array([text]))
+        for word, symbol in zip(hashes.tolist(), hm._symbols(hashes, shared, model.states)):
+            seen = [table[word][f"e{s}"] if word in table else 0 for s in states]
+            chances[word] = np.array([0, *(seen + model.lean[symbol]) / model.totals]) if word else np.eye(hm.STATES)[0]
+    # What is left of each state's probability is for words that never occurred.
+    known = sum(chances[w] for w in table if w)
+    assert (known[1:] < 1).all() and (known[1:] > 0.5).all()
+    scores = {r.doc_id: r.score for r in hm.score(documents(spark, texts), model).collect()}
+    for i, text in enumerate(texts):
+        weights, log = np.eye(hm.STATES)[0], 0.0
+        for word in hm.tokens(pa.array([text]))[0].tolist():
+            weights = weights @ model.states.moves * chances[word]
+            log, weights = log + math.log10(weights.sum()), weights / weights.sum()
+        assert math.isclose(scores[i], log, rel_tol=1e-9)
+
+
 def test_odd_rows_and_empty_tables(spark):
     for training, docs in ((odd_documents(spark), odd_documents(spark)), (documents(spark, [prose(1, 9)]).limit(0), odd_documents(spark))):
         counts = hm.corpus_counts(training)
-        rows = hm.score(docs, counts, hm.fit(training, counts)).collect()
+        rows = hm.score(docs, hm.fit(training, counts)).collect()
         assert len(rows) == 9
         assert all(math.isfinite(r.score) and r.score <= 0 for r in rows)
         assert sorted(r.n_tokens for r in rows) == [1, 1, 1, 2, 3, 3, 3, 5, 30_001]
-    assert hm.score(docs.limit(0), counts, hm.fit(training, counts)).count() == 0
+    assert hm.score(docs.limit(0), hm.fit(training, counts)).count() == 0
 
 
 def test_the_end_is_a_token():
