@@ -37,6 +37,9 @@ ITERATIONS = 3
 # How much likelier a state is at first to go on than to change to any one other.
 STAY = 300
 BLOCK = 64
+# Expected counts of words are added up in this part of one, as whole numbers: these take less room
+# than fractions, and their sums are the same in any order.
+COUNT_PARTS = 1 << 12
 # Words are looked up for groups of texts of about this size together.
 GROUP_BYTES = 24 << 20
 END = 0
@@ -272,14 +275,17 @@ def _with_words(texts: DataFrame, model: Model) -> WordModel:
                 symbols = _symbols(hashes, shared, model)
                 words, first, units, n = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
                 _, shares = _Blocks(symbols, bounds, model.moves, model.emits).expected()
-                values = [words, symbols[first], n, *_sums(shares[:, 1:], units, len(words))]
+                # Rounding the running sums over states keeps their total at the word's count.
+                upto = np.rint(np.cumsum(_sums(shares[:, 1:], units, len(words)), axis=0) * COUNT_PARTS)
+                values = [words, symbols[first], n, *np.diff(upto, axis=0, prepend=0).astype(np.int64)]
                 yield pa.RecordBatch.from_arrays([pa.array(v) for v in values], ["word", "symbol", "n", *columns])
 
-    found = texts.mapInArrow(expect, "word long, symbol long, n long, " + ", ".join(f"{c} double" for c in columns))
-    sums = [F.sum(c).alias(c) for c in columns]
-    by_word = cut(found.groupBy("word").agg(F.first("symbol").alias("symbol"), F.sum("n").alias("n"), *sums))
+    found = texts.mapInArrow(expect, "word long, symbol long, n long, " + ", ".join(f"{c} long" for c in columns))
+    counted = [(F.sum(c) / COUNT_PARTS).alias(c) for c in columns]
+    by_word = cut(found.groupBy("word").agg(F.first("symbol").alias("symbol"), F.sum("n").alias("n"), *counted))
 
     words, seen = np.zeros(model.emits.shape[1]), np.full((model.emits.shape[1], len(columns)), 0.1)
+    sums = [F.sum(c).alias(c) for c in columns]
     for r in by_word.where("word != 0").groupBy("symbol").agg(F.count(F.lit(1)).alias("words"), *sums).collect():
         words[r.symbol] = r.words
         seen[r.symbol] += [r[c] for c in columns]
