@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickweave.functions.time import window_start
+from clickweave.plans.scans import DEFAULT_ROWS_PER_BUCKET, keyed_runs
 
 HOUR_MS = 3_600_000
 
@@ -24,26 +25,21 @@ def user_url_counts(clicks: DataFrame) -> DataFrame:
     )
 
 
-def sessions(clicks: DataFrame, gap_ms: int) -> DataFrame:
+def sessions(clicks: DataFrame, gap_ms: int, *, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """One row per visit: its user, first and last ``ts``, clicks, distinct pages, first and last url.
 
     A click exactly ``gap_ms`` after the one before it stays in the visit. Clicks
-    with equal times are ordered by ``seq``.
+    with equal times are ordered by ``seq``. A busy user's clicks are divided in
+    pieces by time, and a long visit is counted by many tasks.
     """
-    # Half a millisecond more than the gap: the window's end lies between two possible times.
-    window = F.session_window(F.timestamp_millis("ts"), f"{gap_ms * 1000 + 500} microseconds")
+    placed = keyed_runs(clicks, ["user"], "ts", gap_ms, out="session_start", rows_per_bucket=rows_per_bucket)
     order = F.struct("ts", "seq")
-    return (
-        clicks.groupBy("user", window.alias("visit"))
-        .agg(
-            F.min("ts").alias("session_start"),
-            F.max("ts").alias("session_end"),
-            F.count(F.lit(1)).alias("clicks"),
-            F.size(F.collect_set("url")).cast("long").alias("pages"),
-            F.min_by("url", order).alias("entry_url"),
-            F.max_by("url", order).alias("exit_url"),
-        )
-        .drop("visit")
+    return placed.groupBy("user", "session_start").agg(
+        F.max("ts").alias("session_end"),
+        F.count(F.lit(1)).alias("clicks"),
+        F.count_distinct("url").alias("pages"),
+        F.min_by("url", order).alias("entry_url"),
+        F.max_by("url", order).alias("exit_url"),
     )
 
 

@@ -11,6 +11,7 @@ from clickweave.plans.scans import (
     carry_forward_last,
     keyed_previous,
     keyed_row_number,
+    keyed_runs,
     order_buckets,
     prefix_max,
 )
@@ -121,3 +122,30 @@ def test_ranking_changes_equal_a_full_ranking_after_each_epoch(spark):
         got = top_n_changelog(df, epoch_ms=10, clock="t", key="k", counted=None, n=n)
         assert Counter(map(tuple, got.collect())) == Counter(want)
     assert top_n_changelog(df.limit(0), epoch_ms=10, clock="t", key="k", counted=None).count() == 0
+
+
+def test_a_run_goes_on_over_several_ranges(spark):
+    rows = [(seq, k, None, ts) for seq, k, _, ts in _rows(5, 200)] + [(10_000 + i, "long", None, i) for i in range(80)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    for gap in (1, 4):
+        want, began, last = [], {}, {}
+        for k, ts in sorted((r[1], r[3]) for r in rows):
+            if k not in last or ts - last[k] > gap:
+                began[k] = ts
+            last[k] = ts
+            want.append((k, ts, began[k]))
+        got = keyed_runs(df, ["k"], "ts", gap, out="began", rows_per_bucket=7)
+        assert sorted((r.k, r.ts, r.began) for r in got.collect()) == want
+
+
+def test_scans_go_on_from_earlier_rows(spark):
+    rows = _rows(11)
+    cut = sorted(rows)[60][0]
+    df = spark.createDataFrame(rows, SCHEMA)
+    old, new = df.where(F.col("seq") < cut), df.where(F.col("seq") >= cut)
+    counts = old.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
+    last = old.groupBy("k").agg(F.max("seq").alias("seq"))
+    for scan, before in ((keyed_row_number, counts), (lambda *a, **kw: keyed_previous(*a, ["seq"], **kw), last)):
+        whole = scan(df, ["k"], "seq", rows_per_bucket=7).where(F.col("seq") >= cut)
+        parts = scan(new, ["k"], "seq", before=before, rows_per_bucket=7)
+        assert sorted(map(repr, parts.collect())) == sorted(map(repr, whole.collect()))
