@@ -20,16 +20,18 @@ def running_word_count(
     *,
     line_col: str = "line",
     order: str = "line_id",
+    before: DataFrame | None = None,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
     """``line_id, pos, word, cnt``: the count of the word so far at each occurrence.
 
     Order is ``line_id`` then token position. A frequent word is numbered in
     pieces by line range and the pieces are offset by the counts before them, so
-    no task sees all of its occurrences.
+    no task sees all of its occurrences. ``before`` has each ``word`` and its number
+    ``n`` of earlier occurrences.
     """
     tokens = explode_tokens(lines, line_col, keep=[order])
     numbered = keyed_row_number(
-        tokens, ["word"], order, [order, "pos"], out="cnt", rows_per_bucket=rows_per_bucket
+        tokens, ["word"], order, [order, "pos"], out="cnt", before=before, rows_per_bucket=rows_per_bucket
     )
     return numbered.select(F.col(order).alias("line_id"), "pos", "word", "cnt")

@@ -287,3 +287,14 @@ def test_copies_in_two_batches_meet_one_watermark(spark, scratch_dir):
         spark, "", location=f"{scratch_dir}/job", landing=f"{scratch_dir}/landing", max_files_per_trigger=1
     )
     assert sorted((r.seq, r.watermark) for r in out.collect() if r.seq > 1) == [(2, 44_999), (2, 44_999), (3, 84_999)]
+
+
+def test_few_parts_hold_the_state_of_many_batches(spark, scratch_dir):
+    table, schema = f"{scratch_dir}/counts", "user string, n bigint"
+    total = lambda saved: saved.groupBy("user").agg(F.sum("n").alias("n"))
+    for batch in range(9):
+        before = S.saved_state(spark, table, batch, schema)
+        assert len({os.path.dirname(f) for f in before.inputFiles()}) <= 3
+        assert [tuple(r) for r in total(before).collect()] == ([("ada", sum(range(batch)))] if batch > 1 else [("ada", 0)] * batch)
+        S.save_state(spark.createDataFrame([("ada", batch)], schema), table, batch, total)
+        assert spark.read.parquet(f"{table}/batch_id={batch}").count() == 1
