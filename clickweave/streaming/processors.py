@@ -18,8 +18,6 @@ import pandas as pd
 from pyspark.sql import Row
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from clickweave.operators.udfs import KeyedProcessor, Timers, fire_timers
-
 
 def _batch(rows: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
     frames = [f for f in rows if len(f)]
@@ -34,112 +32,6 @@ def _batch(rows: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
     return pdf.sort_values(order, kind="stable").reset_index(drop=True)
 
 
-def _opt(v):
-    """pandas missing values to None for state tuples."""
-    if v is None:
-        return None
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
-    return v.item() if hasattr(v, "item") else v
-
-
-class RunningCount(StatefulProcessor):
-    """Per key: the count of rows so far after each row (``seq, <key>, n, label``)."""
-
-    def __init__(self, key_col: str = "user", order: tuple[str, ...] = ("seq",), label: str | None = "count:"):
-        self.key_col = key_col
-        self.order = list(order)
-        self.label = label
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.count = handle.getValueState("count", "n bigint")
-
-    def handleInputRows(self, key, rows, timerValues):
-        pdf = _batch(rows, self.order)
-        if pdf.empty:
-            return
-        saved = self.count.get()
-        before = saved[0] if saved is not None else 0
-        n = before + np.arange(1, len(pdf) + 1, dtype="int64")
-        self.count.update((int(n[-1]),))
-        columns = {c: pdf[c].to_numpy() for c in self.order}
-        columns[self.key_col] = np.full(len(pdf), key[0], dtype=object)
-        columns["n"] = n
-        if self.label is not None:
-            columns["label"] = np.char.add(self.label, n.astype(str)).astype(object)
-        yield pd.DataFrame(columns)
-
-    def close(self) -> None:
-        pass
-
-
-class CountChangelog(StatefulProcessor):
-    """Per user: ``+I`` for the first counted row, then ``-U`` old / ``+U`` new for each further one."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.count = handle.getValueState("count", "n bigint")
-
-    def handleInputRows(self, key, rows, timerValues):
-        pdf = _batch(rows, ["seq"])
-        if pdf.empty:
-            return
-        pdf = pdf[pdf["url"].notna()]
-        if pdf.empty:
-            return
-        saved = self.count.get()
-        before = saved[0] if saved is not None else 0
-        n = before + np.arange(1, len(pdf) + 1, dtype="int64")
-        self.count.update((int(n[-1]),))
-        seq = pdf["seq"].to_numpy()
-        first = n == 1
-        ins = pd.DataFrame({"seq": seq[first], "ord": 1, "op": "+I", "cnt": n[first]})
-        rest = ~first
-        old = pd.DataFrame({"seq": seq[rest], "ord": 1, "op": "-U", "cnt": n[rest] - 1})
-        new = pd.DataFrame({"seq": seq[rest], "ord": 2, "op": "+U", "cnt": n[rest]})
-        out = pd.concat([ins, old, new], ignore_index=True)
-        out["user"] = key[0]
-        out["ord"] = out["ord"].astype("int32")
-        yield out[["seq", "ord", "op", "user", "cnt"]]
-
-    def close(self) -> None:
-        pass
-
-
-class PreviousRow(StatefulProcessor):
-    """Per key: each row with the key's previous row (``prev_*`` columns), carried across batches."""
-
-    def __init__(self, key_col: str, carried: tuple[str, ...], carried_ddl: str, out_cols: tuple[str, ...]):
-        self.key_col = key_col
-        self.carried = list(carried)
-        self.carried_ddl = carried_ddl
-        self.out_cols = list(out_cols)
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.last = handle.getValueState("last", self.carried_ddl)
-
-    def handleInputRows(self, key, rows, timerValues):
-        pdf = _batch(rows, ["seq"])
-        if pdf.empty:
-            return
-        prev_state = self.last.get()
-        out = pdf.copy()
-        out[self.key_col] = key[0]
-        for i, c in enumerate(self.carried):
-            # Shift as objects: an int64 column shifted directly would turn into float64.
-            shifted = pdf[c].astype(object).shift(1)
-            shifted.iloc[0] = None if prev_state is None else prev_state[i]
-            out[f"prev_{c}"] = shifted
-        tail = pdf.iloc[-1]
-        self.last.update(tuple(_opt(tail[c]) for c in self.carried))
-        yield out[self.out_cols]
-
-    def close(self) -> None:
-        pass
-
-
 class CountWindows(StatefulProcessor):
     """Per key: windows of ``size`` consecutive rows, emitted once when full.
 
@@ -201,159 +93,9 @@ class CountWindows(StatefulProcessor):
         pass
 
 
-class History(StatefulProcessor):
-    """Per user: the ordered ``(seq, url, ts)`` history in list state, optionally capped.
-
-    With a cap, the user's capped history is emitted after each batch that touched
-    it. Without one, only the batch's new entries are appended to state and
-    emitted (``user, seq, url, ts``), so no batch re-reads or re-writes a whole
-    history.
-    """
-
-    def __init__(self, cap: int | None = None):
-        self.cap = cap
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.entries = handle.getListState("entries", "seq bigint, url string, ts bigint")
-
-    def handleInputRows(self, key, rows, timerValues):
-        pdf = _batch(rows, ["seq"])
-        if pdf.empty:
-            return
-        new = [(int(s), _opt(u), int(t)) for s, u, t in zip(pdf["seq"], pdf["url"], pdf["ts"])]
-        if self.cap is None:
-            self.entries.appendList(new)
-            yield pd.DataFrame(
-                {"user": key[0], "seq": pdf["seq"].to_numpy(), "url": pdf["url"].to_numpy(), "ts": pdf["ts"].to_numpy()}
-            )
-            return
-        entries = (list(self.entries.get()) + new)[-self.cap :]
-        self.entries.put(entries)
-        history = [{"seq": e[0], "url": e[1], "ts": e[2]} for e in entries]
-        yield pd.DataFrame({"user": [key[0]], "history": [history]})
-
-    def close(self) -> None:
-        pass
-
-
-class ArrivalTimers(StatefulProcessor):
-    """Per user: an ``arrival`` row per click and a timer due ``delay`` after it.
-
-    Due times are kept in list state and fire once each; none is cancelled. Only
-    the earliest pending due time is registered as a timer: when it fires, every
-    pending due time the clock has passed is emitted and the next one is
-    registered, so a user costs one callback per batch rather than one per timer.
-    All armed due times are kept so that a copy arriving in a later batch does not
-    re-arm a timer that already fired; they are read only for a click behind the last.
-    """
-
-    def __init__(self, delay_ms: int, clock: str = "arrival_ms"):
-        self.delay_ms = delay_ms
-        self.clock = clock
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.armed = handle.getValueState("armed", "due bigint")
-        self.pending = handle.getListState("pending", "due bigint")
-        self.seen = handle.getListState("seen", "due bigint")
-
-    def handleInputRows(self, key, rows, timerValues):
-        pdf = _batch(rows, ["seq"])
-        if pdf.empty:
-            return
-        saved = self.armed.get()
-        last = saved[0] if saved is not None else None
-        fresh = sorted(set((pdf[self.clock] + self.delay_ms).astype("int64").tolist()) - {last})
-        if last is not None and fresh and fresh[0] < last:
-            armed = {d[0] for d in self.seen.get()}
-            fresh = [due for due in fresh if due not in armed]
-        if fresh:
-            self.seen.appendList([(d,) for d in fresh])
-            waiting = [d[0] for d in self.pending.get()]
-            if not waiting or fresh[0] < min(waiting):
-                # A timer set behind the clock would never be looked at: the next move of the clock fires it.
-                self.handle.registerTimer(max(fresh[0], timerValues.getCurrentWatermarkInMs() + 1))
-            self.pending.appendList([(d,) for d in fresh])
-            self.armed.update((max(fresh[-1], last) if last is not None else fresh[-1],))
-        yield pd.DataFrame({"user": key[0], "kind": "arrival", "at_ms": pdf[self.clock].astype("int64")})
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
-        clock = max(timerValues.getCurrentWatermarkInMs(), expiredTimerInfo.getExpiryTimeInMs())
-        waiting = sorted(d[0] for d in self.pending.get())
-        due = [d for d in waiting if d <= clock]
-        rest = [d for d in waiting if d > clock]
-        if rest:
-            self.pending.put([(d,) for d in rest])
-            self.handle.registerTimer(rest[0])
-        else:
-            self.pending.clear()
-        if due:
-            yield pd.DataFrame({"user": key[0], "kind": "timer", "at_ms": pd.Series(due, dtype="int64")})
-
-    def close(self) -> None:
-        pass
-
-
 # Callers' functions, run row by row through ``transformWithState``: values arrive as plain Python objects.
 
 
-class CallerProcess(StatefulProcessor):
-    """Runs a caller's :class:`KeyedProcessor` over each key's rows, with its state and timers saved.
-
-    Only a key's earliest timer is registered with Spark. A timer fires before the first
-    row that is later than it, or once the clock has passed it.
-    """
-
-    def __init__(
-        self, processor: KeyedProcessor, keys: list[str], columns: list[str], order: str, clock: str, end_ms: int, names: list[str]
-    ):
-        self.processor, self.keys, self.columns = processor, keys, columns
-        self.order, self.clock, self.end_ms = order, clock, end_ms
-        self.row = Row(*names)
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.saved = handle.getValueState("saved", "data binary")
-
-    def _load(self) -> tuple[dict, Timers, int | None]:
-        saved = self.saved.get()
-        state, pending, alarm = ({}, [], None) if saved is None else pickle.loads(bytes(saved[0]))
-        return state, Timers(pending), alarm
-
-    def _save(self, state: dict, timers: Timers, alarm: int | None, now: int) -> None:
-        first = timers.first()
-        # One past the timer, as it fires after its time; and past the clock, or Spark would not look at it.
-        wanted = None if first is None else max(first + 1, now + 1)
-        if alarm != wanted:
-            if alarm is not None:
-                self.handle.deleteTimer(alarm)
-            if wanted is not None:
-                self.handle.registerTimer(wanted)
-        if state or wanted is not None:
-            self.saved.update((pickle.dumps((state, timers.pending(), wanted)),))
-        else:
-            self.saved.clear()
-
-    def handleInputRows(self, key, rows, timerValues):
-        state, timers, alarm = self._load()
-        key, now = tuple(key), timerValues.getCurrentWatermarkInMs()
-        for row in sorted(rows, key=lambda r: r[self.order]):
-            out = fire_timers(self.processor, key, state, timers, max(now, row[self.clock]))
-            out.extend(self.processor.process(key, {c: row[c] for c in self.columns}, state, timers))
-            yield from (self.row(*values) for values in out)
-        self._save(state, timers, alarm, now)
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
-        state, timers, _ = self._load()
-        now = timerValues.getCurrentWatermarkInMs()
-        out = fire_timers(self.processor, tuple(key), state, timers, None if now >= self.end_ms else now)
-        yield from (self.row(*values) for values in out)
-        self._save(state, timers, None, now)
-
-    def close(self) -> None:
-        pass
-
-
 class CallerFold(StatefulProcessor):
     """Folds each key's rows in order with a caller's binary function; the result is the saved state."""
 
