@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
+from functools import cached_property
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +17,9 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType, StructField, StructType
 
+if TYPE_CHECKING:
+    import tiktoken
+
 # The split pattern that belongs to the rank files.
 SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -62,12 +67,17 @@ class Codec:
     def __init__(self, ranks: bytes) -> None:
         import tiktoken
 
-        table = parse_ranks(ranks)
+        self.table = parse_ranks(ranks)
         self.encoding = tiktoken.Encoding(
-            "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={}
+            "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=self.table, special_tokens={}
         )
-        # Takes its whole input as one match of the split pattern.
-        self.single = tiktoken.Encoding("single", pat_str=r"[\s\S]+", mergeable_ranks=table, special_tokens={})
+
+    @cached_property
+    def single(self) -> tiktoken.Encoding:
+        """Takes its whole input as one match of the split pattern; made only for texts that need it."""
+        import tiktoken
+
+        return tiktoken.Encoding("single", pat_str=r"[\s\S]+", mergeable_ranks=self.table, special_tokens={})
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as packed little-endian unsigned 32-bit integers."""

@@ -156,7 +156,8 @@ def contaminated(
         .select("key", "item_id", "item")
         .distinct()
     )
-    share = F.arrow_udf(lambda i, d: pa.array(containment(i, d)), "double")
+    # Spark repeats a deterministic function for the filter below, with a second Python worker in every task.
+    share = F.arrow_udf(lambda i, d: pa.array(containment(i, d)), "double").asNondeterministic()
     whole = found.dropDuplicates(["key"]).select("key", "doc_id", "text")
     checked = pairs.join(whole, "key").select("key", "doc_id", "item_id", share("item", "text").alias("containment"))
     return checked.where(F.col("containment") >= least)

@@ -201,13 +201,15 @@ def _texts_of(texts: DataFrame, keys: DataFrame) -> DataFrame:
     """``key, text`` for the given different keys; a filter keeps most other texts out of the join."""
     bits = bit_filter(keys.select(F.xxhash64("key").alias("k")), "k")
     maybe = F.arrow_udf(lambda k: pa.array(may_contain(bits, k.to_numpy(zero_copy_only=False))), "boolean")
-    wanted = texts.where(maybe(F.xxhash64("key"))).join(keys, "key")
+    # Spark applies a deterministic filter to the other side of the join too, where it finds every key.
+    wanted = texts.where(maybe.asNondeterministic()(F.xxhash64("key"))).join(keys, "key")
     return cut(wanted.groupBy("key").agg(F.first("text").alias("text")))
 
 
 def _hub_links(texts: DataFrame, sketches: DataFrame, crowded: DataFrame, similarity: float) -> DataFrame:
     """``a, b``: keys of texts and hubs that are similar."""
-    agree = F.arrow_udf(lambda a, b: _agreement(a, b), "double")
+    # Spark repeats a deterministic function for the filter below, with a second Python worker in every task.
+    agree = F.arrow_udf(lambda a, b: _agreement(a, b), "double").asNondeterministic()
     one, two = (sketches.select(F.col("key").alias(c), F.col("signature").alias(f"s{c}")) for c in "ab")
     pairs = _hub_pairs(crowded).join(one, "a").join(two, "b").select("a", "b", agree("sa", "sb").alias("share"))
     pairs = cut(pairs.where(F.col("share") >= UNLIKE))

@@ -36,3 +36,8 @@ def test_odd_rows_and_empty_tables(spark):
     assert len(found) == 2
     assert contaminated(odd_documents(spark).limit(0), tests).count() == 0
     assert contaminated(odd_documents(spark), tests.limit(0)).count() == 0
+
+
+def test_containment_is_computed_once_per_pair(spark, capsys):
+    contaminated(documents(spark, [prose(1, 50)]), items(spark, [prose(1, 50)])).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1

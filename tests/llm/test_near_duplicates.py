@@ -5,6 +5,7 @@ import pyarrow as pa
 
 from clickweave.llm import near_duplicates as nd
 from clickweave.llm.graph import components
+from clickweave.plans.lineage import cut
 from tests.llm.data import documents, odd_documents, prose
 
 
@@ -104,3 +105,17 @@ def test_components_of_a_chain_a_star_and_a_ring(spark):
     found = {r.node: r.root for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     want = {i: 0 for i in range(1, 41)} | {i: 100 for i in range(101, 130)} | {201: 200, 202: 200}
     assert found == want
+
+
+def test_each_python_function_runs_once_per_row(spark, monkeypatch, capsys):
+    plans = []
+
+    def noted(df):
+        df.explain()
+        plans.append(capsys.readouterr().out)
+        return cut(df)
+
+    monkeypatch.setattr(nd, "cut", noted)
+    nd.duplicate_groups(documents(spark, [changed(prose(1, 200), range(i)) for i in range(9)]))
+    assert any("ArrowEvalPython" in plan for plan in plans)
+    assert all(plan.count("ArrowEvalPython") <= 1 for plan in plans)
